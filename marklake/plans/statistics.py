@@ -174,3 +174,24 @@ def approx_distinct_students_per_course(spark: SparkSession, base_dir: str,
     """Approximate number of distinct students per course (HyperLogLog++ sketch)."""
     return (_marks(spark, base_dir).groupBy("course_id")
             .agg(F.approx_count_distinct("student_id", rsd).alias("students")))
+
+
+def course_adjusted_student_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student abilities from an additive student + course model of the marks."""
+    from marklake.operators.additive import fit_abilities
+    return fit_abilities(_marks(spark, base_dir))
+
+
+# Marks from this year on are scored; earlier ones train the pass-risk model.
+RISK_FIRST_SCORED_YEAR = 2023
+
+
+def pass_risk_model(spark: SparkSession, base_dir: str,
+                    first_scored_year: int = RISK_FIRST_SCORED_YEAR) -> DataFrame:
+    """Scores later marks with a pass probability learned from earlier years."""
+    from marklake.operators.risk import fit_and_score, mark_features
+    t = Tables(spark, base_dir)
+    marks = _marks(spark, base_dir)
+    known = lookups.course_name_asof(marks, t.course_versions)
+    features = mark_features(marks, t.student_programs, known)
+    return fit_and_score(features, first_scored_year)

@@ -62,3 +62,16 @@ def work_root(spark: SparkSession) -> str:
     sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
     _LOCAL_WORK[app] = folder
     return folder
+
+
+def materialize(df, label: str):
+    """Writes ``df`` to a fresh folder under the work folder and reads it back.
+
+    Cuts lineage (for iterative jobs) with a table on shared storage, so a
+    lost executor never forces a recomputation from the start.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
