@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.plans import encode, jobs
+from marklake.operators import current
+from marklake.plans import encode, jobs, reports
 from marklake.plans.reports import BOUNDED
 from marklake.schemas import CELL_KEY
+from marklake.session import materialize
 from marklake.sources import cells as cellops
 from marklake.sources.tables import Tables
 
@@ -67,14 +69,27 @@ def merge_records_into_grade_store(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def _typed_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The seven reports over one written copy of the marks in force.
+
+    All seven read the marks, so they are computed once and written to the
+    work folder; transcripts and course-year rates are written too because
+    two other reports are built on them.
+    """
+    t = Tables(spark, base_dir)
+    marks = materialize(current.marks_in_force(t.grade_records), "marks-in-force")
+    transcripts = materialize(reports.student_transcripts(marks, t.course_versions, BOUNDED),
+                              "transcripts")
+    rates = materialize(reports.course_year_pass_rate(marks, t.course_versions), "course-year")
     return {
-        "student_transcripts": jobs.student_transcripts(spark, base_dir),
-        "semester_pass_rate": jobs.semester_pass_rate(spark, base_dir),
-        "course_pass_rate": jobs.course_pass_rate(spark, base_dir),
-        "course_year_pass_rate": jobs.course_year_pass_rate(spark, base_dir),
-        "program_course_averages": jobs.program_course_averages(spark, base_dir, BOUNDED),
-        "instructor_pass_rates": jobs.instructor_pass_rates(spark, base_dir, BOUNDED),
-        "program_student_ranking": jobs.program_student_ranking(spark, base_dir, BOUNDED),
+        "student_transcripts": transcripts,
+        "semester_pass_rate": reports.semester_pass_rate(marks),
+        "course_pass_rate": reports.course_pass_rate(marks, t.course_versions),
+        "course_year_pass_rate": rates,
+        "program_course_averages": reports.program_course_averages(transcripts,
+                                                                   t.student_programs),
+        "instructor_pass_rates": reports.instructor_pass_rates(rates, t.course_staff, BOUNDED),
+        "program_student_ranking": reports.program_student_ranking(marks, t.student_programs,
+                                                                   BOUNDED),
     }
 
 
@@ -95,18 +110,14 @@ def report_cells_left_out(spark: SparkSession, base_dir: str) -> DataFrame:
     return left_out
 
 
-def _report_cells_of(spark: SparkSession, base_dir: str, report: str) -> DataFrame:
-    cells, _ = encode.encode_report(report, _typed_reports(spark, base_dir)[report])
-    return cells
-
-
 def decode_transcript_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transcript cells read back as typed rows (encode, then decode)."""
-    return encode.decode_transcript_cells(
-        _report_cells_of(spark, base_dir, "student_transcripts"))
+    cells, _ = encode.encode_report("student_transcripts", jobs.student_transcripts(spark, base_dir))
+    return encode.decode_transcript_cells(cells)
 
 
 def decode_course_year_rate_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Course-year rate cells read back as typed rows."""
-    return encode.decode_course_year_rate_cells(
-        _report_cells_of(spark, base_dir, "course_year_pass_rate"))
+    cells, _ = encode.encode_report("course_year_pass_rate",
+                                    jobs.course_year_pass_rate(spark, base_dir))
+    return encode.decode_course_year_rate_cells(cells)

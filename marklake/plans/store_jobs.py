@@ -55,25 +55,36 @@ class StorePipeline:
         self.store = TableStore(spark, store_root)
         self.run_id = run_id or uuid.uuid4().hex
         self.run_dir = f"{self.store.root}/_runs/{self.run_id}"
+        self._decoded: dict[str, DataFrame] = {}
 
     # -- inputs, decoded once per job
 
+    def _decoded_input(self, name: str, decode) -> DataFrame:
+        """Decodes an input once per run: rows are written to the run folder,
+        rejects to the quarantine, and later jobs read the written rows."""
+        if name not in self._decoded:
+            rows, rejects = decode()
+            self._quarantine(name, rejects)
+            path = f"{self.run_dir}/_inputs/{name}"
+            rows.write.mode("overwrite").parquet(path)
+            self._decoded[name] = self.spark.read.parquet(path)
+        return self._decoded[name]
+
     def _marks(self) -> DataFrame:
-        marks, rejects = cellops.decode_grade_cells(self.tables.grade_cells)
-        self._quarantine("grade_cells", rejects.withColumn("family", F.lit("#"))
-                         .withColumn("qualifier", F.lit("G"))
-                         .select("row_key", "family", "qualifier", "value", "reason"))
-        return marks
+        def decode():
+            marks, rejects = cellops.decode_grade_cells(self.tables.grade_cells)
+            return marks, rejects.select("row_key", F.lit("#").alias("family"),
+                                         F.lit("G").alias("qualifier"), "value", "reason")
+        return self._decoded_input("grade_cells", decode)
 
     def _course_versions(self) -> DataFrame:
-        versions, rejects = cellops.decode_course_cells(self.tables.course_cells)
-        self._quarantine("course_cells", rejects)
-        return versions
+        return self._decoded_input(
+            "course_cells", lambda: cellops.decode_course_cells(self.tables.course_cells))
 
     def _course_staff(self) -> DataFrame:
-        staff, rejects = cellops.decode_course_staff_cells(self.tables.course_cells)
-        self._quarantine("course_staff_cells", rejects)
-        return staff
+        return self._decoded_input(
+            "course_staff_cells",
+            lambda: cellops.decode_course_staff_cells(self.tables.course_cells))
 
     def _programs(self) -> DataFrame:
         return cellops.decode_student_cells(self.tables.student_cells)

@@ -34,6 +34,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this instance has looked up or committed; one writer per run.
+        self._known: dict[str, int | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -43,6 +45,11 @@ class TableStore:
 
     def version(self, name: str) -> int | None:
         """Latest committed version of a table, or None when it does not exist."""
+        if name not in self._known:
+            self._known[name] = self._read_version(name)
+        return self._known[name]
+
+    def _read_version(self, name: str) -> int | None:
         try:
             row = (self.spark.read.schema("version LONG, committed_at STRING")
                    .json(self._manifest(name)).agg(F.max("version")).first())
@@ -83,4 +90,5 @@ class TableStore:
         (self.spark.range(1).select(F.lit(nxt).cast("long").alias("version"),
                                     F.lit(stamp).alias("committed_at"))
          .coalesce(1).write.mode("append").json(self._manifest(name)))
+        self._known[name] = nxt
         return self.spark.read.parquet(target)
