@@ -39,6 +39,18 @@ def marks_in_force(records: DataFrame, cutoff: dt.datetime | str | None = None)
                     F.col("m.recorded_at").alias("recorded_at")))
 
 
+def mark_keys(records: DataFrame, columns: list[str],
+              cutoff: dt.datetime | str | None = None) -> DataFrame:
+    """Distinct values of some key columns among keys that have a mark in force.
+
+    The keys of the marks in force are exactly the keys with at least one
+    recording that carries a mark, so this reads only the named columns of the
+    feed and never recomputes the marks themselves: a cheap probe set for
+    lookups that must not pay for a second pass over the marks.
+    """
+    return _with_marks(records, cutoff).select(*columns).distinct()
+
+
 def conflicting_marks(records: DataFrame) -> DataFrame:
     """Keys whose latest instant carries two or more different marks."""
     rows = _with_marks(records, None).select(*MARK_KEY, "recorded_at", "grade_centi")

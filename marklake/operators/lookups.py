@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklake.functions.expressions import version_seek_key
+from marklake.session import materialize
 
 # Key-prefix lengths for the forward seek.  Each level must be shorter than
 # the one before and the last is 0 (a single bucket over what remains).
@@ -124,7 +125,10 @@ def _ceiling(probes: DataFrame, cands: DataFrame, levels: Sequence[int],
     running = (Window.partitionBy("_b").orderBy(F.col("_k").desc(), tie)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     walked = (both.withColumn("_found", F.last("_hit", ignorenulls=True).over(running))
-              .where(F.col("_cand") == 0))
+              .where(F.col("_cand") == 0).select("_k", "_b", "_found"))
+    if rest:
+        # Read twice below (matched probes, and probes handed to the next level).
+        walked = materialize(walked, "seek-level")
     resolved = walked.where(F.col("_found").isNotNull()).select("_k", F.col("_found").alias("_hit"))
     if not rest:
         return resolved
@@ -152,10 +156,10 @@ def ceiling_lookup(probes: DataFrame, probe_key: Column, candidates: DataFrame,
     """
     if not levels or levels[-1] != 0 or list(levels) != sorted(levels, reverse=True):
         raise ValueError("levels must decrease and end with 0")
-    probe_keys = probes.select(probe_key.alias("_k")).distinct()
-    cands = (candidates.select(candidate_key.alias("_k"),
-                               F.struct(*[F.col(c) for c in payload]).alias("_hit"))
-             .dropDuplicates(["_k"]))
+    probe_keys = materialize(probes.select(probe_key.alias("_k")).distinct(), "seek-probes")
+    cands = materialize(candidates.select(candidate_key.alias("_k"),
+                                          F.struct(*[F.col(c) for c in payload]).alias("_hit"))
+                        .dropDuplicates(["_k"]), "seek-candidates")
     found = _ceiling(probe_keys, cands, list(levels), strict=False)
     return found.select("_k", *[F.col(f"_hit.{c}").alias(c) for c in payload])
 
@@ -175,7 +179,7 @@ def course_name_ceiling(probes: DataFrame, course_versions: DataFrame,
                         levels: Sequence[int] = COURSE_SEEK_LEVELS) -> DataFrame:
     """(course_id, year) -> matched_course_id, matched_version_year, course_name
     by the store's forward seek on ``course_id/(9999 - year)``."""
-    pairs = probes.select("course_id", "year").distinct()
+    pairs = materialize(probes.select("course_id", "year").distinct(), "course-year-pairs")
     cands = named_versions(course_versions).select(
         F.col("course_id").alias("matched_course_id"),
         F.col("version_year").alias("matched_version_year"), "course_name")
@@ -199,7 +203,7 @@ def staff_ceiling(probes: DataFrame, course_staff: DataFrame,
                   levels: Sequence[int] = COURSE_SEEK_LEVELS) -> DataFrame:
     """(course_id, year) -> instructors of the staffed version the forward seek
     lands on, possibly another course's."""
-    pairs = probes.select("course_id", "year").distinct()
+    pairs = materialize(probes.select("course_id", "year").distinct(), "course-year-pairs")
     cands = staffed_versions(course_staff).select(
         F.col("course_id").alias("_cid"), F.col("version_year").alias("_vy"), "instructors")
     found = ceiling_lookup(pairs, version_seek_key("course_id", "year"), cands,

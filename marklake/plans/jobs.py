@@ -51,10 +51,16 @@ def grade_corrections_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the seven reports
 
 
+def _pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(course_id, year) pairs with a mark, read from the feed's key columns only."""
+    return current.mark_keys(Tables(spark, base_dir).grade_records, ["course_id", "year"])
+
+
 def student_transcripts(spark: SparkSession, base_dir: str,
                         lookup: str = reports.BOUNDED) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reports.student_transcripts(_marks(spark, base_dir), t.course_versions, lookup)
+    return reports.student_transcripts(_marks(spark, base_dir), t.course_versions, lookup,
+                                       probes=_pairs(spark, base_dir))
 
 
 def student_transcripts_ceiling(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +111,9 @@ def instructor_pass_rates_ceiling(spark: SparkSession, base_dir: str) -> DataFra
 def program_student_ranking(spark: SparkSession, base_dir: str,
                             lookup: str = reports.BOUNDED) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reports.program_student_ranking(_marks(spark, base_dir), t.student_programs, lookup)
+    ids = current.mark_keys(t.grade_records, ["student_id"])
+    return reports.program_student_ranking(_marks(spark, base_dir), t.student_programs, lookup,
+                                           probes=ids)
 
 
 def program_student_ranking_ceiling(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +133,7 @@ def top_students_per_program(spark: SparkSession, base_dir: str, top: int = 10)
 def student_ceiling_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each graded student id and the registered student the forward seek lands on."""
     t = Tables(spark, base_dir)
-    probes = _marks(spark, base_dir).select("student_id").distinct()
+    probes = current.mark_keys(t.grade_records, ["student_id"])
     found = lookups.student_program_ceiling(probes, t.student_programs)
     return found.select("student_id", "matched_student_id", "program",
                         (F.col("matched_student_id") == F.col("student_id")).alias("exact"))
@@ -134,7 +142,7 @@ def student_ceiling_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def course_ceiling_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each graded (course, year) and the course version the forward seek lands on."""
     t = Tables(spark, base_dir)
-    found = lookups.course_name_ceiling(_marks(spark, base_dir), t.course_versions)
+    found = lookups.course_name_ceiling(_pairs(spark, base_dir), t.course_versions)
     return found.select("course_id", "year", "matched_course_id", "matched_version_year",
                         "course_name",
                         (F.col("matched_course_id") == F.col("course_id")).alias("own"))

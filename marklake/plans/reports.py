@@ -21,6 +21,7 @@ from marklake.operators.aggregates import (grouped_mean, grouped_pass_rate, memb
                                            member_totals)
 from marklake.operators.ranking import rank_in_group
 from marklake.functions.expressions import exact_mean
+from marklake.session import materialize
 
 BOUNDED = "bounded"
 CEILING = "ceiling"
@@ -35,18 +36,22 @@ def _check_lookup(lookup: str) -> None:
 
 
 def student_transcripts(marks: DataFrame, course_versions: DataFrame,
-                        lookup: str = BOUNDED) -> DataFrame:
+                        lookup: str = BOUNDED, probes: DataFrame | None = None) -> DataFrame:
     """Each mark labelled with the course name in force in its year.
 
     Marks without a course version (unknown course, or a year before its
-    first named version) are dropped; unknown students are kept.
+    first named version) are dropped; unknown students are kept.  ``probes``
+    are the distinct (course_id, year) pairs to resolve, by default taken
+    from ``marks``; passing the pairs of the raw feed (the same set) spares a
+    second pass over the marks.
     """
     _check_lookup(lookup)
+    pairs = (probes if probes is not None else marks).select("course_id", "year")
     if lookup == BOUNDED:
-        names = lookups.course_name_asof(marks, course_versions).select(
+        names = lookups.course_name_asof(pairs, course_versions).select(
             "course_id", "year", "course_name")
     else:
-        names = lookups.course_name_ceiling(marks, course_versions).select(
+        names = lookups.course_name_ceiling(pairs, course_versions).select(
             "course_id", "year", "course_name")
     return marks.join(names, ["course_id", "year"]).select(*TRANSCRIPT_COLUMNS)
 
@@ -92,8 +97,13 @@ def program_course_averages(transcripts: DataFrame, student_programs: DataFrame)
 
 def instructor_pass_rates(course_year_rates: DataFrame, course_staff: DataFrame,
                           lookup: str = BOUNDED) -> DataFrame:
-    """Copies each course-year rate to every instructor in force; never re-averaged."""
+    """Copies each course-year rate to every instructor in force; never re-averaged.
+
+    The rates (one row per course and year) are written once, since both the
+    staff lookup and the fan-out read them.
+    """
     _check_lookup(lookup)
+    course_year_rates = materialize(course_year_rates, "course-year-rates")
     if lookup == BOUNDED:
         staff = lookups.staff_asof(course_year_rates, course_staff)
     else:
@@ -116,21 +126,26 @@ def student_year_means(marks: DataFrame) -> DataFrame:
 
 
 def program_student_ranking(marks: DataFrame, student_programs: DataFrame,
-                            lookup: str = BOUNDED, limit: int | None = None) -> DataFrame:
+                            lookup: str = BOUNDED, limit: int | None = None,
+                            probes: DataFrame | None = None) -> DataFrame:
     """Students ranked from 0 within each program and year by their mean over
     all marks of the year; equal means by ascending student_id.
 
     Marks are summed per student and year before the program lookup, so the
-    join and the ranking see one row per student and year.
+    join and the ranking see one row per student and year; that table is
+    written once because the bucketed ranking reads it twice.  ``probes``
+    (student ids to resolve for the forward seek) default to those of
+    ``marks``.
     """
     _check_lookup(lookup)
     means = student_year_means(marks)
     if lookup == BOUNDED:
         programs = lookups.registered_programs(student_programs)
     else:
-        programs = lookups.student_program_ceiling(means, student_programs).select(
+        ids = (probes if probes is not None else marks).select("student_id")
+        programs = lookups.student_program_ceiling(ids, student_programs).select(
             "student_id", "program")
-    labelled = means.join(programs, "student_id")
+    labelled = materialize(means.join(programs, "student_id"), "student-year-means")
     ranked = rank_in_group(labelled, ["program", "year"], "avg_grade", "student_id",
                            bucket=_mean_bucket(), limit=limit)
     return ranked.select(*RANKING_COLUMNS)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marklake.functions.expressions import exact_mean, mean_passes, passed, points
 from marklake.operators import lookups
 from marklake.operators.aggregates import member_totals
+from marklake.operators.current import mark_keys
+from marklake.session import materialize
 from marklake.plans import jobs
 from marklake.schemas import MARK_KEY
 from marklake.sources.tables import Tables
@@ -37,7 +39,8 @@ def orphan_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     marks = _marks(spark, base_dir)
     students = (lookups.registered_programs(t.student_programs).select("student_id")
                 .distinct().withColumn("student_known", F.lit(True)))
-    courses = (lookups.course_name_asof(marks, t.course_versions)
+    pairs = mark_keys(t.grade_records, ["course_id", "year"])
+    courses = (lookups.course_name_asof(pairs, t.course_versions)
                .select("course_id", "year", F.lit(True).alias("course_known")))
     flagged = (marks.join(students, "student_id", "left").join(courses, ["course_id", "year"], "left")
                .select(*MARK_KEY, "grade_centi",
@@ -191,7 +194,8 @@ def pass_risk_model(spark: SparkSession, base_dir: str,
     """Scores later marks with a pass probability learned from earlier years."""
     from marklake.operators.risk import fit_and_score, mark_features
     t = Tables(spark, base_dir)
-    marks = _marks(spark, base_dir)
+    # Features read the marks several times; write them once.
+    marks = materialize(_marks(spark, base_dir), "risk-marks")
     known = lookups.course_name_asof(marks, t.course_versions)
     features = mark_features(marks, t.student_programs, known)
     return fit_and_score(features, first_scored_year)
