@@ -32,8 +32,10 @@ from marklake.session import materialize
 
 # Key-prefix lengths for the forward seek.  Each level must be shorter than
 # the one before and the last is 0 (a single bucket over what remains).
+# For 10-digit student ids a 5-character prefix keeps every bucket at most
+# 100,000 keys and the final window at most two rows per bucket.
 COURSE_SEEK_LEVELS = (3, 0)
-STUDENT_SEEK_LEVELS = (7, 4, 0)
+STUDENT_SEEK_LEVELS = (5, 0)
 
 
 def named_versions(course_versions: DataFrame) -> DataFrame:
