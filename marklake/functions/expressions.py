@@ -49,3 +49,33 @@ def inverted_year(year: str | Column) -> Column:
 def version_seek_key(course_id: str | Column, year: str | Column) -> Column:
     """Store key ``course_id/(9999 - year)``; newer versions sort first."""
     return F.concat(_col(course_id), F.lit("/"), inverted_year(year))
+
+
+# Packing (timestamp, int) into one DECIMAL(38,0) that orders like the pair:
+# micros * 2^32 + (value + 2^31).  Any timestamp and any 32-bit integer fit, and
+# the maximum of the packed value is the latest time, then the largest value.
+# Unlike a struct, a decimal is a mutable aggregation buffer, so Spark keeps a
+# max over it in a hash aggregate with map-side combining instead of sorting.
+_PACK_SHIFT = 2 ** 32
+_PACK_OFFSET = 2 ** 31
+_PACKED = "decimal(38,0)"
+
+
+def pack_time_int(ts: str | Column, value: str | Column) -> Column:
+    """Order-preserving packing of (timestamp, int) into DECIMAL(38,0)."""
+    shift = F.lit(_PACK_SHIFT).cast(_PACKED)
+    return (F.unix_micros(_col(ts)).cast(_PACKED) * shift
+            + (_col(value).cast("long") + F.lit(_PACK_OFFSET)).cast(_PACKED)).cast(_PACKED)
+
+
+def unpack_int(packed: str | Column) -> Column:
+    """The integer half of a packed (timestamp, int)."""
+    rest = F.pmod(_col(packed), F.lit(_PACK_SHIFT).cast(_PACKED))
+    return (rest.cast("long") - F.lit(_PACK_OFFSET)).cast("int")
+
+
+def unpack_time(packed: str | Column) -> Column:
+    """The timestamp half of a packed (timestamp, int), exactly."""
+    shift = F.lit(_PACK_SHIFT).cast(_PACKED)
+    exact_multiple = _col(packed) - F.pmod(_col(packed), shift)
+    return F.timestamp_micros((exact_multiple / shift).cast("long"))

@@ -4,8 +4,9 @@ A key (year, semester, student_id, course_id) can be recorded several
 times: corrections, redeliveries and late rows.  The mark in force is the
 latest recording, and among recordings at the same instant the larger
 mark.  That rule is a maximum over (recorded_at, grade_centi), so it is a
-single hash aggregate with map-side combining: redeliveries collapse before
-the shuffle and input order never matters.
+single hash aggregate with map-side combining (over a packed decimal, see
+``functions.expressions.pack_time_int``): redeliveries collapse before the
+shuffle and input order never matters.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marklake.functions.expressions import pack_time_int, unpack_int, unpack_time
 from marklake.schemas import MARK_KEY
 
 
@@ -32,11 +34,11 @@ def marks_in_force(records: DataFrame, cutoff: dt.datetime | str | None = None)
     a mark.  With ``cutoff`` only recordings at or before it count, which
     reproduces the marks as they stood then.
     """
-    latest = F.max(F.struct("recorded_at", "grade_centi")).alias("m")
+    latest = F.max(pack_time_int("recorded_at", "grade_centi")).alias("_m")
     return (_with_marks(records, cutoff)
             .groupBy(*MARK_KEY).agg(latest)
-            .select(*MARK_KEY, F.col("m.grade_centi").alias("grade_centi"),
-                    F.col("m.recorded_at").alias("recorded_at")))
+            .select(*MARK_KEY, unpack_int("_m").alias("grade_centi"),
+                    unpack_time("_m").alias("recorded_at")))
 
 
 def mark_keys(records: DataFrame, columns: list[str],

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marklake.functions.expressions import YEAR_INVERSION_BASE
+from marklake.functions.expressions import YEAR_INVERSION_BASE, pack_time_int, unpack_int
 from marklake.schemas import CELL_KEY, MARK_KEY
 
 # Valid shapes in the legacy store.
@@ -85,9 +85,9 @@ def decode_grade_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
                      course.alias("course_id"),
                      F.col("value").cast("int").alias("grade_centi"),
                      "written_at"))
-    latest = F.max(F.struct("written_at", "grade_centi")).alias("_m")
+    latest = F.max(pack_time_int("written_at", "grade_centi")).alias("_m")
     marks = (valid.groupBy(*MARK_KEY).agg(latest)
-             .select(*MARK_KEY, F.col("_m.grade_centi").alias("grade_centi")))
+             .select(*MARK_KEY, unpack_int("_m").alias("grade_centi")))
     rejects = (in_force.where(~(F.col("_key_ok") & F.col("_value_ok")))
                .select("row_key", "value",
                        F.when(~F.col("_key_ok"), F.lit("key")).otherwise(F.lit("value"))

@@ -52,3 +52,17 @@ def test_bucketed_ranking_equals_plain_row_number(spark):
     for (p, y), n in sizes.items():
         positions = sorted(r.position for r in plain.where((F.col("program") == p) & (F.col("year") == y)).collect())
         assert positions == list(range(n))
+
+
+def test_packed_time_int_orders_and_round_trips(spark):
+    import datetime as dt
+    from marklake.functions.expressions import pack_time_int, unpack_int, unpack_time
+    times = [dt.datetime(1900, 1, 1), dt.datetime(1969, 12, 31, 23, 59, 59, 999999),
+             dt.datetime(1970, 1, 1), dt.datetime(2020, 1, 1, 0, 0, 0, 1), dt.datetime(9999, 12, 31)]
+    values = [-2 ** 31, -1, 0, 999, 1000, 2 ** 31 - 1]
+    rows = [(t, v) for t in times for v in values]
+    df = spark.createDataFrame(rows, "t timestamp, v int").withColumn("p", pack_time_int("t", "v"))
+    got = df.select("t", "v", unpack_time("p").alias("t2"), unpack_int("p").alias("v2")).collect()
+    assert all(r.t == r.t2 and r.v == r.v2 for r in got)
+    ordered = [(r.t, r.v) for r in df.orderBy("p").collect()]
+    assert ordered == sorted(rows)
