@@ -39,11 +39,20 @@ def _sums(df: DataFrame, **exprs: F.Column) -> dict[str, float]:
 
 def fit_abilities(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
                   partitions: int | None = None) -> DataFrame:
-    """One row per student: ``student_id``, ``ability``, ``marks``.
+    """One row per student: ``student_id``, ``ability``, ``marks``."""
+    abilities, _ = fit_additive(marks, tol, max_iter, partitions)
+    return abilities
 
-    ``marks`` needs ``student_id``, ``course_id`` and ``grade_centi``.  The
-    loop stops when the residual norm falls below ``tol`` times the norm of
-    the right-hand side.
+
+def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
+                 partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fits the model; returns ``(abilities, effects)``.
+
+    abilities: ``student_id``, ``ability``, ``marks``; effects: ``course_id``,
+    ``effect`` (points above or below what the students' abilities predict),
+    ``marks``.  ``marks`` needs ``student_id``, ``course_id`` and
+    ``grade_centi``.  The loop stops when the residual norm falls below
+    ``tol`` times the norm of the right-hand side.
     """
     spark = marks.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -98,8 +107,10 @@ def fit_abilities(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
         beta, rz, rr = sums["rz"] / rz, sums["rz"], sums["rr"]
         v = nxt.withColumn("p", F.col("r") / F.col("diag") + F.lit(beta) * F.col("p"))
 
-    effects = v.select("course_id", F.col("x").alias("_v"))
-    side = F.broadcast(effects) if small else effects
+    effects = materialize(v.select("course_id", F.col("x").alias("effect"),
+                                   F.col("n_c").cast("long").alias("marks")), "course-effects")
+    side = effects.select("course_id", F.col("effect").alias("_v"))
+    side = F.broadcast(side) if small else side
     abilities = (m.join(side, "course_id").groupBy("student_id")
                  .agg(F.first("gbar").alias("gbar"),
                       F.sum(F.col("_v") * F.col("inv_n")).alias("_a"),
@@ -108,4 +119,4 @@ def fit_abilities(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
                          F.col("marks").cast("long").alias("marks")))
     result = materialize(abilities, "abilities")
     m.unpersist()
-    return result
+    return result, effects

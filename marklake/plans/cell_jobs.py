@@ -10,13 +10,25 @@ from marklake.plans import encode, jobs, reports
 from marklake.plans.reports import BOUNDED
 from marklake.schemas import CELL_KEY
 from marklake.session import materialize
+from marklake.sources.store import OVERWRITE, TableStore
 from marklake.sources import cells as cellops
 from marklake.sources.tables import Tables
 
 
+def _store(spark: SparkSession, base_dir: str) -> TableStore:
+    from marklake.plans.store_jobs import default_store_root
+    return TableStore(spark, default_store_root(spark, base_dir) + "/tables")
+
+
+def quarantine(spark: SparkSession, base_dir: str, name: str, rejects: DataFrame) -> DataFrame:
+    """Writes rows set aside by a job to ``quarantine/<name>`` (replacing the last run's)."""
+    return _store(spark, base_dir).write(f"quarantine/{name}", rejects, OVERWRITE)
+
+
 def decode_grade_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed marks decoded from the raw mark store (invalid cells set aside)."""
-    marks, _ = cellops.decode_grade_cells(Tables(spark, base_dir).grade_cells)
+    """Typed marks decoded from the raw mark store; invalid cells go to quarantine."""
+    marks, rejects = cellops.decode_grade_cells(Tables(spark, base_dir).grade_cells)
+    quarantine(spark, base_dir, "grade_cells", rejects)
     return marks
 
 
@@ -32,12 +44,18 @@ def first_cell_grades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_course_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    versions, _ = cellops.decode_course_cells(Tables(spark, base_dir).course_cells)
+    """Named course versions from the raw course store; keys of a wrong shape
+    go to quarantine."""
+    versions, rejects = cellops.decode_course_cells(Tables(spark, base_dir).course_cells)
+    quarantine(spark, base_dir, "course_cells", rejects)
     return versions
 
 
 def decode_course_staff_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    staff, _ = cellops.decode_course_staff_cells(Tables(spark, base_dir).course_cells)
+    """Staff per course version from the raw course store; keys of a wrong
+    shape go to quarantine."""
+    staff, rejects = cellops.decode_course_staff_cells(Tables(spark, base_dir).course_cells)
+    quarantine(spark, base_dir, "course_staff_cells", rejects)
     return staff
 
 
@@ -60,12 +78,13 @@ def merge_records_into_grade_store(spark: SparkSession, base_dir: str) -> DataFr
 
     Existing cells are the latest version of each cell, valid or not; each
     mark replaces the cell with its key whatever the timestamps, and all
-    other cells are kept.
+    other cells are kept.  The merged store is written as a new table version, never over its input.
     """
     t = Tables(spark, base_dir)
     existing = cellops.latest_cells(t.grade_cells).select(*CELL_KEY, "value", "written_at")
     updates = mark_update_cells(jobs.current_grades(spark, base_dir))
-    return cellops.upsert_cells(existing, updates)
+    return _store(spark, base_dir).write("grade_store_merged",
+                                         cellops.upsert_cells(existing, updates), OVERWRITE)
 
 
 def _typed_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -99,8 +118,13 @@ def report_cells_with_left_out(spark: SparkSession, base_dir: str) -> tuple[Data
 
 
 def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seven reports encoded in the store's cell layout, one row per cell."""
-    cells, _ = report_cells_with_left_out(spark, base_dir)
+    """The seven reports encoded in the store's cell layout, one row per cell.
+
+    Rows left out for a ``/`` in a packed course name are written to
+    ``quarantine/report_cells``.
+    """
+    cells, left_out = report_cells_with_left_out(spark, base_dir)
+    quarantine(spark, base_dir, "report_cells", left_out)
     return cells
 
 

@@ -185,6 +185,14 @@ def course_adjusted_student_means(spark: SparkSession, base_dir: str) -> DataFra
     return fit_abilities(_marks(spark, base_dir))
 
 
+def course_difficulty_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many points each course marks above or below what its students'
+    abilities predict (the course term of the same additive model)."""
+    from marklake.operators.additive import fit_additive
+    _, effects = fit_additive(_marks(spark, base_dir))
+    return effects
+
+
 # Marks from this year on are scored; earlier ones train the pass-risk model.
 RISK_FIRST_SCORED_YEAR = 2023
 

@@ -53,7 +53,11 @@ def test_abilities_match_dense_solution(spark, small_dir):
     h[np.arange(len(students), size), np.arange(len(students), size)] += 1.0
     np.add.at(rhs, si, g)
     np.add.at(rhs, ci, g)
-    exact = np.linalg.solve(h, rhs)[:len(students)]
+    solution = np.linalg.solve(h, rhs)
+    exact = solution[:len(students)]
+    effects = statistics.course_difficulty_effects(spark, small_dir).toPandas()
+    effects = effects.set_index("course_id").reindex(courses)
+    assert np.all(np.abs(effects.effect.to_numpy() - solution[len(students):]) <= 1e-6)
     got = got.set_index("student_id").reindex(students)
     assert np.all(np.abs(got.ability.to_numpy() - exact) <= 1e-4 * np.abs(exact) + 1e-9)
     assert (got.marks.to_numpy() == m.groupby("student_id").size().reindex(students).to_numpy()).all()
