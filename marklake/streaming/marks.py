@@ -38,14 +38,22 @@ SEGMENT = "batch_id"
 
 
 class SegmentedTable:
-    """A table written as one segment per micro-batch."""
+    """A table written as one segment per micro-batch.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Segments may be partitioned further (by year for marks), so that a batch
+    touching a few terms reads only the partitions of their years.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{SEGMENT}={batch_id}")
+        writer = df.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{SEGMENT}={batch_id}")
 
     def read(self) -> DataFrame | None:
         try:
@@ -93,15 +101,22 @@ class MarkStreamJob:
                  group: Sequence[str] = ()):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.marks = SegmentedTable(spark, f"{self.root}/marks")
+        self.marks = SegmentedTable(spark, f"{self.root}/marks", ["year"])
         self.report_table = SegmentedTable(spark, f"{self.root}/report")
         self.report = report
         self.touched = touched
         self.group = list(group)
 
-    def current(self) -> DataFrame:
-        """The marks in force over every committed segment."""
-        return marks_in_force(self.marks.read().drop(SEGMENT))
+    def current(self, years: DataFrame | None = None) -> DataFrame:
+        """The marks in force over every committed segment, optionally only
+        for the years in ``years`` (a small DataFrame with a ``year`` column)."""
+        stored = self.marks.read().drop(SEGMENT)
+        if years is not None:
+            # A batch touches a handful of calendar years; filtering on them as
+            # literals prunes the year partitions of every segment at planning.
+            touched = [r.year for r in years.select("year").distinct().collect()]
+            stored = stored.where(F.col("year").isin(touched))
+        return marks_in_force(stored.select(*MARK_KEY, "grade_centi", "recorded_at"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.marks.write(batch_id, marks_in_force(batch))
@@ -145,7 +160,7 @@ def stream_semester_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     holder: dict[str, MarkStreamJob] = {}
 
     def report(terms: DataFrame) -> DataFrame:
-        marks = holder["job"].current().join(terms, ["year", "semester"], "left_semi")
+        marks = holder["job"].current(terms).join(terms, ["year", "semester"], "left_semi")
         return reports.semester_pass_rate(marks)
 
     job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "semester"),
@@ -161,7 +176,7 @@ def stream_course_year_pass_rate(spark: SparkSession, base_dir: str) -> DataFram
     holder: dict[str, MarkStreamJob] = {}
 
     def report(groups: DataFrame) -> DataFrame:
-        marks = holder["job"].current().join(groups, ["year", "course_id"], "left_semi")
+        marks = holder["job"].current(groups).join(groups, ["year", "course_id"], "left_semi")
         return reports.course_year_pass_rate(marks, versions)
 
     job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "course_id"),
@@ -182,7 +197,7 @@ def stream_program_student_ranking(spark: SparkSession, base_dir: str) -> DataFr
             "program", "year")
 
     def report(groups: DataFrame) -> DataFrame:
-        marks = (holder["job"].current().join(programs, "student_id")
+        marks = (holder["job"].current(groups).join(programs, "student_id")
                  .join(groups, ["program", "year"], "left_semi")
                  .select(*MARK_KEY, "grade_centi"))
         return reports.program_student_ranking(marks, programs)
