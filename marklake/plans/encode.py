@@ -68,6 +68,11 @@ _LAYOUTS: dict[str, tuple[Callable[[], Column], Callable[[], Column], Callable[[
 }
 
 
+def packs_course_name(report: str) -> bool:
+    """Whether a report packs a course name that could hold ``/`` into a cell field."""
+    return _LAYOUTS[report][3]
+
+
 def encode_report(report: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cells of one report, and the rows left out for a ``/`` in a packed name.
 

@@ -142,7 +142,8 @@ class StorePipeline:
         """Runs one job: stage this run's cells, upsert them, journal the job."""
         report, rows = self._report(job)
         cells, left_out = encode.encode_report(report, rows)
-        self._quarantine(f"{job}_left_out", left_out)
+        if encode.packs_course_name(report):
+            self._quarantine(f"{job}_left_out", left_out)
         cells.write.mode("overwrite").parquet(f"{self.run_dir}/{job}")
         staged = self.run_cells(job)
         self.store.write(JOB_TABLES[job], staged, UPSERT)
