@@ -1,4 +1,4 @@
-"""The store pipeline: seven jobs from the raw store exports to stored report tables.
+"""The store run: seven jobs from the raw store exports to stored report tables.
 
 Each job decodes its inputs from the raw cell exports, quarantines cells it
 cannot decode (with their row keys), computes its report, encodes it in the
@@ -45,7 +45,7 @@ JOB_TABLES = {
 JOB_ORDER = list(JOB_TABLES)
 
 
-class StorePipeline:
+class StoreRun:
     """Runs the store jobs from the exports under ``base_dir`` into ``store_root``."""
 
     def __init__(self, spark: SparkSession, base_dir: str, store_root: str,
@@ -182,19 +182,19 @@ def default_store_root(spark: SparkSession, base_dir: str) -> str:
     return f"{work_root(spark)}/store-{digest}"
 
 
-def _pipeline(spark: SparkSession, base_dir: str) -> StorePipeline:
-    return StorePipeline(spark, base_dir, default_store_root(spark, base_dir))
+def _store_run(spark: SparkSession, base_dir: str) -> StoreRun:
+    return StoreRun(spark, base_dir, default_store_root(spark, base_dir))
 
 
 def _single(job: str, needs: tuple[str, ...] = ()):
-    def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        pipe = _pipeline(spark, base_dir)
+    def run_one(spark: SparkSession, base_dir: str) -> DataFrame:
+        store_run = _store_run(spark, base_dir)
         for dep in needs:
-            pipe.ensure(dep)
-        return pipe.run_job(job)
-    run.__name__ = job
-    run.__doc__ = f"Runs the {job} job into the default store and returns the cells it wrote."
-    return run
+            store_run.ensure(dep)
+        return store_run.run_job(job)
+    run_one.__name__ = job
+    run_one.__doc__ = f"Runs the {job} job into the default store and returns the cells it wrote."
+    return run_one
 
 
 store_transcripts = _single("store_transcripts")
@@ -209,7 +209,7 @@ store_student_ranking = _single("store_student_ranking")
 
 def store_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the seven store jobs in order; one row per job with its cell count."""
-    return _pipeline(spark, base_dir).run_all()
+    return _store_run(spark, base_dir).run_all()
 
 
 def report_cells_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,12 +220,12 @@ def report_cells_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     written to a new table version (never over the table it reads).
     """
     from marklake.plans import jobs
-    pipe = _pipeline(spark, base_dir)
-    pipe.ensure("store_transcripts")
-    pipe.ensure("store_program_course_averages")
-    existing = pipe.store.read("program_course_averages")
+    store_run = _store_run(spark, base_dir)
+    store_run.ensure("store_transcripts")
+    store_run.ensure("store_program_course_averages")
+    existing = store_run.store.read("program_course_averages")
     updates, _ = encode.encode_report("program_course_averages",
                                       jobs.program_course_averages(spark, base_dir))
     merged = cellops.upsert_cells(existing.select("row_key", "family", "qualifier", "value"),
                                   updates)
-    return pipe.store.write("program_course_averages_rerun", merged, OVERWRITE)
+    return store_run.store.write("program_course_averages_rerun", merged, OVERWRITE)

@@ -41,6 +41,7 @@ def test_grade_cell_validation(spark):
 
 
 def test_first_cell_reads_other_qualifier(spark):
+    # Made-up cells.
     rows = [("k1", "#", "G", "1000", T), ("k1", "#", "A", "x", T), ("k2", "#", "G", "900", T)]
     got = sorted(tuple(r) for r in cellops.first_cells(spark.createDataFrame(rows, CELLS)).collect())
     assert got == [("k1", "#", "A", "x"), ("k2", "#", "G", "900")]
@@ -56,6 +57,7 @@ def test_transcripts_round_trip(spark, small_dir):
 
 
 def test_decoder_names_the_bad_row_key(spark):
+    # A made-up, deliberately corrupted stored cell.
     bad = spark.createDataFrame([("2017/01/0000000001", "#", "ALG/Algebra", "12x")], REPORT_CELLS)
     with pytest.raises(Exception, match="2017/01/0000000001"):
         encode.decode_transcript_cells(bad).collect()

@@ -1,4 +1,7 @@
-"""A twelve-mark example whose results are worked out by hand, in both lookup modes."""
+"""A twelve-mark example whose results are worked out by hand, in both lookup modes.
+
+All students, courses, names and marks here are made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,11 +1,11 @@
-"""The store pipeline: upserts keep stale cells, a restart resumes without duplicates."""
+"""The store run: upserts keep stale cells, a restart resumes without duplicates."""
 
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from marklake.plans.store_jobs import JOB_ORDER, JOB_TABLES, StorePipeline
+from marklake.plans.store_jobs import JOB_ORDER, JOB_TABLES, StoreRun
 from marklake.schemas import REPORT_CELLS
 from marklake.sources.cells import upsert_cells
 from marklake.sources.store import TableStore
@@ -18,37 +18,37 @@ def table_rows(store, name):
 @pytest.fixture(scope="module")
 def uninterrupted(spark, small_dir):
     root = tempfile.mkdtemp(prefix="store-a-")
-    pipe = StorePipeline(spark, small_dir, root, run_id="run1")
-    counts = {r.job: r.cells for r in pipe.run_all().collect()}
-    return pipe, counts
+    run = StoreRun(spark, small_dir, root, run_id="run1")
+    counts = {r.job: r.cells for r in run.run_all().collect()}
+    return run, counts
 
 
 def test_counts_equal_cells_written(uninterrupted):
-    pipe, counts = uninterrupted
+    run, counts = uninterrupted
     assert list(counts) == JOB_ORDER or set(counts) == set(JOB_ORDER)
     for job in JOB_ORDER:
-        assert counts[job] == pipe.store.read(JOB_TABLES[job]).count()
+        assert counts[job] == run.store.read(JOB_TABLES[job]).count()
         assert counts[job] > 0
 
 
 def test_restart_resumes_at_failed_job(spark, small_dir, uninterrupted, monkeypatch):
     ref, ref_counts = uninterrupted
     root = tempfile.mkdtemp(prefix="store-b-")
-    failing = StorePipeline(spark, small_dir, root, run_id="r")
-    original = StorePipeline._report
+    failing = StoreRun(spark, small_dir, root, run_id="r")
+    original = StoreRun._report
 
     def broken(self, job):
         if job == "store_program_course_averages":
             raise RuntimeError("stopped for the test")
         return original(self, job)
 
-    monkeypatch.setattr(StorePipeline, "_report", broken)
+    monkeypatch.setattr(StoreRun, "_report", broken)
     with pytest.raises(RuntimeError):
         failing.run_all()
     assert failing.done() == set(JOB_ORDER[:4])
     assert not failing.store.exists("program_course_averages")
-    monkeypatch.setattr(StorePipeline, "_report", original)
-    resumed = StorePipeline(spark, small_dir, root, run_id="r")
+    monkeypatch.setattr(StoreRun, "_report", original)
+    resumed = StoreRun(spark, small_dir, root, run_id="r")
     counts = {r.job: r.cells for r in resumed.run_all().collect()}
     assert counts == ref_counts
     for job in JOB_ORDER:
@@ -58,18 +58,19 @@ def test_restart_resumes_at_failed_job(spark, small_dir, uninterrupted, monkeypa
 def test_rerun_upserts_and_keeps_stale_cells(spark, small_dir):
     root = tempfile.mkdtemp(prefix="store-c-")
     store = TableStore(spark, root)
-    # A stale cell from an earlier run that this run does not rewrite.
+    # A made-up stale cell from an earlier run that this run does not rewrite.
     stale = spark.createDataFrame([("XX/1999", "#", "S", "0.25")], REPORT_CELLS)
     store.write("semester_pass_rate", stale)
-    pipe = StorePipeline(spark, small_dir, root)
-    pipe.run_job("store_semester_pass_rate")
+    run = StoreRun(spark, small_dir, root)
+    run.run_job("store_semester_pass_rate")
     once = table_rows(store, "semester_pass_rate")
     assert ("XX/1999", "#", "S", "0.25") in once
-    StorePipeline(spark, small_dir, root).run_job("store_semester_pass_rate")
+    StoreRun(spark, small_dir, root).run_job("store_semester_pass_rate")
     assert table_rows(store, "semester_pass_rate") == once
 
 
 def test_upsert_cells_semantics(spark):
+    # Made-up cells.
     existing = spark.createDataFrame([("k", "#", "a", "1"), ("k", "#", "b", "2"),
                                       ("null/2020", "#", "X/y", "3")], REPORT_CELLS)
     updates = spark.createDataFrame([("k", "#", "b", "3"), ("k", "#", "c", "4"),
