@@ -54,14 +54,14 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
     ``grade_centi``.  The loop stops when the residual norm falls below
     ``tol`` times the norm of the right-hand side.
     """
-    spark = marks.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = (F.col("grade_centi") / F.lit(100)).alias("g")
     by_student = Window.partitionBy("student_id")
     # Marks with their student's count and mean, hash-partitioned and sorted
     # by student: every per-student step below runs without a shuffle.
-    m = (marks.select("student_id", "course_id", g)
-         .repartition(n, "student_id").sortWithinPartitions("student_id")
+    # Without an explicit count, adaptive execution sizes the partitions.
+    by_key = ((marks.select("student_id", "course_id", g).repartition(partitions, "student_id"))
+              if partitions else marks.select("student_id", "course_id", g).repartition("student_id"))
+    m = (by_key.sortWithinPartitions("student_id")
          .withColumn("inv_n", F.lit(1.0) / F.count(F.lit(1)).over(by_student))
          .withColumn("gbar", F.avg("g").over(by_student))
          .persist())
