@@ -17,7 +17,7 @@ course).  The marks are hash-partitioned by student and persisted once,
 so the per-student steps never shuffle them again and each iteration
 shuffles only per-course partial sums.  Course vectors are small tables,
 written to the work folder every iteration to keep lineage short; only
-scalars (dot products) reach the driver.
+scalars (dot products and moments) reach the driver.
 """
 
 from __future__ import annotations
@@ -98,14 +98,20 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
              .withColumn("q", (F.col("n_c") + 1) * F.col("p") - F.coalesce("_t", F.lit(0.0)))
              .drop("_t"))
         w = materialize(w, "course-vectors")
-        alpha = rz / _sums(w, pq=F.col("p") * F.col("q"))["pq"]
-        nxt = w.select("course_id", "n_c", "diag", "p",
-                       (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                       (F.col("r") - F.lit(alpha) * F.col("q")).alias("r"))
-        sums = _sums(nxt, rr=F.col("r") * F.col("r"),
-                     rz=F.col("r") * F.col("r") / F.col("diag"))
-        beta, rz, rr = sums["rz"] / rz, sums["rz"], sums["rr"]
-        v = nxt.withColumn("p", F.col("r") / F.col("diag") + F.lit(beta) * F.col("p"))
+        # One pass gives p.q and the moments from which the next residual's
+        # norms follow: r' = r - alpha q.
+        r, q, d = F.col("r"), F.col("q"), F.col("diag")
+        mom = _sums(w, pq=F.col("p") * q, rr=r * r, rq=r * q, qq=q * q,
+                    rzd=r * r / d, rqd=r * q / d, qqd=q * q / d)
+        alpha = rz / mom["pq"]
+        rr = max(mom["rr"] - 2 * alpha * mom["rq"] + alpha * alpha * mom["qq"], 0.0)
+        rz_new = max(mom["rzd"] - 2 * alpha * mom["rqd"] + alpha * alpha * mom["qqd"], 0.0)
+        beta = rz_new / rz if rz else 0.0
+        rz = rz_new
+        v = w.select("course_id", "n_c", "diag",
+                     (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+                     (r - F.lit(alpha) * q).alias("r"),
+                     ((r - F.lit(alpha) * q) / d + F.lit(beta) * F.col("p")).alias("p"))
 
     effects = materialize(v.select("course_id", F.col("x").alias("effect"),
                                    F.col("n_c").cast("long").alias("marks")), "course-effects")

@@ -20,6 +20,7 @@ from marklake.operators import lookups
 from marklake.operators.aggregates import (grouped_mean, grouped_pass_rate, member_pass_rate,
                                            member_totals)
 from marklake.operators.ranking import rank_in_group
+from marklake.operators.reshape import fan_out
 from marklake.functions.expressions import exact_mean
 from marklake.session import materialize
 
@@ -109,9 +110,9 @@ def instructor_pass_rates(course_year_rates: DataFrame, course_staff: DataFrame,
     else:
         staff = lookups.staff_ceiling(course_year_rates, course_staff)
     staff = staff.select("course_id", "year", "instructors")
-    return (course_year_rates.join(staff, ["course_id", "year"])
-            .select(F.explode("instructors").alias("instructor"), "course_id", "year",
-                    "course_name", "pass_rate"))
+    return (fan_out(course_year_rates.join(staff, ["course_id", "year"]), "instructors",
+                    "instructor")
+            .select("instructor", "course_id", "year", "course_name", "pass_rate"))
 
 
 def _mean_bucket():
