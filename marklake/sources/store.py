@@ -60,14 +60,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        version = self.version(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A committed version of a table, by default the latest."""
+        version = version if version is not None else self.version(name)
         if version is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
         return self.spark.read.parquet(f"{self.path(name)}/v{version}")
 
     def write(self, name: str, df: DataFrame, mode: str = OVERWRITE,
-              key: list[str] | None = None) -> DataFrame:
+              key: list[str] | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Stores ``df`` as the next version of ``name`` and returns it read back.
 
         ``overwrite`` replaces the table, ``upsert`` replaces rows whose ``key``
@@ -85,7 +86,10 @@ class TableStore:
                 raise ValueError(f"unknown write mode {mode!r}")
         nxt = (current or 0) + 1
         target = f"{self.path(name)}/v{nxt}"
-        df.write.mode("overwrite").parquet(target)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         (self.spark.range(1).select(F.lit(nxt).cast("long").alias("version"),
                                     F.lit(stamp).alias("committed_at"))

@@ -32,6 +32,7 @@ from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
 from marklake.session import work_root
 from marklake.sources.cells import latest_cells
+from marklake.sources.store import TableStore
 from marklake.sources.tables import Tables
 
 SEGMENT = "batch_id"
@@ -93,24 +94,65 @@ class MarkStreamJob:
     ``report`` maps (marks in force restricted to the touched groups) to the
     report rows of those groups; ``touched`` maps a batch of marks to the
     groups it touches, as columns of the report's group key ``group``.
+
+    Every ``compact_every`` batches the marks state is rewritten as a base
+    snapshot (a new version in a table store) and a log records which batch
+    it covers; readers take the newest logged base plus the segments after
+    it, so the files read per batch stay bounded however long the stream
+    runs.  A compaction interrupted before its log entry is simply ignored,
+    and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, state_root: str,
                  report: Callable[[DataFrame], DataFrame] | None = None,
                  touched: Callable[[DataFrame], DataFrame] | None = None,
-                 group: Sequence[str] = ()):
+                 group: Sequence[str] = (), compact_every: int = 50):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.marks = SegmentedTable(spark, f"{self.root}/marks", ["year"])
         self.report_table = SegmentedTable(spark, f"{self.root}/report")
+        self.bases = TableStore(spark, f"{self.root}/bases")
         self.report = report
         self.touched = touched
         self.group = list(group)
+        self.compact_every = compact_every
+        self._base: tuple[int, int] | None | bool = False  # (version, covers); False = not read
+
+    def _base_entry(self) -> tuple[int, int] | None:
+        if self._base is False:
+            try:
+                row = (self.spark.read.schema("version LONG, covers LONG")
+                       .json(f"{self.root}/base_log")
+                       .orderBy(F.col("covers").desc(), F.col("version").desc()).first())
+                self._base = None if row is None else (int(row.version), int(row.covers))
+            except AnalysisException:
+                self._base = None
+        return self._base
+
+    def _stored(self) -> DataFrame:
+        segments = self.marks.read()
+        base = self._base_entry()
+        if base is None:
+            return segments.drop(SEGMENT)
+        version, covers = base
+        later = segments.where(F.col(SEGMENT) > covers).drop(SEGMENT)
+        return self.bases.read("marks", version).unionByName(later)
+
+    def compact(self, batch_id: int) -> None:
+        """Writes the marks in force up to ``batch_id`` as a new base snapshot."""
+        version_before = self.bases.version("marks")
+        snapshot = self.current()
+        self.bases.write("marks", snapshot, partition_by=["year"])
+        version = (version_before or 0) + 1
+        (self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
+                                    F.lit(batch_id).cast("long").alias("covers"))
+         .coalesce(1).write.mode("append").json(f"{self.root}/base_log"))
+        self._base = (version, batch_id)
 
     def current(self, years: DataFrame | None = None) -> DataFrame:
         """The marks in force over every committed segment, optionally only
         for the years in ``years`` (a small DataFrame with a ``year`` column)."""
-        stored = self.marks.read().drop(SEGMENT)
+        stored = self._stored()
         if years is not None:
             # A batch touches a handful of calendar years; filtering on them as
             # literals prunes the year partitions of every segment at planning.
@@ -120,6 +162,10 @@ class MarkStreamJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.marks.write(batch_id, marks_in_force(batch))
+        base = self._base_entry()
+        if base is None or batch_id > base[1]:
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact(batch_id)
         if self.report is None:
             return
         groups = self.touched(batch.where(F.col("grade_centi").isNotNull())).distinct()

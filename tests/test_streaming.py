@@ -69,6 +69,19 @@ def test_stream_marks_and_term_rates_after_restart(spark, small_dir, feed):
     assert segments == 6
 
 
+def test_compacted_state_equals_batch_marks(spark, small_dir, tmp_path):
+    folder, _ = split_feed(small_dir, 7, seed=3)
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    job = MarkStreamJob(spark, root, compact_every=2)
+    job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{root}/_checkpoint")
+    assert job._base_entry() == (3, 5)
+    # A fresh reader (as after a restart) finds the newest base from the log.
+    again = MarkStreamJob(spark, root, compact_every=2)
+    batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
+    assert_same_rows(again.current().toPandas().sort_index(axis=1),
+                     batch_marks.toPandas().sort_index(axis=1))
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-replay-")
     job = MarkStreamJob(spark, root)
