@@ -15,7 +15,9 @@ rule is associative, commutative and idempotent, arrival order and batch
 sizes do not matter and a redelivered row changes nothing.  Segments are
 keyed by batch id and written with overwrite, and Spark's checkpoint records
 which batches committed, so a restart replays an unfinished batch into the
-same segment: nothing is lost or counted twice.
+same segment: nothing is lost or counted twice.  Mark segments are
+partitioned by year, so a batch reads only the years it touched, and they
+are periodically compacted into a base snapshot.
 """
 
 from __future__ import annotations
@@ -30,7 +32,6 @@ from marklake.operators import lookups
 from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
-from marklake.session import work_root
 from marklake.sources.cells import latest_cells
 from marklake.sources.store import TableStore
 from marklake.sources.tables import Tables
@@ -91,9 +92,10 @@ def cell_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_cell
 class MarkStreamJob:
     """Keeps the marks in force, and optionally one report, up to date.
 
-    ``report`` maps (marks in force restricted to the touched groups) to the
-    report rows of those groups; ``touched`` maps a batch of marks to the
-    groups it touches, as columns of the report's group key ``group``.
+    ``report(job, groups)`` returns the report rows of the touched groups,
+    reading the marks in force through ``job.current(groups)``; ``touched``
+    maps a batch of marks to the groups it touches, as columns of the
+    report's group key ``group``.
 
     Every ``compact_every`` batches the marks state is rewritten as a base
     snapshot (a new version in a table store) and a log records which batch
@@ -104,7 +106,7 @@ class MarkStreamJob:
     """
 
     def __init__(self, spark: SparkSession, state_root: str,
-                 report: Callable[[DataFrame], DataFrame] | None = None,
+                 report: Callable[[MarkStreamJob, DataFrame], DataFrame] | None = None,
                  touched: Callable[[DataFrame], DataFrame] | None = None,
                  group: Sequence[str] = (), compact_every: int = 50):
         self.spark = spark
@@ -169,7 +171,7 @@ class MarkStreamJob:
         if self.report is None:
             return
         groups = self.touched(batch.where(F.col("grade_centi").isNotNull())).distinct()
-        self.report_table.write(batch_id, self.report(groups))
+        self.report_table.write(batch_id, self.report(self, groups))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         query = (stream.writeStream.foreachBatch(self.handle)
@@ -203,15 +205,13 @@ def stream_semester_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term pass rates maintained from the streamed feed; each batch recomputes
     the terms it touched from the marks in force."""
     root = _state_root(spark, base_dir, "semester_pass_rate")
-    holder: dict[str, MarkStreamJob] = {}
 
-    def report(terms: DataFrame) -> DataFrame:
-        marks = holder["job"].current(terms).join(terms, ["year", "semester"], "left_semi")
+    def report(job: MarkStreamJob, terms: DataFrame) -> DataFrame:
+        marks = job.current(terms).join(terms, ["year", "semester"], "left_semi")
         return reports.semester_pass_rate(marks)
 
     job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "semester"),
                         ["semester", "year"])
-    holder["job"] = job
     return _run(job, spark, base_dir).select("semester", "year", "pass_rate")
 
 
@@ -219,15 +219,13 @@ def stream_course_year_pass_rate(spark: SparkSession, base_dir: str) -> DataFram
     """Course-year pass rates maintained from the streamed feed (static catalog)."""
     root = _state_root(spark, base_dir, "course_year_pass_rate")
     versions = Tables(spark, base_dir).course_versions
-    holder: dict[str, MarkStreamJob] = {}
 
-    def report(groups: DataFrame) -> DataFrame:
-        marks = holder["job"].current(groups).join(groups, ["year", "course_id"], "left_semi")
+    def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
+        marks = job.current(groups).join(groups, ["year", "course_id"], "left_semi")
         return reports.course_year_pass_rate(marks, versions)
 
     job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "course_id"),
                         ["year", "course_id"])
-    holder["job"] = job
     return _run(job, spark, base_dir).select("year", "course_id", "course_name", "pass_rate")
 
 
@@ -236,20 +234,18 @@ def stream_program_student_ranking(spark: SparkSession, base_dir: str) -> DataFr
     the (program, year) groups of the students it touched."""
     root = _state_root(spark, base_dir, "program_student_ranking")
     programs = lookups.registered_programs(Tables(spark, base_dir).student_programs)
-    holder: dict[str, MarkStreamJob] = {}
 
     def touched(batch: DataFrame) -> DataFrame:
         return batch.select("year", "student_id").join(programs, "student_id").select(
             "program", "year")
 
-    def report(groups: DataFrame) -> DataFrame:
-        marks = (holder["job"].current(groups).join(programs, "student_id")
+    def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
+        marks = (job.current(groups).join(programs, "student_id")
                  .join(groups, ["program", "year"], "left_semi")
                  .select(*MARK_KEY, "grade_centi"))
         return reports.program_student_ranking(marks, programs)
 
     job = MarkStreamJob(spark, root, report, touched, ["program", "year"])
-    holder["job"] = job
     return _run(job, spark, base_dir).select(*reports.RANKING_COLUMNS)
 
 
@@ -267,7 +263,3 @@ def stream_grade_cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     query.awaitTermination()
     return latest_cells(table.read().drop(SEGMENT)).select(*CELL_KEY, "value", "written_at")
 
-
-__all__ = ["MARK_KEY", "MarkStreamJob", "SegmentedTable", "stream_current_grades",
-           "stream_semester_pass_rate", "stream_course_year_pass_rate",
-           "stream_program_student_ranking", "stream_grade_cell_versions", "work_root"]

@@ -50,15 +50,13 @@ def run_in_two_sessions(spark, feed, job):
 
 def test_stream_marks_and_term_rates_after_restart(spark, small_dir, feed):
     root = tempfile.mkdtemp(prefix="stream-")
-    holder = {}
 
-    def report(terms):
-        marks = holder["job"].current().join(terms, ["year", "semester"], "left_semi")
+    def report(job, terms):
+        marks = job.current(terms).join(terms, ["year", "semester"], "left_semi")
         return reports.semester_pass_rate(marks)
 
     job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "semester"),
-                        ["semester", "year"])
-    holder["job"] = job
+                        ["semester", "year"], compact_every=4)
     run_in_two_sessions(spark, feed, job)
     batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
     assert_same_rows(job.current().toPandas().sort_index(axis=1),
