@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.plans.encode import REPORTS
-from marklake.plans.store_jobs import default_store_root
-from marklake.sources.store import OVERWRITE, TableStore
+from marklake.sources.store import OVERWRITE, TableStore, default_store_root
 from marklake.sources.tables import Tables
 
 

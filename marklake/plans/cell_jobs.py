@@ -10,13 +10,12 @@ from marklake.plans import encode, jobs, reports
 from marklake.plans.reports import BOUNDED
 from marklake.schemas import CELL_KEY
 from marklake.session import materialize
-from marklake.sources.store import OVERWRITE, TableStore
+from marklake.sources.store import OVERWRITE, TableStore, default_store_root
 from marklake.sources import cells as cellops
 from marklake.sources.tables import Tables
 
 
 def _store(spark: SparkSession, base_dir: str) -> TableStore:
-    from marklake.plans.store_jobs import default_store_root
     return TableStore(spark, default_store_root(spark, base_dir) + "/tables")
 
 

@@ -2,7 +2,9 @@
 
 ``base_dir`` is the folder holding the input tables as ``<name>.parquet``.
 Each job reads only the tables it needs, with their declared schemas, and
-returns a lazy DataFrame; nothing is collected on the driver.
+returns a DataFrame.  Small intermediates that a plan reads twice are
+written to the work folder first (see ``session.materialize``); nothing is
+collected on the driver.
 """
 
 from __future__ import annotations

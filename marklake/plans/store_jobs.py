@@ -18,7 +18,6 @@ duplicated.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,9 +26,8 @@ from pyspark.sql import functions as F
 
 from marklake.operators import lookups
 from marklake.plans import encode, reports
-from marklake.session import work_root
 from marklake.sources import cells as cellops
-from marklake.sources.store import OVERWRITE, UPSERT, TableStore
+from marklake.sources.store import OVERWRITE, UPSERT, TableStore, default_store_root
 from marklake.sources.tables import Tables
 
 # Job name -> table it writes.
@@ -176,12 +174,6 @@ class StoreRun:
         return out
 
 
-def default_store_root(spark: SparkSession, base_dir: str) -> str:
-    """Store folder for the exports under ``base_dir``, inside the work folder."""
-    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/store-{digest}"
-
-
 def _store_run(spark: SparkSession, base_dir: str) -> StoreRun:
     return StoreRun(spark, base_dir, default_store_root(spark, base_dir))
 

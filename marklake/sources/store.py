@@ -15,13 +15,15 @@ after the data is complete, so
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.sources.cells import upsert_cells
 from marklake.schemas import CELL_KEY
+from marklake.session import work_root
+from marklake.sources.cells import upsert_cells
 
 OVERWRITE = "overwrite"
 UPSERT = "upsert"
@@ -96,3 +98,13 @@ class TableStore:
          .coalesce(1).write.mode("append").json(self._manifest(name)))
         self._known[name] = nxt
         return self.spark.read.parquet(target)
+
+
+def default_store_root(spark: SparkSession, base_dir: str) -> str:
+    """Store folder for results computed from ``base_dir``, inside the work folder.
+
+    The name is derived from the input folder, so reruns over the same inputs
+    find (and upsert onto) the tables of earlier runs.
+    """
+    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/store-{digest}"

@@ -33,7 +33,7 @@ from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
 from marklake.sources.cells import latest_cells
-from marklake.sources.store import TableStore
+from marklake.sources.store import TableStore, default_store_root
 from marklake.sources.tables import Tables
 
 SEGMENT = "batch_id"
@@ -186,7 +186,6 @@ class MarkStreamJob:
 
 
 def _state_root(spark: SparkSession, base_dir: str, name: str) -> str:
-    from marklake.plans.store_jobs import default_store_root
     return f"{default_store_root(spark, base_dir)}/streams/{name}"
 
 
