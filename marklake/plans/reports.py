@@ -63,7 +63,8 @@ def semester_pass_rate(marks: DataFrame) -> DataFrame:
             .select("semester", "year", "pass_rate"))
 
 
-def _exact_year_matches(marks: DataFrame, course_versions: DataFrame) -> DataFrame:
+def exact_year_matches(marks: DataFrame, course_versions: DataFrame) -> DataFrame:
+    """Marks with the name of the course version of exactly their year; others dropped."""
     names = lookups.named_versions(course_versions).select(
         "course_id", F.col("version_year").alias("year"), "course_name")
     return marks.join(names, ["course_id", "year"])
@@ -72,14 +73,14 @@ def _exact_year_matches(marks: DataFrame, course_versions: DataFrame) -> DataFra
 def course_pass_rate(marks: DataFrame, course_versions: DataFrame) -> DataFrame:
     """Share of passing marks per course and name over all years; marks match
     the version of exactly their year."""
-    matched = _exact_year_matches(marks, course_versions)
+    matched = exact_year_matches(marks, course_versions)
     return grouped_pass_rate(matched, ["course_id", "course_name"]).select(
         "course_id", "course_name", "pass_rate")
 
 
 def course_year_pass_rate(marks: DataFrame, course_versions: DataFrame) -> DataFrame:
     """Share of passing marks per course and year, both semesters pooled."""
-    matched = _exact_year_matches(marks, course_versions)
+    matched = exact_year_matches(marks, course_versions)
     return grouped_pass_rate(matched, ["year", "course_id", "course_name"]).select(
         "year", "course_id", "course_name", "pass_rate")
 

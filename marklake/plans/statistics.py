@@ -207,3 +207,29 @@ def pass_risk_model(spark: SparkSession, base_dir: str,
     known = lookups.course_name_asof(marks, t.course_versions)
     features = mark_features(marks, t.student_programs, known)
     return fit_and_score(features, first_scored_year)
+
+
+def instructor_pass_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per instructor and year: the pass rate pooled over every mark of the
+    course-years they are credited with (marks matched to the version of
+    their exact year, staff in force as in the instructor rates).
+
+    Unlike averaging course rates, each mark weighs the same, so a large
+    course counts for more than a small one.
+    """
+    from marklake.plans.reports import exact_year_matches
+    t = Tables(spark, base_dir)
+    matched = exact_year_matches(_marks(spark, base_dir), t.course_versions)
+    per_course = materialize(
+        matched.groupBy("year", "course_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(passed()).alias("passes")),
+        "course-year-counts")
+    staff = lookups.staff_asof(per_course, t.course_staff).select("course_id", "year",
+                                                                  "instructors")
+    credited = (per_course.join(staff, ["course_id", "year"])
+                .select(F.explode("instructors").alias("instructor"), "course_id", "year",
+                        "n", "passes"))
+    return (credited.groupBy("instructor", "year")
+            .agg(F.count_distinct("course_id").alias("courses"),
+                 F.sum("n").cast("long").alias("marks"),
+                 (F.sum("passes") / F.sum("n")).alias("pass_rate")))
