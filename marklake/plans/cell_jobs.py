@@ -26,7 +26,7 @@ def quarantine(spark: SparkSession, base_dir: str, name: str, rejects: DataFrame
 
 def decode_grade_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed marks decoded from the raw mark store; invalid cells go to quarantine."""
-    marks, rejects = cellops.decode_grade_cells(Tables(spark, base_dir).grade_cells)
+    marks, rejects = cellops.decode_grade_cells(Tables(spark, base_dir).grade_cells, share=True)
     quarantine(spark, base_dir, "grade_cells", rejects)
     return marks
 

@@ -97,6 +97,21 @@ def encode_report(report: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cells, left_out
 
 
+def encode_report_tagged(report: str, rows: DataFrame) -> DataFrame:
+    """Cells of one report in a single pass, each tagged with ``kind``:
+    ``cell`` for a cell to store, ``left_out`` for a row that cannot be packed.
+
+    Writing this once (partitioned by ``kind``) gives both results without
+    computing the report twice.
+    """
+    row_key, qualifier, value, checks_name = _LAYOUTS[report]
+    kind = (F.when(F.col("course_name").contains("/"), F.lit("left_out")).otherwise(F.lit("cell"))
+            if checks_name else F.lit("cell"))
+    return rows.select(row_key().alias("row_key"), F.lit("#").alias("family"),
+                       qualifier().alias("qualifier"), value().alias("value"),
+                       kind.alias("kind"))
+
+
 def report_cells(reports: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Cells of several reports with a ``report`` column, and all left-out rows."""
     cells, left = None, None

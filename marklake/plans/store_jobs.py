@@ -41,6 +41,7 @@ JOB_TABLES = {
     "store_student_ranking": "student_ranking",
 }
 JOB_ORDER = list(JOB_TABLES)
+CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING"
 
 
 class StoreRun:
@@ -70,7 +71,7 @@ class StoreRun:
 
     def _marks(self) -> DataFrame:
         def decode():
-            marks, rejects = cellops.decode_grade_cells(self.tables.grade_cells)
+            marks, rejects = cellops.decode_grade_cells(self.tables.grade_cells, share=True)
             return marks, rejects.select("row_key", F.lit("#").alias("family"),
                                          F.lit("G").alias("qualifier"), "value", "reason")
         return self._decoded_input("grade_cells", decode)
@@ -132,18 +133,32 @@ class StoreRun:
             return set()
         return {r.job for r in journal.distinct().collect()}
 
+    def _stage_part(self, job: str, kind: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.run_dir}/{job}/kind={kind}")
+        except AnalysisException:
+            # No rows of this kind were written (an empty report).
+            return self.spark.createDataFrame([], CELLS_SCHEMA)
+
     def run_cells(self, job: str) -> DataFrame:
         """Cells the job wrote in this run."""
-        return self.spark.read.parquet(f"{self.run_dir}/{job}")
+        return self._stage_part(job, "cell")
 
     def run_job(self, job: str) -> DataFrame:
-        """Runs one job: stage this run's cells, upsert them, journal the job."""
+        """Runs one job: stage this run's cells, upsert them, journal the job.
+
+        The report is encoded once; cells and rows left out for a ``/`` in a
+        packed name are written together, partitioned by kind.
+        """
         report, rows = self._report(job)
-        cells, left_out = encode.encode_report(report, rows)
-        if encode.packs_course_name(report):
-            self._quarantine(f"{job}_left_out", left_out)
-        cells.write.mode("overwrite").parquet(f"{self.run_dir}/{job}")
+        tagged = encode.encode_report_tagged(report, rows)
+        tagged.write.mode("overwrite").partitionBy("kind").parquet(f"{self.run_dir}/{job}")
         staged = self.run_cells(job)
+        if encode.packs_course_name(report):
+            left = self._stage_part(job, "left_out")
+            self._quarantine(f"{job}_left_out",
+                             left.select(F.lit(report).alias("report"), "row_key", "qualifier",
+                                         F.lit("slash in course_name").alias("reason")))
         self.store.write(JOB_TABLES[job], staged, UPSERT)
         (self.spark.range(1).select(F.lit(job).alias("job")).coalesce(1)
          .write.mode("append").json(f"{self.run_dir}/_journal"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marklake.functions.expressions import YEAR_INVERSION_BASE, pack_time_int, unpack_int
 from marklake.schemas import CELL_KEY, MARK_KEY
+from marklake.session import materialize
 
 # Valid shapes in the legacy store.
 YEAR_PATTERN = r"^[0-9]{4}$"                   # four ASCII digits
@@ -65,7 +66,7 @@ def _mark_cells_in_force(cells: DataFrame) -> DataFrame:
             .withColumn("_value_ok", F.col("value").rlike(MARK_VALUE_PATTERN)))
 
 
-def decode_grade_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_grade_cells(cells: DataFrame, share: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed marks from the raw mark store, and the cells set aside.
 
     Reads only ``#:G``; per row key the latest version is in force.  Keys are
@@ -74,9 +75,13 @@ def decode_grade_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     to one mark key keep the later cell, then the larger mark.
 
     Returns ``(marks, rejects)``; rejects hold ``row_key, value, reason`` with
-    reason ``key`` for a malformed key, else ``value``.
+    reason ``key`` for a malformed key, else ``value``.  With ``share`` the
+    in-force cells are written once to the work folder, so using both results
+    does not aggregate the raw store twice.
     """
     in_force = _mark_cells_in_force(cells)
+    if share:
+        in_force = materialize(in_force, "grade-cells-in-force")
     (year, middle, course), _ = _mark_parts(F.col("row_key"))
     valid = (in_force.where(F.col("_key_ok") & F.col("_value_ok"))
              .select(year.cast("int").alias("year"),

@@ -82,3 +82,25 @@ def test_upsert_cells_semantics(spark):
     again = upsert_cells(merged, updates)
     assert sorted(tuple(r) for r in again.collect()) == sorted(want)
     assert F is not None
+
+
+def test_empty_marks_give_seven_empty_results(spark, small_dir):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from marklake.plans.batch import run_all_reports
+
+    folder = tempfile.mkdtemp(prefix="empty-inputs-")
+    for name in ["student_programs", "student_cells", "course_versions", "course_staff",
+                 "course_cells"]:
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    for name in ["grade_records", "grade_cells"]:
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        pq.write_table(table.slice(0, 0), f"{folder}/{name}.parquet")
+    reports = {r.report: r.rows for r in
+               run_all_reports(spark, folder, tempfile.mkdtemp(prefix="empty-out-")).collect()}
+    assert len(reports) == 7 and set(reports.values()) == {0}
+    run = StoreRun(spark, folder, tempfile.mkdtemp(prefix="empty-store-"))
+    cells = {r.job: r.cells for r in run.run_all().collect()}
+    assert set(cells) == set(JOB_ORDER) and set(cells.values()) == {0}
