@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from marklake.operators import current
 from marklake.plans import encode, jobs, reports
 from marklake.plans.reports import BOUNDED
 from marklake.schemas import CELL_KEY
-from marklake.session import materialize
+from marklake.session import materialize, scratch_path
 from marklake.sources.store import OVERWRITE, TableStore, default_store_root
 from marklake.sources import cells as cellops
 from marklake.sources.tables import Tables
@@ -119,12 +120,27 @@ def report_cells_with_left_out(spark: SparkSession, base_dir: str) -> tuple[Data
 def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven reports encoded in the store's cell layout, one row per cell.
 
-    Rows left out for a ``/`` in a packed course name are written to
+    Each report is encoded once; cells and rows left out for a ``/`` in a
+    packed course name are written together, and the left-out rows go to
     ``quarantine/report_cells``.
     """
-    cells, left_out = report_cells_with_left_out(spark, base_dir)
-    quarantine(spark, base_dir, "report_cells", left_out)
-    return cells
+    tagged = None
+    for name, rows in _typed_reports(spark, base_dir).items():
+        part = encode.encode_report_tagged(name, rows).withColumn("report", F.lit(name))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    path = scratch_path(spark, "report-cells")
+    tagged.write.partitionBy("kind").parquet(path)
+    schema = "row_key STRING, family STRING, qualifier STRING, value STRING, report STRING"
+    parts = {}
+    for kind in ("cell", "left_out"):
+        try:
+            parts[kind] = spark.read.parquet(f"{path}/kind={kind}")
+        except AnalysisException:
+            parts[kind] = spark.createDataFrame([], schema)
+    quarantine(spark, base_dir, "report_cells",
+               parts["left_out"].select("report", "row_key", "qualifier",
+                                        F.lit("slash in course_name").alias("reason")))
+    return parts["cell"].select("report", "row_key", "family", "qualifier", "value")
 
 
 def report_cells_left_out(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,14 +65,18 @@ def work_root(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh folder name under the work folder for an intermediate table."""
+    return f"{work_root(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df, label: str):
     """Writes ``df`` to a fresh folder under the work folder and reads it back.
 
     Cuts lineage (for iterative jobs) with a table on shared storage, so a
     lost executor never forces a recomputation from the start.
     """
-    import uuid
     spark = df.sparkSession
-    path = f"{work_root(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -7,6 +7,8 @@ import io
 import pytest
 
 from marklake.plans import cell_jobs, jobs, statistics
+from marklake.sources import cells
+from marklake.sources.tables import Tables
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas"]
@@ -34,7 +36,8 @@ def test_no_slow_operators(spark, small_dir, query):
 
 
 def test_cell_filters_pushed_to_scan(spark, small_dir):
-    text = plan(cell_jobs.decode_grade_cells(spark, small_dir))
+    marks, _ = cells.decode_grade_cells(Tables(spark, small_dir).grade_cells)
+    text = plan(marks)
     assert "EqualTo(family,#)" in text and "EqualTo(qualifier,G)" in text
 
 
