@@ -116,11 +116,6 @@ def instructor_pass_rates(course_year_rates: DataFrame, course_staff: DataFrame,
             .select("instructor", "course_id", "year", "course_name", "pass_rate"))
 
 
-def _mean_bucket():
-    # Floor of the exact mean in hundredths: never increases as the mean falls.
-    return F.expr("total div marks")
-
-
 def student_year_means(marks: DataFrame) -> DataFrame:
     """Integer total, count and exact mean of each student's marks per year."""
     return (member_totals(marks, ["year", "student_id"])
@@ -135,7 +130,7 @@ def program_student_ranking(marks: DataFrame, student_programs: DataFrame,
 
     Marks are summed per student and year before the program lookup, so the
     join and the ranking see one row per student and year; that table is
-    written once because the bucketed ranking reads it twice.  ``probes``
+    written once because the ranking reads it several times.  ``probes``
     (student ids to resolve for the forward seek) default to those of
     ``marks``.
     """
@@ -149,7 +144,7 @@ def program_student_ranking(marks: DataFrame, student_programs: DataFrame,
             "student_id", "program")
     labelled = materialize(means.join(programs, "student_id"), "student-year-means")
     ranked = rank_in_group(labelled, ["program", "year"], "avg_grade", "student_id",
-                           bucket=_mean_bucket(), limit=limit)
+                           limit=limit)
     return ranked.select(*RANKING_COLUMNS)
 
 

@@ -35,19 +35,22 @@ def test_ceiling_lookup_matches_brute_force(spark):
         assert {r["_k"]: r["v"] for r in got.collect()} == want, levels
 
 
-def test_bucketed_ranking_equals_plain_row_number(spark):
+def test_split_ranking_equals_plain_row_number(spark):
     rng = random.Random(3)
-    rows = [(rng.choice(["P", "Q", "R"]), rng.choice([2020, 2021]), f"{i:05d}",
-             rng.choice([5.0, 10.0, 10.0, 12.5, 7.25, rng.random() * 20]))
-            for i in range(2000)]
-    df = spark.createDataFrame(rows, "program string, year int, student_id string, avg_grade double")
+    # Made-up groups with many exact ties; ids share prefixes of every length.
+    rows = [(rng.choice(["P", "Q", "R"]), rng.choice([2020, 2021]),
+             f"{rng.randrange(10 ** 6):010d}" if i % 3 else f"{i:010d}",
+             rng.choice([5.0, 10.0, 10.0, 10.0, 12.5, 7.25, rng.random() * 20]))
+            for i in range(3000)]
+    df = (spark.createDataFrame(rows, "program string, year int, student_id string, avg_grade double")
+          .dropDuplicates(["program", "year", "student_id"]))
     keys = ["program", "year"]
-    plain = rank_in_group(df, keys, "avg_grade", "student_id")
-    bucket = F.floor(F.col("avg_grade")).cast("long")
-    bucketed = rank_in_group(df, keys, "avg_grade", "student_id", bucket=bucket)
-    assert sorted(plain.collect()) == sorted(bucketed.collect())
-    top = rank_in_group(df, keys, "avg_grade", "student_id", bucket=bucket, limit=10)
-    assert sorted(top.collect()) == sorted(plain.where("position < 10").collect())
+    plain = rank_in_group(df, keys, "avg_grade", "student_id", tie_prefix=None)
+    for prefix in (1, 6, 10):
+        split = rank_in_group(df, keys, "avg_grade", "student_id", tie_prefix=prefix)
+        assert sorted(plain.collect()) == sorted(split.collect()), prefix
+        top = rank_in_group(df, keys, "avg_grade", "student_id", tie_prefix=prefix, limit=10)
+        assert sorted(top.collect()) == sorted(plain.where("position < 10").collect()), prefix
     sizes = {tuple(r[:2]): r[2] for r in df.groupBy(*keys).count().collect()}
     for (p, y), n in sizes.items():
         positions = sorted(r.position for r in plain.where((F.col("program") == p) & (F.col("year") == y)).collect())
