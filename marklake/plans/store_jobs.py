@@ -89,7 +89,9 @@ class StoreRun:
         return cellops.decode_student_cells(self.tables.student_cells)
 
     def _quarantine(self, name: str, rejects: DataFrame) -> None:
-        self.store.write(f"_quarantine/{self.run_id}/{name}", rejects, OVERWRITE)
+        """Rows set aside by this run; the folder is the run's own, so a retry
+        simply overwrites it."""
+        rejects.write.mode("overwrite").parquet(f"{self.run_dir}/_quarantine/{name}")
 
     # -- the seven reports on decoded inputs
 
