@@ -28,7 +28,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marklake.functions.expressions import mean_passes, passed
 from marklake.operators import lookups
+from marklake.operators.aggregates import member_totals
 from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
@@ -37,6 +39,15 @@ from marklake.sources.store import TableStore, default_store_root
 from marklake.sources.tables import Tables
 
 SEGMENT = "batch_id"
+BUCKET = "student_bucket"
+# Hash buckets of student ids inside each year of the stored mark state.  A
+# batch that touches few students reads only their buckets' partitions.
+STUDENT_BUCKETS = 16
+
+
+def student_bucket(column: str = "student_id") -> F.Column:
+    """Stable hash bucket of a student id."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(STUDENT_BUCKETS)).cast("int")
 
 
 class SegmentedTable:
@@ -52,9 +63,12 @@ class SegmentedTable:
         self.partition_by = list(partition_by)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        writer = df.write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+            # One file per partition and batch, not one per task and partition.
+            df = df.repartition(*self.partition_by)
+            writer = df.write.mode("overwrite").partitionBy(*self.partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(f"{self.path}/{SEGMENT}={batch_id}")
 
     def read(self) -> DataFrame | None:
@@ -95,7 +109,13 @@ class MarkStreamJob:
     ``report(job, groups)`` returns the report rows of the touched groups,
     reading the marks in force through ``job.current(groups)``; ``touched``
     maps a batch of marks to the groups it touches, as columns of the
-    report's group key ``group``.
+    report's group key ``group``.  The stored rows are the latest per group;
+    ``finish`` turns them into the report (for reports kept as per-bucket
+    partial counts it sums the buckets).
+
+    The mark state is partitioned by year and student bucket; groups that
+    carry ``year`` (and ``student_bucket``) let ``current`` read only those
+    partitions.
 
     Every ``compact_every`` batches the marks state is rewritten as a base
     snapshot (a new version in a table store) and a log records which batch
@@ -108,16 +128,18 @@ class MarkStreamJob:
     def __init__(self, spark: SparkSession, state_root: str,
                  report: Callable[[MarkStreamJob, DataFrame], DataFrame] | None = None,
                  touched: Callable[[DataFrame], DataFrame] | None = None,
-                 group: Sequence[str] = (), compact_every: int = 50):
+                 group: Sequence[str] = (), compact_every: int = 50,
+                 finish: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.marks = SegmentedTable(spark, f"{self.root}/marks", ["year"])
+        self.marks = SegmentedTable(spark, f"{self.root}/marks", ["year", BUCKET])
         self.report_table = SegmentedTable(spark, f"{self.root}/report")
         self.bases = TableStore(spark, f"{self.root}/bases")
         self.report = report
         self.touched = touched
         self.group = list(group)
         self.compact_every = compact_every
+        self.finish = finish
         self._base: tuple[int, int] | None | bool = False  # (version, covers); False = not read
 
     def _base_entry(self) -> tuple[int, int] | None:
@@ -143,34 +165,42 @@ class MarkStreamJob:
     def compact(self, batch_id: int) -> None:
         """Writes the marks in force up to ``batch_id`` as a new base snapshot."""
         version_before = self.bases.version("marks")
-        snapshot = self.current()
-        self.bases.write("marks", snapshot, partition_by=["year"])
+        snapshot = self.current().withColumn(BUCKET, student_bucket()).repartition("year", BUCKET)
+        self.bases.write("marks", snapshot, partition_by=["year", BUCKET])
         version = (version_before or 0) + 1
         (self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
                                     F.lit(batch_id).cast("long").alias("covers"))
          .coalesce(1).write.mode("append").json(f"{self.root}/base_log"))
         self._base = (version, batch_id)
 
-    def current(self, years: DataFrame | None = None) -> DataFrame:
-        """The marks in force over every committed segment, optionally only
-        for the years in ``years`` (a small DataFrame with a ``year`` column)."""
+    def current(self, groups: DataFrame | None = None) -> DataFrame:
+        """The marks in force over every committed segment.
+
+        With ``groups`` (a small DataFrame with ``year`` and optionally
+        ``student_bucket``) only the partitions of those years and buckets are
+        read: a batch touches a handful of years and at most all buckets, so
+        the distinct values are collected and filtered on as literals, which
+        prunes partitions at planning.
+        """
         stored = self._stored()
-        if years is not None:
-            # A batch touches a handful of calendar years; filtering on them as
-            # literals prunes the year partitions of every segment at planning.
-            touched = [r.year for r in years.select("year").distinct().collect()]
-            stored = stored.where(F.col("year").isin(touched))
+        if groups is not None:
+            cols = ["year", BUCKET] if BUCKET in groups.columns else ["year"]
+            pairs = groups.select(*cols).distinct().collect()
+            stored = stored.where(F.col("year").isin(sorted({r.year for r in pairs})))
+            if BUCKET in cols:
+                stored = stored.where(F.col(BUCKET).isin(sorted({r[BUCKET] for r in pairs})))
         return marks_in_force(stored.select(*MARK_KEY, "grade_centi", "recorded_at"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.marks.write(batch_id, marks_in_force(batch))
+        self.marks.write(batch_id, marks_in_force(batch).withColumn(BUCKET, student_bucket()))
         base = self._base_entry()
         if base is None or batch_id > base[1]:
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 self.compact(batch_id)
         if self.report is None:
             return
-        groups = self.touched(batch.where(F.col("grade_centi").isNotNull())).distinct()
+        marked = batch.where(F.col("grade_centi").isNotNull()).withColumn(BUCKET, student_bucket())
+        groups = self.touched(marked).distinct()
         self.report_table.write(batch_id, self.report(self, groups))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
@@ -182,7 +212,8 @@ class MarkStreamJob:
     def result(self) -> DataFrame:
         if self.report is None:
             return self.current()
-        return latest_segment_rows(self.report_table.read(), self.group)
+        latest = latest_segment_rows(self.report_table.read(), self.group)
+        return self.finish(latest) if self.finish is not None else latest
 
 
 def _state_root(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -201,30 +232,54 @@ def stream_current_grades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_semester_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Term pass rates maintained from the streamed feed; each batch recomputes
-    the terms it touched from the marks in force."""
-    root = _state_root(spark, base_dir, "semester_pass_rate")
+    """Term pass rates maintained from the streamed feed.
 
-    def report(job: MarkStreamJob, terms: DataFrame) -> DataFrame:
-        marks = job.current(terms).join(terms, ["year", "semester"], "left_semi")
-        return reports.semester_pass_rate(marks)
+    The stored rows are per (term, student bucket) counts of students and
+    passing students; a batch recomputes only the (term, bucket) pairs it
+    touched, from those buckets' marks, and the rate sums the buckets.
+    """
+    root = _state_root(spark, base_dir, "semester_pass_rate")
+    term = ["year", "semester", BUCKET]
 
-    job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "semester"),
-                        ["semester", "year"])
+    def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
+        marks = (job.current(groups).withColumn(BUCKET, student_bucket())
+                 .join(groups, term, "left_semi"))
+        per_student = member_totals(marks, [*term, "student_id"])
+        return (per_student.groupBy(*term)
+                .agg(F.count(F.lit(1)).alias("students"),
+                     F.count_if(mean_passes("total", "marks")).alias("passing")))
+
+    def finish(partials: DataFrame) -> DataFrame:
+        return (partials.groupBy("semester", "year")
+                .agg((F.sum("passing") / F.sum("students")).alias("pass_rate")))
+
+    job = MarkStreamJob(spark, root, report, lambda b: b.select(*term), term, finish=finish)
     return _run(job, spark, base_dir).select("semester", "year", "pass_rate")
 
 
 def stream_course_year_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Course-year pass rates maintained from the streamed feed (static catalog)."""
+    """Course-year pass rates maintained from the streamed feed (static catalog).
+
+    Stored rows are per (year, course, student bucket) counts of matched and
+    passing marks; a batch recomputes the triples it touched and the rate
+    sums the buckets.
+    """
     root = _state_root(spark, base_dir, "course_year_pass_rate")
     versions = Tables(spark, base_dir).course_versions
+    group = ["year", "course_id", BUCKET]
 
     def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
-        marks = job.current(groups).join(groups, ["year", "course_id"], "left_semi")
-        return reports.course_year_pass_rate(marks, versions)
+        marks = (job.current(groups).withColumn(BUCKET, student_bucket())
+                 .join(groups, group, "left_semi"))
+        matched = reports.exact_year_matches(marks, versions)
+        return (matched.groupBy(*group, "course_name")
+                .agg(F.count(F.lit(1)).alias("marks"), F.count_if(passed()).alias("passes")))
+
+    def finish(partials: DataFrame) -> DataFrame:
+        return (partials.groupBy("year", "course_id", "course_name")
+                .agg((F.sum("passes") / F.sum("marks")).alias("pass_rate")))
 
-    job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "course_id"),
-                        ["year", "course_id"])
+    job = MarkStreamJob(spark, root, report, lambda b: b.select(*group), group, finish=finish)
     return _run(job, spark, base_dir).select("year", "course_id", "course_name", "pass_rate")
 
 
