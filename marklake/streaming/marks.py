@@ -25,15 +25,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.functions.expressions import mean_passes, passed
+from marklake.functions.expressions import exact_mean, mean_passes, passed
 from marklake.operators import lookups
 from marklake.operators.aggregates import member_totals
 from marklake.operators.current import marks_in_force
+from marklake.operators.ranking import rank_in_group
 from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
+from marklake.session import materialize
 from marklake.sources.cells import latest_cells
 from marklake.sources.store import TableStore, default_store_root
 from marklake.sources.tables import Tables
@@ -79,10 +81,13 @@ class SegmentedTable:
 
 
 def latest_segment_rows(df: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Rows of the latest segment that holds each group."""
-    newest = F.max(SEGMENT).over(Window.partitionBy(*group))
-    return df.withColumn("_newest", newest).where(F.col(SEGMENT) == F.col("_newest")).drop(
-        "_newest", SEGMENT)
+    """Rows of the latest segment that holds each group.
+
+    The newest segment per group is a small aggregate joined back, so no
+    group is ever sorted as a whole.
+    """
+    newest = df.groupBy(*group).agg(F.max(SEGMENT).alias(SEGMENT))
+    return df.join(newest, [*group, SEGMENT], "left_semi").drop(SEGMENT)
 
 
 def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_records.parquet",
@@ -106,7 +111,7 @@ def cell_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_cell
 class MarkStreamJob:
     """Keeps the marks in force, and optionally one report, up to date.
 
-    ``report(job, groups)`` returns the report rows of the touched groups,
+    ``report(job, groups, batch_id)`` returns the report rows of the touched groups,
     reading the marks in force through ``job.current(groups)``; ``touched``
     maps a batch of marks to the groups it touches, as columns of the
     report's group key ``group``.  The stored rows are the latest per group;
@@ -126,7 +131,7 @@ class MarkStreamJob:
     """
 
     def __init__(self, spark: SparkSession, state_root: str,
-                 report: Callable[[MarkStreamJob, DataFrame], DataFrame] | None = None,
+                 report: Callable[[MarkStreamJob, DataFrame, int], DataFrame] | None = None,
                  touched: Callable[[DataFrame], DataFrame] | None = None,
                  group: Sequence[str] = (), compact_every: int = 50,
                  finish: Callable[[DataFrame], DataFrame] | None = None):
@@ -201,7 +206,7 @@ class MarkStreamJob:
             return
         marked = batch.where(F.col("grade_centi").isNotNull()).withColumn(BUCKET, student_bucket())
         groups = self.touched(marked).distinct()
-        self.report_table.write(batch_id, self.report(self, groups))
+        self.report_table.write(batch_id, self.report(self, groups, batch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         query = (stream.writeStream.foreachBatch(self.handle)
@@ -241,7 +246,7 @@ def stream_semester_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _state_root(spark, base_dir, "semester_pass_rate")
     term = ["year", "semester", BUCKET]
 
-    def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
+    def report(job: MarkStreamJob, groups: DataFrame, batch_id: int) -> DataFrame:
         marks = (job.current(groups).withColumn(BUCKET, student_bucket())
                  .join(groups, term, "left_semi"))
         per_student = member_totals(marks, [*term, "student_id"])
@@ -268,7 +273,7 @@ def stream_course_year_pass_rate(spark: SparkSession, base_dir: str) -> DataFram
     versions = Tables(spark, base_dir).course_versions
     group = ["year", "course_id", BUCKET]
 
-    def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
+    def report(job: MarkStreamJob, groups: DataFrame, batch_id: int) -> DataFrame:
         marks = (job.current(groups).withColumn(BUCKET, student_bucket())
                  .join(groups, group, "left_semi"))
         matched = reports.exact_year_matches(marks, versions)
@@ -283,26 +288,51 @@ def stream_course_year_pass_rate(spark: SparkSession, base_dir: str) -> DataFram
     return _run(job, spark, base_dir).select("year", "course_id", "course_name", "pass_rate")
 
 
-def stream_program_student_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Program rankings maintained from the streamed feed: each batch re-ranks
-    the (program, year) groups of the students it touched."""
-    root = _state_root(spark, base_dir, "program_student_ranking")
-    programs = lookups.registered_programs(Tables(spark, base_dir).student_programs)
+def ranking_stream_job(spark: SparkSession, base_dir: str, state_root: str) -> MarkStreamJob:
+    """The stream job behind ``stream_program_student_ranking`` (see there)."""
+    return _ranking_job(spark, base_dir, state_root)
 
-    def touched(batch: DataFrame) -> DataFrame:
-        return batch.select("year", "student_id").join(programs, "student_id").select(
-            "program", "year")
 
-    def report(job: MarkStreamJob, groups: DataFrame) -> DataFrame:
-        marks = (job.current(groups).join(programs, "student_id")
-                 .join(groups, ["program", "year"], "left_semi")
-                 .select(*MARK_KEY, "grade_centi"))
-        return reports.program_student_ranking(marks, programs)
+def stream_program_student_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Program rankings maintained from the streamed feed.
 
-    job = MarkStreamJob(spark, root, report, touched, ["program", "year"])
+    A second state table holds each student's yearly total and count, per
+    year and student bucket; a batch refreshes only the (year, bucket) pairs
+    it touched, then re-ranks the (program, year) groups of the students it
+    touched from those yearly means (one row per student and year, not the
+    marks).
+    """
+    job = _ranking_job(spark, base_dir, _state_root(spark, base_dir, "program_student_ranking"))
     return _run(job, spark, base_dir).select(*reports.RANKING_COLUMNS)
 
 
+def _ranking_job(spark: SparkSession, base_dir: str, root: str) -> MarkStreamJob:
+    programs = lookups.registered_programs(Tables(spark, base_dir).student_programs)
+    means_table = SegmentedTable(spark, f"{root}/means", ["year", BUCKET])
+
+    def touched(batch: DataFrame) -> DataFrame:
+        return (batch.select("year", BUCKET, "student_id").join(programs, "student_id")
+                .select("program", "year", BUCKET))
+
+    def report(job: MarkStreamJob, groups: DataFrame, batch_id: int) -> DataFrame:
+        pairs = groups.select("year", BUCKET).distinct()
+        marks = (job.current(pairs).withColumn(BUCKET, student_bucket())
+                 .join(pairs, ["year", BUCKET], "left_semi"))
+        means_table.write(batch_id, member_totals(marks, ["year", BUCKET, "student_id"]))
+        years = sorted({r.year for r in pairs.select("year").distinct().collect()})
+        stored = means_table.read().where(F.col("year").isin(years))
+        totals = latest_segment_rows(stored, ["year", BUCKET])
+        labelled = (totals.withColumn("avg_grade", exact_mean("total", "marks"))
+                    .join(programs, "student_id")
+                    .join(groups.select("program", "year").distinct(), ["program", "year"],
+                          "left_semi")
+                    .select("program", "year", "student_id", "avg_grade"))
+        labelled = materialize(labelled, "stream-ranking-means")
+        return rank_in_group(labelled, ["program", "year"], "avg_grade", "student_id")
+
+    return MarkStreamJob(spark, root, report, touched, ["program", "year"])
+
+
 def stream_grade_cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The in-force version of every raw mark cell, maintained from streamed writes."""
     root = _state_root(spark, base_dir, "grade_cell_versions")

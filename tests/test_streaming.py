@@ -51,7 +51,7 @@ def run_in_two_sessions(spark, feed, job):
 def test_stream_marks_and_term_rates_after_restart(spark, small_dir, feed):
     root = tempfile.mkdtemp(prefix="stream-")
 
-    def report(job, terms):
+    def report(job, terms, batch_id):
         marks = job.current(terms).join(terms, ["year", "semester"], "left_semi")
         return reports.semester_pass_rate(marks)
 
@@ -80,6 +80,18 @@ def test_compacted_state_equals_batch_marks(spark, small_dir, tmp_path):
                      batch_marks.toPandas().sort_index(axis=1))
 
 
+def test_streamed_ranking_in_pieces_equals_batch(spark, small_dir):
+    from marklake.streaming.marks import ranking_stream_job
+    folder, _ = split_feed(small_dir, 4, seed=9)
+    root = tempfile.mkdtemp(prefix="stream-rank-")
+    job = ranking_stream_job(spark, small_dir, root)
+    job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{root}/_checkpoint")
+    batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
+    want = reports.program_student_ranking(batch_marks,
+                                           scan_table(spark, small_dir, "student_programs"))
+    assert_same_rows(job.result().select(*reports.RANKING_COLUMNS).toPandas(), want.toPandas())
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-replay-")
     job = MarkStreamJob(spark, root)
