@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marklake.schemas import TABLE_SCHEMAS
 
@@ -12,13 +13,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def scan_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Full scan of an input table, read with its declared schema.
 
-    Parquet keeps column pruning and filter pushdown, so callers select and
-    filter afterwards and the scan reads only what they use.
+    ``base_dir`` is a folder of ``<name>.parquet`` tables, or
+    ``catalog:<database>`` (``catalog:`` alone for the current database) to
+    read tables registered in the session catalog; catalog columns are cast
+    to the declared types.  Either way column pruning and filter pushdown
+    reach the scan, so callers select and filter afterwards.
     """
     schema = TABLE_SCHEMAS[name]
+    if base_dir.startswith(CATALOG_PREFIX):
+        database = base_dir[len(CATALOG_PREFIX):].strip(".")
+        table = spark.table(f"{database}.{name}" if database else name)
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 

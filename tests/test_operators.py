@@ -69,3 +69,13 @@ def test_packed_time_int_orders_and_round_trips(spark):
     assert all(r.t == r.t2 and r.v == r.v2 for r in got)
     ordered = [(r.t, r.v) for r in df.orderBy("p").collect()]
     assert ordered == sorted(rows)
+
+
+def test_catalog_tables_give_same_report(spark, small_dir):
+    from marklake.plans import jobs
+    from marklake.sources.tables import scan_table
+    for name in ["grade_records", "course_versions"]:
+        scan_table(spark, small_dir, name).createOrReplaceTempView(name)
+    from_catalog = jobs.student_transcripts(spark, "catalog:")
+    from_files = jobs.student_transcripts(spark, small_dir)
+    assert sorted(from_catalog.collect()) == sorted(from_files.collect())
