@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marklake.llm.decontaminate import contamination_report
+from marklake.llm.mixture import mix_sources
 from marklake.sources.tables import table_path
 
 
@@ -15,3 +16,8 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of every document's words that stand in passages of benchmark items."""
     return contamination_report(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix weighted by source takes of every document."""
+    return mix_sources(_table(spark, base_dir, "documents"))
