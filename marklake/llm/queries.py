@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marklake.llm.decontaminate import contamination_report
 from marklake.llm.mixture import mix_sources
+from marklake.llm.tokens import count_tokens
 from marklake.sources.tables import table_path
 
+CONTEXT_TOKENS = 2048
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
@@ -21,3 +27,13 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix weighted by source takes of every document."""
     return mix_sources(_table(spark, base_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 2,048.
+
+    Uses the lower-casing 49k vocabulary in the folder TOKENIZER_DIR unless given another file.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = count_tokens(_table(spark, base_dir, "documents"), vocabulary, ["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
