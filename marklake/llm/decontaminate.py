@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marklake.llm.words import PLAIN, Words, find_words, mixed, text_chunks, whole_windows
+from marklake.llm.words import PLAIN, Words, find_words, mixed, ragged, text_chunks, whole_windows
 
 WINDOW = 13
 BLOCK_BYTES = 16 << 20
@@ -43,12 +43,6 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * np.uint64(0x9FB21C651E98DF25) + second)
 
 
-def _ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The concatenated ranges ``start[i] .. start[i] + length[i] - 1``."""
-    ends = np.cumsum(length)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - length), length)
-
-
 class SamePatterns:
     """Search tables for patterns that all have ``length`` words."""
 
@@ -73,7 +67,7 @@ class SamePatterns:
         ends = np.maximum(words.counts() - self.length + 1, 0)
         cursors = -(-ends // CURSOR_REACH)
         row = np.repeat(np.arange(len(ends)), cursors)
-        nth = _ragged(np.zeros(len(ends), np.int64), cursors)
+        nth = ragged(np.zeros(len(ends), np.int64), cursors)
         at = words.at[:-1][row] + self.length - 1 + nth * CURSOR_REACH
         stop = np.minimum(at + CURSOR_REACH, words.at[1:][row])
         stops_at = []
@@ -87,7 +81,7 @@ class SamePatterns:
         suffix = self._blocks(hashes, last)
         low, high = np.searchsorted(self.suffix, suffix), np.searchsorted(self.suffix, suffix, side="right")
         start = np.repeat(last - self.length + 1, high - low)
-        pattern = self.first[_ragged(low, high - low)]
+        pattern = self.first[ragged(low, high - low)]
         for k in range(self.length):
             same = hashes[start + k] == self.hashes[pattern + k]
             start, pattern = start[same], pattern[same]
@@ -101,8 +95,8 @@ class SamePatterns:
             size = words.end[mine] - words.start[mine]
             same &= size == self.words.end[theirs] - self.words.start[theirs]
             size = np.where(same, size, 0)
-            unlike = (words.data[_ragged(words.start[mine], size)]
-                      != self.words.data[_ragged(self.words.start[theirs], size)])
+            unlike = (words.data[ragged(words.start[mine], size)]
+                      != self.words.data[ragged(self.words.start[theirs], size)])
             same[np.repeat(np.arange(len(size)), size)[unlike]] = False
         return same
 

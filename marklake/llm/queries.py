@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marklake.llm.decontaminate import contamination_report
 from marklake.llm.mixture import mix_sources
+from marklake.llm.simhash import near_duplicates
 from marklake.llm.tokens import count_tokens
 from marklake.sources.tables import table_path
 
@@ -37,3 +38,8 @@ def token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = No
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = count_tokens(_table(spark, base_dir, "documents"), vocabulary, ["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints chain within three bits."""
+    return near_duplicates(_table(spark, base_dir, "documents"))

@@ -83,6 +83,12 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return known
 
 
+def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The ranges ``start[i] .. start[i] + length[i] - 1``, one after the other."""
+    ends = np.cumsum(length)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - length), length)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over the whole value (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
