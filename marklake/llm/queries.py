@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marklake.llm.decontaminate import contamination_report
 from marklake.llm.mixture import mix_sources
+from marklake.llm.passages import remove_repeated_passages
 from marklake.llm.simhash import near_duplicates
 from marklake.llm.tokens import count_tokens
 from marklake.sources.tables import table_path
@@ -43,3 +44,9 @@ def token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = No
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints chain within three bits."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that stand in passages found elsewhere, and a digest of the rest."""
+    cut = remove_repeated_passages(_table(spark, base_dir, "documents"), ["doc_id"])
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
