@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.llm.decontaminate import contamination_report
+from marklake.llm.embeddings import near_duplicate_vectors
 from marklake.llm.mixture import mix_sources
 from marklake.llm.passages import remove_repeated_passages
 from marklake.llm.simhash import near_duplicates
@@ -50,3 +51,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document that stand in passages found elsewhere, and a digest of the rest."""
     cut = remove_repeated_passages(_table(spark, base_dir, "documents"), ["doc_id"])
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings that links of cosine 0.9 or more join."""
+    return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
