@@ -13,6 +13,7 @@ from marklake.llm.mixture import mix_sources
 from marklake.llm.passages import remove_repeated_passages
 from marklake.llm.simhash import near_duplicates
 from marklake.llm.tokens import count_tokens
+from marklake.llm.toxicity import held_out, toxicity_scores
 from marklake.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -56,3 +57,9 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings that links of cosine 0.9 or more join."""
     return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    scored = toxicity_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"), ["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
