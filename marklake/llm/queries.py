@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marklake.llm.chats import format_chats
 from marklake.llm.decontaminate import contamination_report
 from marklake.llm.embeddings import near_duplicate_vectors
 from marklake.llm.mixture import mix_sources
+from marklake.llm.pages import main_text
 from marklake.llm.passages import remove_repeated_passages
+from marklake.llm.personal import personal_data_report
 from marklake.llm.simhash import near_duplicates
 from marklake.llm.tokens import count_tokens
 from marklake.llm.toxicity import held_out, toxicity_scores
@@ -63,3 +66,19 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels that are not held out."""
     scored = toxicity_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"), ["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def chat_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged conversations as training text, without snapshots of longer ones."""
+    return format_chats(_table(spark, base_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(_table(spark, base_dir, "pages"), ["page_id", "url"]).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data_report(_table(spark, base_dir, "documents"))
