@@ -197,6 +197,14 @@ def fit_field(texts: list[str]) -> KindField:
     return KindField({s: missed(c) for s, c in shapes.items()}, missed(np.ones(NONE + 1)), _ratio(chain), _agreement(skip))
 
 
+def _sample(texts: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different texts, those whose hashes fall into a share of all hashes."""
+    share = min(1.0, most / max(1, texts.count()))
+    mark = F.xxhash64("t")
+    chosen = texts.where(F.shiftrightunsigned(mark, 11) < int(share * (1 << 53))).groupBy(mark.alias("mark")).agg(F.first("t").alias("t"))
+    return [r[0] for r in chosen.where("t is not null").orderBy("mark").limit(most).select("t").collect()]
+
+
 def find_personal_data(docs: DataFrame, keep: list[str], *, text: str = "text", most_sampled: int = MOST_SAMPLED) -> DataFrame:
     """Adds ``found`` and ``redacted`` to the columns ``keep``.
 
@@ -206,8 +214,7 @@ def find_personal_data(docs: DataFrame, keep: list[str], *, text: str = "text",
     become one.  A null text has no spans and stays null.
     """
     keep = [c for c in keep if c not in ("found", "redacted")]
-    sample = docs.select(F.col(text).alias("t")).where("t is not null").orderBy(F.xxhash64("t"), "t").limit(most_sampled)
-    field = docs.sparkSession.sparkContext.broadcast(fit_field([r[0] for r in sample.collect()]))
+    field = docs.sparkSession.sparkContext.broadcast(fit_field(_sample(docs.select(F.col(text).alias("t")), most_sampled)))
     item = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
