@@ -27,10 +27,6 @@ from pyspark.sql import functions as F
 
 from marklake.session import materialize
 
-# Course vectors are broadcast to the marks when they have at most this many
-# rows (checked once by counting); larger catalogs use a shuffle join.
-BROADCAST_MAX_COURSES = 1_000_000
-
 
 def _sums(df: DataFrame, **exprs: F.Column) -> dict[str, float]:
     row = df.agg(*[F.sum(e).alias(k) for k, e in exprs.items()]).first()
@@ -52,7 +48,8 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
     ``effect`` (points above or below what the students' abilities predict),
     ``marks``.  ``marks`` needs ``student_id``, ``course_id`` and
     ``grade_centi``.  The loop stops when the residual norm falls below
-    ``tol`` times the norm of the right-hand side.
+    ``tol`` times the norm of the right-hand side; not reaching that in
+    ``max_iter`` steps is an error.
     """
     g = (F.col("grade_centi") / F.lit(100)).alias("g")
     by_student = Window.partitionBy("student_id")
@@ -75,13 +72,11 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
                .select("course_id", "n_c", "b",
                        (F.col("n_c") + 1 - F.col("_self")).alias("diag")))
     courses = materialize(courses, "course-system")
-    small = courses.count() <= BROADCAST_MAX_COURSES
 
     def spread(vec: DataFrame) -> DataFrame:
         """(course_id, _t) with _t = sum over marks of the course of D_s / n_s,
         where D_s sums ``_v`` over the student's marks."""
-        side = F.broadcast(vec) if small else vec
-        per_mark = (m.join(side, "course_id")
+        per_mark = (m.join(vec, "course_id")
                     .withColumn("_D", F.sum("_v").over(by_student)))
         return per_mark.groupBy("course_id").agg(F.sum(F.col("_D") * F.col("inv_n")).alias("_t"))
 
@@ -113,10 +108,13 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
                      (r - F.lit(alpha) * q).alias("r"),
                      ((r - F.lit(alpha) * q) / d + F.lit(beta) * F.col("p")).alias("p"))
 
+    if rr ** 0.5 > tol * b_norm:
+        m.unpersist()
+        raise RuntimeError(f"no solution after {max_iter} iterations: relative residual {rr ** 0.5 / b_norm:.2e}, wanted {tol:.0e}")
+
     effects = materialize(v.select("course_id", F.col("x").alias("effect"),
                                    F.col("n_c").cast("long").alias("marks")), "course-effects")
     side = effects.select("course_id", F.col("effect").alias("_v"))
-    side = F.broadcast(side) if small else side
     abilities = (m.join(side, "course_id").groupBy("student_id")
                  .agg(F.first("gbar").alias("gbar"),
                       F.sum(F.col("_v") * F.col("inv_n")).alias("_a"),

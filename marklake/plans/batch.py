@@ -16,36 +16,76 @@ from pyspark.sql import functions as F
 from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.plans.encode import REPORTS
-from marklake.sources.store import OVERWRITE, TableStore, default_store_root
+from marklake.session import materialize, scratch_path
+from marklake.sources import cells
+from marklake.sources.store import OVERWRITE, UPSERT, TableStore, default_store_root
 from marklake.sources.tables import Tables
 
 
+#: Fields that name a row of each report; a rerun replaces the rows that agree in them.
+REPORT_KEYS = {
+    "student_transcripts": ["year", "semester", "student_id", "course_id", "course_name"],
+    "semester_pass_rate": ["year", "semester"],
+    "course_pass_rate": ["course_id", "course_name"],
+    "course_year_pass_rate": ["course_id", "year"],
+    "program_course_averages": ["program", "year", "course_id", "course_name"],
+    "instructor_pass_rates": ["instructor", "course_id", "year", "course_name"],
+    "program_student_ranking": ["program", "year", "position"],
+}
+
+
+def _store_reports(store: TableStore, marks: DataFrame, versions: DataFrame, staff: DataFrame,
+                   programs: DataFrame, mode: str, lookup: str) -> dict[str, int]:
+    """Computes and stores the seven reports in order; rows written by report.
+
+    Program averages and instructor rates read the stored transcripts and rates.
+    """
+    written = {}
+
+    def write(name: str, report: DataFrame) -> DataFrame:
+        rows = materialize(report, name)
+        written[name] = rows.count()
+        return store.write(name, rows, mode, REPORT_KEYS[name])
+
+    transcripts = write("student_transcripts", reports.student_transcripts(marks, versions, lookup))
+    write("semester_pass_rate", reports.semester_pass_rate(marks))
+    write("course_pass_rate", reports.course_pass_rate(marks, versions))
+    rates = write("course_year_pass_rate", reports.course_year_pass_rate(marks, versions))
+    write("program_course_averages", reports.program_course_averages(transcripts, programs))
+    write("instructor_pass_rates", reports.instructor_pass_rates(rates, staff, lookup))
+    write("program_student_ranking", reports.program_student_ranking(marks, programs, lookup))
+    return written
+
+
 def run_all_reports(spark: SparkSession, base_dir: str, out_root: str,
                     mode: str = OVERWRITE, lookup: str = reports.BOUNDED) -> DataFrame:
     """Computes and stores the seven reports; one row per report with its row count."""
     t = Tables(spark, base_dir)
     store = TableStore(spark, out_root)
     marks = store.write("current_grades", marks_in_force(t.grade_records), OVERWRITE)
-    transcripts = store.write(
-        "student_transcripts", reports.student_transcripts(marks, t.course_versions, lookup), mode)
-    store.write("semester_pass_rate", reports.semester_pass_rate(marks), mode)
-    store.write("course_pass_rate", reports.course_pass_rate(marks, t.course_versions), mode)
-    rates = store.write("course_year_pass_rate",
-                        reports.course_year_pass_rate(marks, t.course_versions), mode)
-    store.write("program_course_averages",
-                reports.program_course_averages(transcripts, t.student_programs), mode)
-    store.write("instructor_pass_rates",
-                reports.instructor_pass_rates(rates, t.course_staff, lookup), mode)
-    store.write("program_student_ranking",
-                reports.program_student_ranking(marks, t.student_programs, lookup), mode)
-    counts = [store.read(name).select(F.lit(name).alias("report"),
-                                      F.count(F.lit(1)).alias("rows")).groupBy("report")
-              .agg(F.sum("rows").cast("long").alias("rows"))
-              for name in REPORTS]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    _store_reports(store, marks, t.course_versions, t.course_staff, t.student_programs, mode, lookup)
+    counts = [(name, store.read(name).count()) for name in REPORTS]
+    return spark.createDataFrame(counts, "report string, rows long")
+
+
+def rerun_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports of the typed feeds written onto those of the raw store exports.
+
+    The earlier run is made from the exports, then the seven reports of the typed
+    tables replace the rows that agree in the report's key and keep the others.
+    One row per report: ``written``, ``kept`` and ``rows`` stored afterwards.
+    """
+    t = Tables(spark, base_dir)
+    store = TableStore(spark, scratch_path(spark, "reruns"))
+    marks = cells.decode_grade_cells(t.grade_cells, share=True)[0]
+    _store_reports(store, materialize(marks, "marks"), cells.decode_course_cells(t.course_cells)[0],
+                   cells.decode_course_staff_cells(t.course_cells)[0], cells.decode_student_cells(t.student_cells),
+                   OVERWRITE, reports.BOUNDED)
+    written = _store_reports(store, materialize(marks_in_force(t.grade_records), "marks"), t.course_versions,
+                             t.course_staff, t.student_programs, UPSERT, reports.BOUNDED)
+    stored = {name: store.read(name).count() for name in REPORTS}
+    return spark.createDataFrame([(name, written[name], stored[name] - written[name], stored[name]) for name in REPORTS],
+                                 "report string, written long, kept long, rows long")
 
 
 def all_reports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,19 +41,19 @@ def student_transcripts(marks: DataFrame, course_versions: DataFrame,
     """Each mark labelled with the course name in force in its year.
 
     Marks without a course version (unknown course, or a year before its
-    first named version) are dropped; unknown students are kept.  ``probes``
-    are the distinct (course_id, year) pairs to resolve, by default taken
-    from ``marks``; passing the pairs of the raw feed (the same set) spares a
-    second pass over the marks.
+    first named version) are dropped; unknown students are kept.  The catalog's
+    year spans are joined to the marks, so the feed is read once and the small
+    catalog can be broadcast.  Only the forward seek resolves ``probes`` first,
+    the distinct (course_id, year) pairs, by default taken from ``marks``.
     """
     _check_lookup(lookup)
-    pairs = (probes if probes is not None else marks).select("course_id", "year")
     if lookup == BOUNDED:
-        names = lookups.course_name_asof(pairs, course_versions).select(
-            "course_id", "year", "course_name")
-    else:
-        names = lookups.course_name_ceiling(pairs, course_versions).select(
-            "course_id", "year", "course_name")
+        spans = lookups.version_periods(lookups.named_versions(course_versions)).withColumnRenamed("course_id", "_course")
+        year = F.col("year")
+        in_force = (year >= F.col("version_year")) & (F.col("valid_to").isNull() | (year < F.col("valid_to")))
+        return marks.join(spans, (F.col("course_id") == F.col("_course")) & in_force).select(*TRANSCRIPT_COLUMNS)
+    pairs = (probes if probes is not None else marks).select("course_id", "year")
+    names = lookups.course_name_ceiling(pairs, course_versions).select("course_id", "year", "course_name")
     return marks.join(names, ["course_id", "year"]).select(*TRANSCRIPT_COLUMNS)
 
 

@@ -233,3 +233,25 @@ def instructor_pass_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count_distinct("course_id").alias("courses"),
                  F.sum("n").cast("long").alias("marks"),
                  (F.sum("passes") / F.sum("n")).alias("pass_rate")))
+
+
+LATE_AFTER_SECONDS = 60 * 86400
+
+
+def late_grade_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marks first recorded more than 60 days after their term ended, per course and term.
+
+    Corrections and redeliveries do not make a mark late; terms without an end date are left out.
+    """
+    t = Tables(spark, base_dir)
+    key = ["year", "semester", "student_id", "course_id"]
+    first = (t.grade_records.where(F.col("grade_centi").isNotNull())
+             .groupBy(*key).agg(F.min("recorded_at").alias("first_at")))
+    delay = F.unix_micros("first_at") - F.unix_micros("ends_at")
+    late = F.col("delay") > LATE_AFTER_SECONDS * 1_000_000
+    return (first.join(t.academic_terms.dropDuplicates(["year", "semester"]), ["year", "semester"])
+            .withColumn("delay", delay).groupBy("year", "semester", "course_id")
+            .agg(F.count("*").alias("marks"), F.count_if(late).alias("late_marks"), F.max("delay").alias("delay"))
+            .where("late_marks > 0")
+            .select("year", "semester", "course_id", "marks", "late_marks",
+                    F.floor(F.col("delay") / 86_400_000_000).cast("int").alias("max_delay_days")))

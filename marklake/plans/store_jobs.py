@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marklake.operators import lookups
 from marklake.plans import encode, reports
+from marklake.schemas import CELL_KEY
 from marklake.sources import cells as cellops
 from marklake.sources.store import OVERWRITE, UPSERT, TableStore, default_store_root
 from marklake.sources.tables import Tables
@@ -161,16 +162,11 @@ class StoreRun:
             self._quarantine(f"{job}_left_out",
                              left.select(F.lit(report).alias("report"), "row_key", "qualifier",
                                          F.lit("slash in course_name").alias("reason")))
-        self.store.write(JOB_TABLES[job], staged, UPSERT)
+        self.store.write(JOB_TABLES[job], staged, UPSERT, CELL_KEY)
         (self.spark.range(1).select(F.lit(job).alias("job")).coalesce(1)
          .write.mode("append").json(f"{self.run_dir}/_journal"))
         return staged
 
-    def ensure(self, job: str) -> None:
-        """Runs ``job`` unless its table already exists (for jobs that read it)."""
-        if not self.store.exists(JOB_TABLES[job]):
-            self.run_job(job)
-
     def run_all(self) -> DataFrame:
         """Runs the seven jobs in order, resuming after the last journaled job.
 
@@ -199,7 +195,7 @@ def _single(job: str, needs: tuple[str, ...] = ()):
     def run_one(spark: SparkSession, base_dir: str) -> DataFrame:
         store_run = _store_run(spark, base_dir)
         for dep in needs:
-            store_run.ensure(dep)
+            store_run.run_job(dep)
         return store_run.run_job(job)
     run_one.__name__ = job
     run_one.__doc__ = f"Runs the {job} job into the default store and returns the cells it wrote."
@@ -217,8 +213,30 @@ store_student_ranking = _single("store_student_ranking")
 
 
 def store_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs the seven store jobs in order; one row per job with its cell count."""
-    return _store_run(spark, base_dir).run_all()
+    """Runs the seven store jobs in order; one row per job with its cell count.
+
+    The run is noted in the store when it starts and when it ends, so a call
+    after a failure resumes that run at the job that failed.
+    """
+    root = default_store_root(spark, base_dir)
+    log = f"{root}/_runs_log"
+    seen = spark.read.schema("run_id STRING, state STRING")
+    try:
+        ended = seen.json(log).groupBy("run_id").agg(F.max(F.col("state") == "ended").alias("ended"))
+        unfinished = ended.where("not ended").first()
+    except AnalysisException:  # the first run of this store
+        unfinished = None
+
+    def note(run_id: str, state: str) -> None:
+        (spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(state).alias("state"))
+         .coalesce(1).write.mode("append").json(log))
+
+    run = StoreRun(spark, base_dir, root, run_id=unfinished.run_id if unfinished else None)
+    if not unfinished:
+        note(run.run_id, "started")
+    counts = run.run_all()
+    note(run.run_id, "ended")
+    return counts
 
 
 def report_cells_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,8 +248,8 @@ def report_cells_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from marklake.plans import jobs
     store_run = _store_run(spark, base_dir)
-    store_run.ensure("store_transcripts")
-    store_run.ensure("store_program_course_averages")
+    store_run.run_job("store_transcripts")
+    store_run.run_job("store_program_course_averages")
     existing = store_run.store.read("program_course_averages")
     updates, _ = encode.encode_report("program_course_averages",
                                       jobs.program_course_averages(spark, base_dir))

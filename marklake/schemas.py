@@ -44,7 +44,14 @@ COURSE_STAFF = T.StructType([
     T.StructField("instructor", T.StringType()),
 ])
 
+ACADEMIC_TERMS = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("semester", T.StringType()),
+    T.StructField("ends_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
+    "academic_terms": ACADEMIC_TERMS,
     "grade_records": GRADE_RECORDS,
     "grade_cells": CELLS,
     "student_programs": STUDENT_PROGRAMS,

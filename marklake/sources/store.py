@@ -81,7 +81,9 @@ class TableStore:
         if current is not None and mode != OVERWRITE:
             old = self.read(name)
             if mode == UPSERT:
-                df = upsert_cells(old, df, key or CELL_KEY)
+                if not key:
+                    raise ValueError("an upsert needs the key of the table's rows")
+                df = upsert_cells(old, df, key)
             elif mode == APPEND:
                 df = old.unionByName(df)
             else:

@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marklake.functions.expressions import exact_mean, mean_passes, passed
 from marklake.operators import lookups
@@ -92,20 +93,24 @@ def latest_segment_rows(df: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_records.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The mark feed as a file stream with its declared schema."""
-    reader = spark.readStream.schema(GRADE_RECORDS).option("pathGlobFilter", pattern)
+    """The mark feed as a file stream with its declared schema.
+
+    ``pattern`` names a file or a folder of files under ``source_dir``; files
+    added to the folder later arrive with the next run.
+    """
+    reader = spark.readStream.schema(GRADE_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
 def cell_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_cells.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw cell writes as a file stream."""
-    reader = spark.readStream.schema(CELLS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(CELLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
 class MarkStreamJob:
@@ -160,6 +165,9 @@ class MarkStreamJob:
 
     def _stored(self) -> DataFrame:
         segments = self.marks.read()
+        if segments is None:  # no mark has arrived yet
+            segments = self.spark.createDataFrame([], T.StructType([
+                *GRADE_RECORDS.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(SEGMENT, T.LongType())]))
         base = self._base_entry()
         if base is None:
             return segments.drop(SEGMENT)

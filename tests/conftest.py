@@ -1,13 +1,13 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from marklake.session import build_session
 
-INPUT_TABLES = ["grade_records", "grade_cells", "student_programs", "student_cells",
-                "course_versions", "course_staff", "course_cells"]
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package from here as well.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 def data_root() -> str:
@@ -46,10 +46,3 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
-
-
-def duck(base_dir: str):
-    con = duckdb.connect()
-    for t in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con

@@ -2,8 +2,12 @@
 
 import math
 
+import duckdb
 import pandas as pd
 
+INPUT_TABLES = ["grade_records", "grade_cells", "student_programs", "student_cells",
+                "course_versions", "course_staff", "course_cells", "academic_terms"]
+
 
 def _cell(v):
     if isinstance(v, dict):
@@ -47,3 +51,10 @@ def _norm(v):
     if isinstance(v, tuple):
         return tuple(_norm(x) for x in v)
     return v
+
+
+def duck(base_dir: str):
+    con = duckdb.connect()
+    for t in INPUT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    return con

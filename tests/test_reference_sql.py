@@ -7,7 +7,7 @@ from marklake.plans import batch, cell_jobs, jobs, statistics, store_jobs, views
 from marklake.plans.reference import reference_sql, reference_sql_names
 from marklake.streaming import marks as streams
 
-from conftest import duck
+from helpers import duck
 from helpers import assert_same_rows
 
 MODULES = [jobs, cell_jobs, views, statistics, store_jobs, batch, streams]

@@ -11,7 +11,7 @@ from marklake.plans.encode import REPORTS
 from marklake.plans.reference import reference_sql
 from marklake.plans.store_jobs import StoreRun
 
-from conftest import duck
+from helpers import duck
 
 
 def cte(name: str) -> str:
