@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from marklake.plans import batch, cell_jobs, jobs, statistics, store_jobs, views
+from marklake.plans import audits, batch, cell_jobs, jobs, statistics, store_jobs, views
 from marklake.session import build_session
 from marklake.streaming import marks as streams
 
-MODULES = [jobs, cell_jobs, views, statistics, batch, store_jobs, streams]
+MODULES = [jobs, cell_jobs, views, statistics, audits, batch, store_jobs, streams]
 
 
 def _is_job(name: str, fn) -> bool:

@@ -87,15 +87,15 @@ def merge_records_into_grade_store(spark: SparkSession, base_dir: str) -> DataFr
                                          cellops.upsert_cells(existing, updates), OVERWRITE)
 
 
-def _typed_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The seven reports over one written copy of the marks in force.
+def typed_reports(spark: SparkSession, base_dir: str, marks: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven reports over one written copy of ``marks``, by default the marks in force.
 
     All seven read the marks, so they are computed once and written to the
     work folder; transcripts and course-year rates are written too because
     two other reports are built on them.
     """
     t = Tables(spark, base_dir)
-    marks = materialize(current.marks_in_force(t.grade_records), "marks-in-force")
+    marks = materialize(current.marks_in_force(t.grade_records) if marks is None else marks, "marks-in-force")
     transcripts = materialize(reports.student_transcripts(marks, t.course_versions, BOUNDED),
                               "transcripts")
     rates = materialize(reports.course_year_pass_rate(marks, t.course_versions), "course-year")
@@ -114,7 +114,7 @@ def _typed_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def report_cells_with_left_out(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Cells of the seven reports and the rows left out for a ``/`` in a name."""
-    return encode.report_cells(_typed_reports(spark, base_dir))
+    return encode.report_cells(typed_reports(spark, base_dir))
 
 
 def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     ``quarantine/report_cells``.
     """
     tagged = None
-    for name, rows in _typed_reports(spark, base_dir).items():
+    for name, rows in typed_reports(spark, base_dir).items():
         part = encode.encode_report_tagged(name, rows).withColumn("report", F.lit(name))
         tagged = part if tagged is None else tagged.unionByName(part)
     path = scratch_path(spark, "report-cells")

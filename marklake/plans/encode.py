@@ -73,6 +73,12 @@ def packs_course_name(report: str) -> bool:
     return _LAYOUTS[report][3]
 
 
+def cell_key(report: str) -> tuple[Column, Column]:
+    """Row key and qualifier of the cell that a report row is stored in."""
+    row_key, qualifier, _, _ = _LAYOUTS[report]
+    return row_key(), qualifier()
+
+
 def encode_report(report: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cells of one report, and the rows left out for a ``/`` in a packed name.
 

@@ -3,14 +3,14 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from marklake.plans import batch, cell_jobs, jobs, statistics, store_jobs, views
+from marklake.plans import audits, batch, cell_jobs, jobs, statistics, store_jobs, views
 from marklake.plans.reference import reference_sql, reference_sql_names
 from marklake.streaming import marks as streams
 
 from helpers import duck
 from helpers import assert_same_rows
 
-MODULES = [jobs, cell_jobs, views, statistics, store_jobs, batch, streams]
+MODULES = [audits, jobs, cell_jobs, views, statistics, store_jobs, batch, streams]
 
 
 def job(name):
