@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions.expressions import pack_time_int, unpack_int, unpack_time
 from marklake.schemas import MARK_KEY
+from marklake.session import materialize
 
 
 def _with_marks(records: DataFrame, cutoff: dt.datetime | str | None) -> DataFrame:
@@ -54,13 +55,20 @@ def mark_keys(records: DataFrame, columns: list[str],
 
 
 def conflicting_marks(records: DataFrame) -> DataFrame:
-    """Keys whose latest instant carries two or more different marks."""
+    """Keys whose latest instant carries two or more different marks.
+
+    The largest and the smallest mark of the latest instant come from one hash
+    aggregate; only keys where they differ are looked up in the feed again.
+    """
     rows = _with_marks(records, None).select(*MARK_KEY, "recorded_at", "grade_centi")
-    last_at = F.max("recorded_at").over(Window.partitionBy(*MARK_KEY))
-    latest = rows.withColumn("_last", last_at).where(F.col("recorded_at") == F.col("_last"))
-    return (latest.groupBy(*MARK_KEY, "recorded_at")
-            .agg(F.sort_array(F.collect_set("grade_centi")).alias("marks"))
-            .where(F.size("marks") >= 2))
+    # The complement of a mark turns the order round and fits the same 32 bits.
+    ends = rows.groupBy(*MARK_KEY).agg(
+        F.max(pack_time_int("recorded_at", "grade_centi")).alias("_largest"),
+        F.max(pack_time_int("recorded_at", F.bitwise_not("grade_centi"))).alias("_smallest"))
+    split = materialize(ends.where(unpack_int("_largest") != F.bitwise_not(unpack_int("_smallest")))
+                        .select(*MARK_KEY, unpack_time("_largest").alias("recorded_at")), "conflicting-keys")
+    return (rows.join(split, [*MARK_KEY, "recorded_at"]).groupBy(*MARK_KEY, "recorded_at")
+            .agg(F.sort_array(F.collect_set("grade_centi")).alias("marks")))
 
 
 def corrected_marks(records: DataFrame) -> DataFrame:
