@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from marklake.plans import encode, jobs, reports
 from marklake.plans.reports import BOUNDED
 from marklake.schemas import CELL_KEY
 from marklake.session import materialize, scratch_path
-from marklake.sources.store import OVERWRITE, TableStore, default_store_root
+from marklake.sources.store import OVERWRITE, TableStore, default_store_root, read_existing
 from marklake.sources import cells as cellops
 from marklake.sources.tables import Tables
 
@@ -133,10 +132,8 @@ def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = "row_key STRING, family STRING, qualifier STRING, value STRING, report STRING"
     parts = {}
     for kind in ("cell", "left_out"):
-        try:
-            parts[kind] = spark.read.parquet(f"{path}/kind={kind}")
-        except AnalysisException:
-            parts[kind] = spark.createDataFrame([], schema)
+        part = read_existing(lambda: spark.read.parquet(f"{path}/kind={kind}"))
+        parts[kind] = spark.createDataFrame([], schema) if part is None else part
     quarantine(spark, base_dir, "report_cells",
                parts["left_out"].select("report", "row_key", "qualifier",
                                         F.lit("slash in course_name").alias("reason")))

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from marklake.operators import lookups
 from marklake.plans import encode, reports
 from marklake.schemas import CELL_KEY
 from marklake.sources import cells as cellops
-from marklake.sources.store import OVERWRITE, UPSERT, TableStore, default_store_root
+from marklake.sources.store import OVERWRITE, UPSERT, TableStore, default_store_root, read_existing
 from marklake.sources.tables import Tables
 
 # Job name -> table it writes.
@@ -125,10 +124,7 @@ class StoreRun:
     # -- running
 
     def _journal(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("job STRING").json(f"{self.run_dir}/_journal")
-        except AnalysisException:
-            return None
+        return read_existing(lambda: self.spark.read.schema("job STRING").json(f"{self.run_dir}/_journal"))
 
     def done(self) -> set[str]:
         journal = self._journal()
@@ -137,11 +133,9 @@ class StoreRun:
         return {r.job for r in journal.distinct().collect()}
 
     def _stage_part(self, job: str, kind: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.run_dir}/{job}/kind={kind}")
-        except AnalysisException:
-            # No rows of this kind were written (an empty report).
-            return self.spark.createDataFrame([], CELLS_SCHEMA)
+        part = read_existing(lambda: self.spark.read.parquet(f"{self.run_dir}/{job}/kind={kind}"))
+        # An empty report has no rows of this kind.
+        return self.spark.createDataFrame([], CELLS_SCHEMA) if part is None else part
 
     def run_cells(self, job: str) -> DataFrame:
         """Cells the job wrote in this run."""
@@ -220,12 +214,11 @@ def store_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = default_store_root(spark, base_dir)
     log = f"{root}/_runs_log"
-    seen = spark.read.schema("run_id STRING, state STRING")
-    try:
-        ended = seen.json(log).groupBy("run_id").agg(F.max(F.col("state") == "ended").alias("ended"))
+    seen = read_existing(lambda: spark.read.schema("run_id STRING, state STRING").json(log))
+    unfinished = None  # as in the first run of a store
+    if seen is not None:
+        ended = seen.groupBy("run_id").agg(F.max(F.col("state") == "ended").alias("ended"))
         unfinished = ended.where("not ended").first()
-    except AnalysisException:  # the first run of this store
-        unfinished = None
 
     def note(run_id: str, state: str) -> None:
         (spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(state).alias("state"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,19 @@ UPSERT = "upsert"
 APPEND = "append"
 
 
+def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its folder is absent or holds no data file.
+
+    Any other fault is raised: a table that cannot be read is not an absent one.
+    """
+    try:
+        return read()
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class TableStore:
     """Versioned tables under one root folder (any Hadoop-compatible path)."""
 
@@ -52,12 +66,8 @@ class TableStore:
         return self._known[name]
 
     def _read_version(self, name: str) -> int | None:
-        try:
-            row = (self.spark.read.schema("version LONG, committed_at STRING")
-                   .json(self._manifest(name)).agg(F.max("version")).first())
-        except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+        manifest = read_existing(lambda: self.spark.read.schema("version LONG, committed_at STRING").json(self._manifest(name)))
+        return None if manifest is None else manifest.agg(F.max("version")).first()[0]
 
     def exists(self, name: str) -> bool:
         return self.version(name) is not None

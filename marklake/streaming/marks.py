@@ -16,15 +16,14 @@ sizes do not matter and a redelivered row changes nothing.  Segments are
 keyed by batch id and written with overwrite, and Spark's checkpoint records
 which batches committed, so a restart replays an unfinished batch into the
 same segment: nothing is lost or counted twice.  Mark segments are
-partitioned by year, so a batch reads only the years it touched, and they
-are periodically compacted into a base snapshot.
+partitioned by year, so a batch reads only the years it touched, and every
+stored table is periodically merged into a snapshot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +37,7 @@ from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
 from marklake.session import materialize
 from marklake.sources.cells import latest_cells
-from marklake.sources.store import TableStore, default_store_root
+from marklake.sources.store import default_store_root, read_existing
 from marklake.sources.tables import Tables
 
 SEGMENT = "batch_id"
@@ -54,31 +53,58 @@ def student_bucket(column: str = "student_id") -> F.Column:
 
 
 class SegmentedTable:
-    """A table written as one segment per micro-batch.
-
-    Segments may be partitioned further (by year for marks), so that a batch
-    touching a few terms reads only the partitions of their years.
+    """A table written as one segment per micro-batch, and merged now and then.
+
+    Segments lie in ``<path>/from=<n>/batch_id=<i>``.  Every ``compact_every``
+    batches, ``merge`` reduces them to a snapshot, which is the first segment
+    of the next ``from`` folder; an entry beside the table then makes that
+    folder the live one.  Readers list and open only the live folder, however
+    long the stream has run.  A snapshot interrupted before its entry is
+    ignored, and nothing is deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                 partition_by: Sequence[str] = (), compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.merge = merge
         self.partition_by = list(partition_by)
+        self.compact_every = compact_every
+        self._live: int | None = None
 
-    def write(self, batch_id: int, df: DataFrame) -> None:
+    def live_from(self) -> int:
+        """First batch that is not part of the newest snapshot."""
+        if self._live is None:
+            log = read_existing(lambda: self.spark.read.schema("first LONG").json(f"{self.path}_snapshots"))
+            self._live = (log.agg(F.max("first")).first()[0] if log is not None else None) or 0
+        return self._live
+
+    def _write(self, live: int, batch_id: int, df: DataFrame) -> None:
         if self.partition_by:
-            # One file per partition and batch, not one per task and partition.
-            df = df.repartition(*self.partition_by)
-            writer = df.write.mode("overwrite").partitionBy(*self.partition_by)
-        else:
-            writer = df.write.mode("overwrite")
-        writer.parquet(f"{self.path}/{SEGMENT}={batch_id}")
+            # One task per partition, but several for a large one.
+            df = df.hint("rebalance", *[F.col(c) for c in self.partition_by])
+        (df.write.mode("overwrite").partitionBy(*self.partition_by)
+         .parquet(f"{self.path}/from={live}/{SEGMENT}={batch_id}"))
+
+    def write(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """Stores the segment of a batch and returns it read back.
+
+        A replayed batch that the newest snapshot covers is not written again;
+        the snapshot stands for it.
+        """
+        live = self.live_from()
+        if batch_id >= live:
+            self._write(live, batch_id, df)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self._write(batch_id + 1, batch_id, self.merge(self.read()))
+                (self.spark.range(1).select(F.lit(batch_id + 1).cast("long").alias("first"))
+                 .coalesce(1).write.mode("append").json(f"{self.path}_snapshots"))
+                self._live = batch_id + 1
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/from={live}/{SEGMENT}={batch_id}")
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        """The newest snapshot and all later segments; None before the first row."""
+        return read_existing(lambda: self.spark.read.parquet(f"{self.path}/from={self.live_from()}"))
 
 
 def latest_segment_rows(df: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -113,6 +139,11 @@ def cell_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_cell
     return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
+def _bucketed_marks(records: DataFrame) -> DataFrame:
+    """The marks in force among some recordings, with their student bucket."""
+    return marks_in_force(records).withColumn(BUCKET, student_bucket())
+
+
 class MarkStreamJob:
     """Keeps the marks in force, and optionally one report, up to date.
 
@@ -126,13 +157,6 @@ class MarkStreamJob:
     The mark state is partitioned by year and student bucket; groups that
     carry ``year`` (and ``student_bucket``) let ``current`` read only those
     partitions.
-
-    Every ``compact_every`` batches the marks state is rewritten as a base
-    snapshot (a new version in a table store) and a log records which batch
-    it covers; readers take the newest logged base plus the segments after
-    it, so the files read per batch stay bounded however long the stream
-    runs.  A compaction interrupted before its log entry is simply ignored,
-    and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, state_root: str,
@@ -142,49 +166,13 @@ class MarkStreamJob:
                  finish: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.marks = SegmentedTable(spark, f"{self.root}/marks", ["year", BUCKET])
-        self.report_table = SegmentedTable(spark, f"{self.root}/report")
-        self.bases = TableStore(spark, f"{self.root}/bases")
+        self.group = list(group)
+        self.marks = SegmentedTable(spark, f"{self.root}/marks", _bucketed_marks, ["year", BUCKET], compact_every)
+        self.report_table = SegmentedTable(spark, f"{self.root}/report",
+                                           lambda rows: latest_segment_rows(rows, self.group), (), compact_every)
         self.report = report
         self.touched = touched
-        self.group = list(group)
-        self.compact_every = compact_every
         self.finish = finish
-        self._base: tuple[int, int] | None | bool = False  # (version, covers); False = not read
-
-    def _base_entry(self) -> tuple[int, int] | None:
-        if self._base is False:
-            try:
-                row = (self.spark.read.schema("version LONG, covers LONG")
-                       .json(f"{self.root}/base_log")
-                       .orderBy(F.col("covers").desc(), F.col("version").desc()).first())
-                self._base = None if row is None else (int(row.version), int(row.covers))
-            except AnalysisException:
-                self._base = None
-        return self._base
-
-    def _stored(self) -> DataFrame:
-        segments = self.marks.read()
-        if segments is None:  # no mark has arrived yet
-            segments = self.spark.createDataFrame([], T.StructType([
-                *GRADE_RECORDS.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(SEGMENT, T.LongType())]))
-        base = self._base_entry()
-        if base is None:
-            return segments.drop(SEGMENT)
-        version, covers = base
-        later = segments.where(F.col(SEGMENT) > covers).drop(SEGMENT)
-        return self.bases.read("marks", version).unionByName(later)
-
-    def compact(self, batch_id: int) -> None:
-        """Writes the marks in force up to ``batch_id`` as a new base snapshot."""
-        version_before = self.bases.version("marks")
-        snapshot = self.current().withColumn(BUCKET, student_bucket()).repartition("year", BUCKET)
-        self.bases.write("marks", snapshot, partition_by=["year", BUCKET])
-        version = (version_before or 0) + 1
-        (self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
-                                    F.lit(batch_id).cast("long").alias("covers"))
-         .coalesce(1).write.mode("append").json(f"{self.root}/base_log"))
-        self._base = (version, batch_id)
 
     def current(self, groups: DataFrame | None = None) -> DataFrame:
         """The marks in force over every committed segment.
@@ -195,7 +183,9 @@ class MarkStreamJob:
         the distinct values are collected and filtered on as literals, which
         prunes partitions at planning.
         """
-        stored = self._stored()
+        stored = self.marks.read()
+        if stored is None:  # no mark has arrived yet
+            stored = self.spark.createDataFrame([], T.StructType([*GRADE_RECORDS.fields, T.StructField(BUCKET, T.IntegerType())]))
         if groups is not None:
             cols = ["year", BUCKET] if BUCKET in groups.columns else ["year"]
             pairs = groups.select(*cols).distinct().collect()
@@ -205,16 +195,9 @@ class MarkStreamJob:
         return marks_in_force(stored.select(*MARK_KEY, "grade_centi", "recorded_at"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.marks.write(batch_id, marks_in_force(batch).withColumn(BUCKET, student_bucket()))
-        base = self._base_entry()
-        if base is None or batch_id > base[1]:
-            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                self.compact(batch_id)
-        if self.report is None:
-            return
-        marked = batch.where(F.col("grade_centi").isNotNull()).withColumn(BUCKET, student_bucket())
-        groups = self.touched(marked).distinct()
-        self.report_table.write(batch_id, self.report(self, groups, batch_id))
+        arrived = self.marks.write(batch_id, _bucketed_marks(batch))
+        if self.report is not None:
+            self.report_table.write(batch_id, self.report(self, self.touched(arrived).distinct(), batch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         query = (stream.writeStream.foreachBatch(self.handle)
@@ -225,12 +208,14 @@ class MarkStreamJob:
     def result(self) -> DataFrame:
         if self.report is None:
             return self.current()
+        if self.report_table.read() is None:  # no batch has arrived yet
+            self.handle(self.spark.createDataFrame([], GRADE_RECORDS), 0)
         latest = latest_segment_rows(self.report_table.read(), self.group)
         return self.finish(latest) if self.finish is not None else latest
 
 
 def _state_root(spark: SparkSession, base_dir: str, name: str) -> str:
-    return f"{default_store_root(spark, base_dir)}/streams/{name}"
+    return f"{default_store_root(spark, base_dir)}/stream-state/{name}"
 
 
 def _run(job: MarkStreamJob, spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,7 +301,8 @@ def stream_program_student_ranking(spark: SparkSession, base_dir: str) -> DataFr
 
 def _ranking_job(spark: SparkSession, base_dir: str, root: str) -> MarkStreamJob:
     programs = lookups.registered_programs(Tables(spark, base_dir).student_programs)
-    means_table = SegmentedTable(spark, f"{root}/means", ["year", BUCKET])
+    means_table = SegmentedTable(spark, f"{root}/means", lambda rows: latest_segment_rows(rows, ["year", BUCKET]),
+                                 ["year", BUCKET])
 
     def touched(batch: DataFrame) -> DataFrame:
         return (batch.select("year", BUCKET, "student_id").join(programs, "student_id")
@@ -326,10 +312,10 @@ def _ranking_job(spark: SparkSession, base_dir: str, root: str) -> MarkStreamJob
         pairs = groups.select("year", BUCKET).distinct()
         marks = (job.current(pairs).withColumn(BUCKET, student_bucket())
                  .join(pairs, ["year", BUCKET], "left_semi"))
-        means_table.write(batch_id, member_totals(marks, ["year", BUCKET, "student_id"]))
+        fresh = means_table.write(batch_id, member_totals(marks, ["year", BUCKET, "student_id"]))
         years = sorted({r.year for r in pairs.select("year").distinct().collect()})
-        stored = means_table.read().where(F.col("year").isin(years))
-        totals = latest_segment_rows(stored, ["year", BUCKET])
+        stored = means_table.read()
+        totals = fresh if stored is None else latest_segment_rows(stored.where(F.col("year").isin(years)), ["year", BUCKET])
         labelled = (totals.withColumn("avg_grade", exact_mean("total", "marks"))
                     .join(programs, "student_id")
                     .join(groups.select("program", "year").distinct(), ["program", "year"],
@@ -344,7 +330,7 @@ def _ranking_job(spark: SparkSession, base_dir: str, root: str) -> MarkStreamJob
 def stream_grade_cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The in-force version of every raw mark cell, maintained from streamed writes."""
     root = _state_root(spark, base_dir, "grade_cell_versions")
-    table = SegmentedTable(spark, f"{root}/cells")
+    table = SegmentedTable(spark, f"{root}/cells", latest_cells)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(batch_id, latest_cells(batch))
@@ -353,5 +339,6 @@ def stream_grade_cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_cells(table.read().drop(SEGMENT)).select(*CELL_KEY, "value", "written_at")
+    stored = table.read()
+    return latest_cells(spark.createDataFrame([], CELLS) if stored is None else stored).select(*CELL_KEY, "value", "written_at")
 

@@ -6,11 +6,12 @@ import tempfile
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.sources.tables import scan_table
-from marklake.streaming.marks import MarkStreamJob, mark_stream
+from marklake.streaming.marks import MarkStreamJob, SegmentedTable, mark_stream
 
 from helpers import assert_same_rows
 
@@ -72,9 +73,11 @@ def test_compacted_state_equals_batch_marks(spark, small_dir, tmp_path):
     root = tempfile.mkdtemp(prefix="stream-compact-")
     job = MarkStreamJob(spark, root, compact_every=2)
     job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{root}/_checkpoint")
-    assert job._base_entry() == (3, 5)
-    # A fresh reader (as after a restart) finds the newest base from the log.
+    assert job.marks.live_from() == 6
+    # A fresh reader (as after a restart) finds the newest snapshot and opens no older segment.
     again = MarkStreamJob(spark, root, compact_every=2)
+    opened = again.marks.read().inputFiles()
+    assert opened and all("/from=6/" in path for path in opened)
     batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
     assert_same_rows(again.current().toPandas().sort_index(axis=1),
                      batch_marks.toPandas().sort_index(axis=1))
@@ -101,3 +104,29 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     job.handle(records, 0)
     job.handle(records.limit(100), 1)
     assert sorted(job.current().collect()) == first
+
+
+def test_large_partition_is_written_by_several_tasks(spark):
+    table = SegmentedTable(spark, tempfile.mkdtemp(prefix="segments-"), lambda rows: rows, ["year"])
+    rows = spark.range(200_000, numPartitions=8).select("id", F.xxhash64("id").alias("x"), F.lit(2020).alias("year"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        written = table.write(0, rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert written.count() == 200_000 and len(written.inputFiles()) > 1
+
+
+def test_reports_survive_snapshots_and_empty_feeds(spark, small_dir):
+    folder, _ = split_feed(small_dir, 4, seed=5)
+    group = ["year", "semester"]
+
+    def report(job, terms, batch_id):
+        return reports.semester_pass_rate(job.current(terms).join(terms, group, "left_semi"))
+
+    job = MarkStreamJob(spark, tempfile.mkdtemp(prefix="stream-report-"), report, lambda b: b.select(*group), group, compact_every=2)
+    assert job.result().count() == 0
+    job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{job.root}/_checkpoint")
+    want = reports.semester_pass_rate(marks_in_force(scan_table(spark, small_dir, "grade_records")))
+    assert_same_rows(job.result().select("semester", "year", "pass_rate").toPandas(), want.toPandas())
