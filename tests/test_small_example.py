@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marklake.operators.current import marks_in_force
-from marklake.plans import reports
+from marklake.plans import reports, views
 from marklake.schemas import COURSE_STAFF, COURSE_VERSIONS, GRADE_RECORDS, STUDENT_PROGRAMS
 
 
@@ -116,6 +116,19 @@ def test_instructor_rates(inputs):
                                    ("Cy", "DB", 2017, "Databases", 2 / 3)])
 
 
+def test_nested_views(inputs):
+    marks, students, courses, staff = inputs
+    averages = reports.program_course_averages(reports.student_transcripts(marks, courses), students)
+    got = {(r.program, r.year): r.averages for r in views.average_maps(averages).collect()}
+    assert got == {("CS", 2016): {"ALG/Algebra": 9.995}, ("CS", 2017): {"ALG/Algebra": 8.0, "DB/Databases": 32 / 3},
+                   ("MATH", 2017): {"NET/Networks": 9.0}, ("MATH", 2018): {"ALG/Linear Algebra": 20.0},
+                   (None, 2017): {"NET/Networks": 16.0}, (None, 2018): {"ALG/Linear Algebra": 0.0}}
+    rates = reports.instructor_pass_rates(reports.course_year_pass_rate(marks, courses), staff)
+    assert {r.instructor: r.rates for r in views.instructor_maps(rates).collect()} == {
+        "Ada": {"ALG/2016/Algebra": 0.5, "ALG/2018/Linear Algebra": 0.5},
+        "Bo": {"NET/2017/Networks": 0.5}, "Cy": {"NET/2017/Networks": 0.5}}
+
+
 def test_ranking(inputs):
     marks, students, _, _ = inputs
     bounded = collect(reports.program_student_ranking(marks, students))
