@@ -138,6 +138,23 @@ def test_personal_data_and_what_the_document_gives_away(spark, docs, none):
     assert personal.personal_data_report(none).count() == 0
 
 
+def test_personal_data_patterns_equal_plain_searches():
+    # Made-up strings of the characters that addresses and numbers consist of.
+    plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub(r"[\x20-]", "", m)) <= 19 and personal._luhn(re.sub(r"[\x20-]", "", m))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.findall("[0-9]", m)) <= 15)]
+    draw = random.Random(11)
+    kinds = Counter()
+    for alphabet in ("ab@.-+1 é", "0123456789. ", "12..", "0123456789- +", "012345+ ().-", "0123456789"):
+        for _ in range(4000):
+            text = "".join(draw.choices(alphabet, k=draw.randint(0, 60)))
+            want = sorted((m.start(), k, m.end()) for k, (p, ok) in enumerate(plain) for m in re.finditer(p, text) if ok(m[0]))
+            assert personal.pattern_spans(text)[0] == want, text
+            kinds.update(k for _, k, _ in want)
+    assert all(kinds[k] > 100 for k in range(4))
+
+
 def test_toxicity_is_learnt_from_labels_and_held_out_rows_agree(spark, none):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("aeiounrst", k=draw.randint(3, 8)))
