@@ -189,8 +189,9 @@ def course_name_ceiling(probes: DataFrame, course_versions: DataFrame,
         pairs, version_seek_key("course_id", "year"), cands,
         version_seek_key("matched_course_id", "matched_version_year"),
         ["matched_course_id", "matched_version_year", "course_name"], levels)
-    return (pairs.withColumn("_k", version_seek_key("course_id", "year"))
-            .join(found, "_k").drop("_k"))
+    # Written once, so that the planner knows how small the mapping is.
+    return materialize(pairs.withColumn("_k", version_seek_key("course_id", "year"))
+                       .join(found, "_k").drop("_k"), "course-seek")
 
 
 def staff_asof(probes: DataFrame, course_staff: DataFrame) -> DataFrame:
@@ -210,8 +211,9 @@ def staff_ceiling(probes: DataFrame, course_staff: DataFrame,
         F.col("course_id").alias("_cid"), F.col("version_year").alias("_vy"), "instructors")
     found = ceiling_lookup(pairs, version_seek_key("course_id", "year"), cands,
                            version_seek_key("_cid", "_vy"), ["instructors"], levels)
-    return (pairs.withColumn("_k", version_seek_key("course_id", "year"))
-            .join(found, "_k").drop("_k"))
+    # Written once, so that the planner knows how small the mapping is.
+    return materialize(pairs.withColumn("_k", version_seek_key("course_id", "year"))
+                       .join(found, "_k").drop("_k"), "course-seek")
 
 
 def student_program_ceiling(probes: DataFrame, student_programs: DataFrame,
