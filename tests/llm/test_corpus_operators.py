@@ -222,3 +222,22 @@ def test_vectors_link_by_cosine_whatever_the_group_size(spark):
     assert got.n_links.tolist() == [*links.tolist(), *[0] * len(odd)]
     assert (got.kept == (got.vec_id == got.component_id)).all() and (got.component_id[:300] == 0).all()
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def pairs_in_a_crowd(rows, share=3, width=64, seed=5):
+    """Vectors of which one in ``share`` lies in a loose cluster (mutual cosine 0.8), the first 400 of these in pairs at 0.91."""
+    draw = np.random.default_rng(seed)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    center = unit(draw.standard_normal(width))
+    across = lambda n: unit((v := draw.standard_normal((n, width))) - (v @ center)[:, None] * center)
+    own = across(rows // share)
+    own[200:400] = unit(0.55 * own[:200] + np.sqrt(1 - 0.55 ** 2) * unit((v := across(200)) - (v * own[:200]).sum(1, keepdims=True) * own[:200]))
+    return np.r_[np.sqrt(0.8) * center + np.sqrt(0.2) * own, unit(draw.standard_normal((rows - len(own), width)))]
+
+
+def test_vectors_meet_inside_a_loose_cluster(spark):
+    vectors = pairs_in_a_crowd(12_000)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(table, window=32).orderBy("vec_id").toPandas()
+    links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (links[:400] >= 1).all() and got.n_links.sum() >= 0.97 * links.sum()
