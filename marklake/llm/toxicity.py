@@ -6,7 +6,10 @@ between spaces, written with four bytes a letter so that a match outweighs its o
 cost.  A window that the toxic dictionary compresses to clearly fewer bytes than
 the ordinary one speaks for toxicity.  Thresholds sort these savings into levels,
 and a logistic model fitted on the same labelled texts turns the windows counted
-at each level into a score.
+at each level into odds.  Long texts are counted in overlapping stretches, as any long
+text has some such windows by chance.  The score of a text comes from the mean odds of
+its stretches: one toxic part is enough if it is clear, and the more stretches there
+are, the clearer it has to be.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ LEVELS = (3, 5, 7, 9, 11, 13)
 #: Bytes of a window that lies whole in a dictionary.
 ONE_MATCH = 14
 MOST_COUNTED = 3
+#: Words of a stretch at most.
+STRETCH = 200
 REMEMBERED = 400_000
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -81,20 +86,36 @@ class WindowLevels:
         level = int(np.searchsorted(LEVELS, len(self.ordinary(window)) - size, side="right"))
         return level + len(LEVELS) * (size <= ONE_MATCH) if level else 0
 
-    def features(self, texts: list[str]) -> np.ndarray:
-        """Windows at each level, at most three of each, and the length of each text."""
+    def features(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Windows at each level in each stretch, at most three of each, and its length; then the first stretch of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [WORD.findall(t.lower()) for t in texts]
         for word in set().union(*split).difference(self.known):
             self.known[word] = self._level(word)
-        out = np.zeros((len(texts), self.count))
-        for row, words in zip(out, split):
-            for level in filter(None, map(self.known.__getitem__, words)):
-                row[level - 1] += 1
-            row[-1] = np.log1p(len(words)) / 8
+        out = []
+        for words in split:
+            levels = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            halves = 1 if len(words) <= STRETCH else -(-2 * len(words) // STRETCH)
+            marked = np.flatnonzero(levels)
+            counts = np.zeros((halves, self.count))
+            np.add.at(counts, (marked * halves // max(1, len(words)), levels[marked] - 1), 1)
+            counts[:, -1] = np.diff(-(-np.arange(halves + 1) * len(words) // halves))
+            out.append(counts if halves == 1 else counts[:-1] + counts[1:])
+        first = np.cumsum([0, *map(len, out)])[:-1]
+        out = np.concatenate([np.zeros((0, self.count)), *out])
         out[:, :-1] = np.minimum(out[:, :-1], MOST_COUNTED)
-        return out
+        out[:, -1] = np.log1p(out[:, -1]) / 8
+        return out, first.astype(np.int64)
+
+
+def _text_scores(features: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Scores of texts by the mean odds of their stretches."""
+    if not len(first):
+        return np.zeros(0)
+    odds = np.exp(np.clip(np.c_[features, np.ones(len(features))] @ weights, -40, 40))
+    mean = np.add.reduceat(odds, first) / np.diff(np.r_[first, len(odds)])
+    return mean / (1 + mean)
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
@@ -125,8 +146,11 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     toxic, ordinary = _letters(marks), _letters([w for _, w in reversed(common)])
     if not marks:
         return ToxicityModel(toxic, ordinary, np.r_[np.zeros(WindowLevels.count), -10.0])
-    features = WindowLevels(toxic, ordinary).features(texts)
-    return ToxicityModel(toxic, ordinary, _logistic(features, np.array(labels, float)))
+    features, first = WindowLevels(toxic, ordinary).features(texts)
+    # Every stretch of an ordinary text is ordinary; of a toxic one, that with the most marked windows is toxic.
+    marked, ends = features[:, :-1].sum(axis=1), np.r_[first[1:], len(features)]
+    rows = [np.arange(a, b) if not label else [a + np.argmax(marked[a:b])] for a, b, label in zip(first, ends, labels)]
+    return ToxicityModel(toxic, ordinary, _logistic(features[np.concatenate(rows)], np.repeat(np.array(labels, float), list(map(len, rows)))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -155,7 +179,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], *, te
             column, scores = batch.column(len(keep)), [np.zeros(0)]
             for first, end, _, _ in text_chunks(column):
                 features = levels.features([t or "" for t in column.slice(first, end - first).to_pylist()])
-                scores.append(_sigmoid(np.c_[features, np.ones(len(features))] @ shared.value.weights))
+                scores.append(_text_scores(*features, shared.value.weights))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(np.concatenate(scores))],
                                              names=[*batch.schema.names[:len(keep)], "score"])
 

@@ -241,3 +241,18 @@ def test_vectors_meet_inside_a_loose_cluster(spark):
     got = embeddings.near_duplicate_vectors(table, window=32).orderBy("vec_id").toPandas()
     links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
     assert (links[:400] >= 1).all() and got.n_links.sum() >= 0.97 * links.sum()
+
+
+def test_toxicity_of_long_texts_rests_on_parts_not_on_chance(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("aeiounrst", k=draw.randint(3, 8)))
+    plain = lambda n: [word() for _ in range(n)]
+    # "vilgrump" and "oafbrand" are made-up insults, which ordinary texts quote now and then.
+    insults = ["vilgrump", "oafbrand"]
+    texts = [" ".join(plain(60) + draw.choices(insults, k=4 if i % 4 == 0 else i % 40 == 1)) for i in range(800)]
+    model = toxicity.fit_toxicity(texts, [int(i % 4 == 0) for i in range(800)])
+    quoting = [" ".join(w for _ in range(10) for w in [*plain(1500), draw.choice(insults)]) for _ in range(5)]
+    attacking = [" ".join(plain(3000) + draw.choices(insults, k=4) + plain(1000)) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(quoting + attacking)), "doc_id long, text string")
+    scores = [r.score for r in toxicity.score_toxicity(docs, model, ["doc_id"]).orderBy("doc_id").collect()]
+    assert max(scores[:5]) < toxicity.THRESHOLD <= min(scores[5:])
