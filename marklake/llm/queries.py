@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from marklake.llm.chats import format_chats
 from marklake.llm.decontaminate import contamination_report
 from marklake.llm.embeddings import near_duplicate_vectors
+from marklake.llm.lexical import rank_documents
 from marklake.llm.mixture import mix_sources
 from marklake.llm.pages import main_text
 from marklake.llm.passages import remove_repeated_passages
 from marklake.llm.personal import personal_data_report
 from marklake.llm.simhash import near_duplicates
+from marklake.llm.token_files import read_token_ids, write_token_files
 from marklake.llm.tokens import count_tokens
 from marklake.llm.toxicity import held_out, toxicity_scores
+from marklake.llm.whitening import whiten
+from marklake.session import scratch_path
 from marklake.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -82,3 +86,25 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return personal_data_report(_table(spark, base_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def token_archive(spark: SparkSession, base_dir: str, tokenizer: str | None = None, folder: str | None = None) -> DataFrame:
+    """Stores the token ids of all documents in compressed files, and checks what the files hold.
+
+    Uses the byte-level 50k vocabulary in the folder TOKENIZER_DIR unless given another
+    file, and a new folder under the work folder unless given one.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index = write_token_files(_table(spark, base_dir, "documents"), tokenizer, folder or scratch_path(spark, "token-files"))
+    return read_token_ids(index, ["doc_id", "start"]).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def white_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    return whiten(_table(spark, base_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

@@ -17,8 +17,7 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
 
-#: Odd multipliers of the polynomial hashes of bytes in a word and of words in a window.
-BYTE_BASE = 0x9E3779B97F4A7C15
+#: Odd multipliers of the polynomial hashes of words in a window.
 WORD_BASES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)
 
 
@@ -56,11 +55,14 @@ class Words:
         return np.repeat(np.arange(len(self.at) - 1), self.counts())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same wherever the word stands."""
-        power, inverse = _powers(BYTE_BASE, len(self.data))
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:len(self.data)], out=total[1:])
-        return mixed((total[self.end] - total[self.start]) * inverse[self.start])
+        """A 64-bit hash of every word: the sum of a random-looking value for each letter in its place."""
+        size = self.end - self.start
+        ends = np.cumsum(size)
+        within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size, size)
+        total = np.zeros(len(within) + 1, np.uint64)
+        letter = self.data[within + np.repeat(self.start, size)]
+        np.cumsum(mixed((within << 8).astype(np.uint64) + letter + np.uint64(1)), out=total[1:])
+        return mixed(total[ends] - total[ends - size])
 
 
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -154,3 +156,13 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower:
     ends[last] = mask[last]
     start = np.flatnonzero(starts)
     return Words(data, offsets, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
+
+
+def same_words(one: Words, i: np.ndarray, other: Words, j: np.ndarray) -> np.ndarray:
+    """Mask over pairs of words: true where word ``i`` of ``one`` is spelled like word ``j`` of ``other``."""
+    size = one.end[i] - one.start[i]
+    same = size == other.end[j] - other.start[j]
+    size = np.where(same, size, 0)
+    unlike = one.data[ragged(one.start[i], size)] != other.data[ragged(other.start[j], size)]
+    same[np.repeat(np.arange(len(size)), size)[unlike]] = False
+    return same
