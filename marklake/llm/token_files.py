@@ -13,10 +13,13 @@ lost executor leaves at most a file that nothing refers to.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -40,8 +43,9 @@ TAIL = struct.Struct("<Q8s")
 CUT = re.compile(r"(?<=\S)(?= )")
 #: Ids that are handed on together when files are read.
 BATCH_BYTES = 16 << 20
-#: Pieces whose ids a task remembers.
-REMEMBERED = 1 << 19
+#: Pieces whose ids a worker remembers before it starts afresh, and texts that it encodes together.
+REMEMBERED = 1 << 18
+ROWS_AT_ONCE = 32
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -141,16 +145,22 @@ class PieceEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer), {}
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces = CUT.split(text) if text else []
-        new = list({p for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set(pieces))
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut = [CUT.split(text) if text else [] for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
         for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.uint32)
+            self.known[piece] = array("I", found.ids).tobytes()
+        for pieces in cut:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+
+
+#: One encoder for each worker process, which serves many tasks.
+encoder_of = lru_cache(maxsize=1)(PieceEncoder)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, doc_id: str = "doc_id", text: str = "text",
@@ -172,20 +182,22 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, doc_id: s
                            T.StructField("at", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, out = TaskContext.get().partitionId(), None
-        encoder = PieceEncoder(tokenizer)
+        part, out, end = TaskContext.get().partitionId(), None, np.array([end_id], np.uint32)
+        encoder = encoder_of(tokenizer)
         path = f"{folder.rstrip('/')}/ids-{part:06d}-{uuid.uuid4().hex}.planes"
         try:
-            for batch in batches:
+            for batch in filter(len, batches):
                 at = []
-                for value in batch.column(1):
-                    out = out or IdWriter(path, block_ids)
-                    at.append(out.length)
-                    out.add(np.r_[encoder.encode(value.as_py() or ""), np.uint32(end_id)])
-                ends = [*at[1:], out.length if out else 0]
+                out = out or IdWriter(path, block_ids)
+                for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    for ids in encoder.encode(batch.column(1).slice(first, ROWS_AT_ONCE).to_pylist()):
+                        at.append(out.length)
+                        out.add(ids)
+                        out.add(end)
+                ends = [*at[1:], out.length]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part] * len(at), pa.int32()), pa.array([path] * len(at), pa.string()), batch.column(0),
-                     pa.array(at, pa.int64()), pa.array(np.subtract(ends[:len(at)], at), pa.int64())], names=schema.names)
+                     pa.array(at, pa.int64()), pa.array(np.subtract(ends, at), pa.int64())], names=schema.names)
             if out:
                 out.close()
         except BaseException:
