@@ -17,7 +17,6 @@ import os
 import re
 import struct
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -44,8 +43,9 @@ CUT = re.compile(r"(?<=\S)(?= )")
 #: Ids that are handed on together when files are read.
 BATCH_BYTES = 16 << 20
 #: Pieces whose ids a worker remembers before it starts afresh, and texts that it encodes together.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 ROWS_AT_ONCE = 32
+PIECES_AT_ONCE = 256
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -147,20 +147,40 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer), {}
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token)  # a byte-level vocabulary spells every byte as one character
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         cut = [CUT.split(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        words = [p for p in new if p[0] == " " and not p[-1].isspace()]
+        self._learn([[p] for p in new.difference(words)])
+        self._learn([words[k:k + PIECES_AT_ONCE] for k in range(0, len(words), PIECES_AT_ONCE)])
         for pieces in cut:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
 
-
-#: One encoder for each worker process, which serves many tasks.
-encoder_of = lru_cache(maxsize=1)(PieceEncoder)
+    def _learn(self, groups: list[list[str]]) -> None:
+        """Encodes each group of pieces as one text; the lengths of the tokens tell where each piece ends."""
+        for pieces, found in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            piece_ends = np.cumsum([len(p.encode()) for p in pieces])
+            ends = np.cumsum(self.bytes[ids])
+            cut = np.searchsorted(ends, piece_ends)
+            if ends[-1] != piece_ends[-1] or (ends[cut] != piece_ends).any():
+                raise ValueError("the tokenizer does not keep the bytes of a text")
+            first, raw = 0, ids.tobytes()
+            for piece, last in zip(pieces, (4 * (cut + 1)).tolist()):
+                self.known[piece] = raw[first:last]
+                first = last
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> PieceEncoder:
+    """One encoder for each worker process, which serves many tasks."""
+    return PieceEncoder(tokenizer)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, doc_id: str = "doc_id", text: str = "text",
