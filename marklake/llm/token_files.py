@@ -40,10 +40,12 @@ TAIL = struct.Struct("<Q8s")
 
 #: A text may be cut before a space that follows a visible character: no token of a byte-level vocabulary crosses it.
 CUT = re.compile(r"(?<=\S)(?= )")
+#: Without white space before a space, every space is such a place.
+LOOSE = re.compile(r"\s ")
 #: Ids that are handed on together when files are read.
 BATCH_BYTES = 16 << 20
 #: Pieces whose ids a worker remembers before it starts afresh, and texts that it encodes together.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 ROWS_AT_ONCE = 32
 PIECES_AT_ONCE = 256
 
@@ -152,21 +154,31 @@ class PieceEncoder:
             self.bytes[i] = len(token)  # a byte-level vocabulary spells every byte as one character
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [CUT.split(text) if text else [] for text in texts]
+        cut = list(map(self._pieces, texts))
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = set(chain.from_iterable(cut)).difference(self.known)
-        words = [p for p in new if p[0] == " " and not p[-1].isspace()]
+        words = [p for p in new if type(p) is str and p and not p[-1].isspace()]
         self._learn([[p] for p in new.difference(words)])
         self._learn([words[k:k + PIECES_AT_ONCE] for k in range(0, len(words), PIECES_AT_ONCE)])
         for pieces in cut:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
 
-    def _learn(self, groups: list[list[str]]) -> None:
+    @staticmethod
+    def _pieces(text: str) -> list[str | tuple[str]]:
+        """A string stands for a space and that string, a tuple for just the string in it."""
+        if LOOSE.search(text):
+            return [(p,) for p in CUT.split(text)]
+        first, *rest = text.split(" ")
+        return [(first,), *rest] if first else rest
+
+    def _learn(self, groups: list[list[str | tuple[str]]]) -> None:
         """Encodes each group of pieces as one text; the lengths of the tokens tell where each piece ends."""
-        for pieces, found in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+        spelled = [[" " + p if type(p) is str else p[0] for p in group] for group in groups]
+        encoded = self.tokenizer.encode_batch_fast(list(map("".join, spelled)), add_special_tokens=False)
+        for pieces, strings, found in zip(groups, spelled, encoded):
             ids = np.array(found.ids, np.uint32)
-            piece_ends = np.cumsum([len(p.encode()) for p in pieces])
+            piece_ends = np.cumsum([len(p.encode()) for p in strings])
             ends = np.cumsum(self.bytes[ids])
             cut = np.searchsorted(ends, piece_ends)
             if ends[-1] != piece_ends[-1] or (ends[cut] != piece_ends).any():
@@ -197,7 +209,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, doc_id: s
     ``folder`` must be visible to all executors, by a path or address that pyarrow can write to.
     """
     order = ["id", F.xxhash64("text")]
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    source = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("file", T.StringType()), source.schema["id"],
                            T.StructField("at", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
