@@ -39,13 +39,17 @@ def _store_reports(store: TableStore, marks: DataFrame, versions: DataFrame, sta
     """Computes and stores the seven reports in order; rows written by report.
 
     Program averages and instructor rates read the stored transcripts and rates.
+    A report that replaces its table goes straight there; one that is merged
+    into stored rows is needed twice and so computed first.
     """
     written = {}
 
     def write(name: str, report: DataFrame) -> DataFrame:
-        rows = materialize(report, name)
-        written[name] = rows.count()
-        return store.write(name, rows, mode, REPORT_KEYS[name])
+        if mode == UPSERT:
+            report = materialize(report, name)
+        stored = store.write(name, report, mode, REPORT_KEYS[name])
+        written[name] = (report if mode == UPSERT else stored).count()
+        return stored
 
     transcripts = write("student_transcripts", reports.student_transcripts(marks, versions, lookup))
     write("semester_pass_rate", reports.semester_pass_rate(marks))
@@ -63,8 +67,8 @@ def run_all_reports(spark: SparkSession, base_dir: str, out_root: str,
     t = Tables(spark, base_dir)
     store = TableStore(spark, out_root)
     marks = store.write("current_grades", marks_in_force(t.grade_records), OVERWRITE)
-    _store_reports(store, marks, t.course_versions, t.course_staff, t.student_programs, mode, lookup)
-    counts = [(name, store.read(name).count()) for name in REPORTS]
+    written = _store_reports(store, marks, t.course_versions, t.course_staff, t.student_programs, mode, lookup)
+    counts = [(name, store.read(name).count() if mode == UPSERT else written[name]) for name in REPORTS]
     return spark.createDataFrame(counts, "report string, rows long")
 
 

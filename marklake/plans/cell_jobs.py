@@ -111,11 +111,6 @@ def typed_reports(spark: SparkSession, base_dir: str, marks: DataFrame | None =
     }
 
 
-def report_cells_with_left_out(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cells of the seven reports and the rows left out for a ``/`` in a name."""
-    return encode.report_cells(typed_reports(spark, base_dir))
-
-
 def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven reports encoded in the store's cell layout, one row per cell.
 
@@ -141,9 +136,12 @@ def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_cells_left_out(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report rows that cannot be packed because their course name holds ``/``."""
-    _, left_out = report_cells_with_left_out(spark, base_dir)
-    return left_out
+    """Report rows that cannot be packed because their course name holds ``/``.
+
+    Only the reports that pack a course name between other fields are computed.
+    """
+    computed = typed_reports(spark, base_dir)
+    return encode.report_cells({name: rows for name, rows in computed.items() if encode.packs_course_name(name)})[1]
 
 
 def decode_transcript_cells(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,7 +32,6 @@ REPORTS = [
     "program_course_averages", "instructor_pass_rates", "program_student_ranking",
 ]
 
-
 def _s(c: str) -> Column:
     return F.col(c).cast("string")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marklake.functions.expressions import exact_mean, mean_passes, passed, points
 from marklake.operators import lookups
 from marklake.operators.aggregates import member_totals
-from marklake.operators.current import mark_keys
 from marklake.session import materialize
 from marklake.plans import jobs
 from marklake.schemas import MARK_KEY
@@ -34,18 +33,20 @@ def grades_with_program(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marks the reports cannot attribute to a registered student or a named
-    course version in force."""
+    course version in force.
+
+    A course has a name in force from its first named year on, so one small row
+    per course decides and the feed is read once.
+    """
     t = Tables(spark, base_dir)
     marks = _marks(spark, base_dir)
     students = (lookups.registered_programs(t.student_programs).select("student_id")
                 .distinct().withColumn("student_known", F.lit(True)))
-    pairs = mark_keys(t.grade_records, ["course_id", "year"])
-    courses = (lookups.course_name_asof(pairs, t.course_versions)
-               .select("course_id", "year", F.lit(True).alias("course_known")))
-    flagged = (marks.join(students, "student_id", "left").join(courses, ["course_id", "year"], "left")
+    named = lookups.named_versions(t.course_versions).groupBy("course_id").agg(F.min("version_year").alias("first_named"))
+    flagged = (marks.join(students, "student_id", "left").join(named, "course_id", "left")
                .select(*MARK_KEY, "grade_centi",
                        F.coalesce("student_known", F.lit(False)).alias("student_known"),
-                       F.coalesce("course_known", F.lit(False)).alias("course_known")))
+                       F.coalesce(F.col("year") >= F.col("first_named"), F.lit(False)).alias("course_known")))
     return flagged.where(~F.col("student_known") | ~F.col("course_known"))
 
 

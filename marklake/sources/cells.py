@@ -22,7 +22,7 @@ from marklake.session import materialize
 # Valid shapes in the legacy store.
 YEAR_PATTERN = r"^[0-9]{4}\z"                  # four ASCII digits
 MARK_VALUE_PATTERN = r"^[0-9]{1,9}\z"          # unsigned integer, no point or spaces
-VERSION_KEY_PATTERN = r"^(.+)/([0-9]{4})\z"    # course_id/(9999 - version_year)
+VERSION_KEY_PATTERN = r"(?s)^(.+)/([0-9]{4})\z"  # course_id/(9999 - version_year); ids may hold line breaks
 STUDENT_PART_LENGTH = 12                       # 2 characters of semester, 10 of student id
 
 

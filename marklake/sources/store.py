@@ -28,7 +28,6 @@ from marklake.sources.cells import upsert_cells
 
 OVERWRITE = "overwrite"
 UPSERT = "upsert"
-APPEND = "append"
 
 
 def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -84,20 +83,16 @@ class TableStore:
         """Stores ``df`` as the next version of ``name`` and returns it read back.
 
         ``overwrite`` replaces the table, ``upsert`` replaces rows whose ``key``
-        matches and keeps the others (the table is created when absent),
-        ``append`` adds rows.
+        matches and keeps the others (the table is created when absent).
         """
+        if mode not in (OVERWRITE, UPSERT):
+            raise ValueError(f"unknown write mode {mode!r}")
+        if mode == UPSERT and not key:
+            raise ValueError("an upsert needs the key of the table's rows")
         current = self.version(name)
         if current is not None and mode != OVERWRITE:
             old = self.read(name)
-            if mode == UPSERT:
-                if not key:
-                    raise ValueError("an upsert needs the key of the table's rows")
-                df = upsert_cells(old, df, key)
-            elif mode == APPEND:
-                df = old.unionByName(df)
-            else:
-                raise ValueError(f"unknown write mode {mode!r}")
+            df = upsert_cells(old, df, key)
         nxt = (current or 0) + 1
         target = f"{self.path(name)}/v{nxt}"
         writer = df.write.mode("overwrite")

@@ -1,38 +1,27 @@
 """Structured Streaming jobs over the mark feed and the raw cell writes.
 
-Each job reads its source as a file stream and handles every micro-batch in
-``foreachBatch``:
-
-1. the batch is reduced to one row per key by the same maximum rule as the
-   batch jobs (latest time, then larger value) and written as the segment
-   ``batch_id=<n>`` of the stored state table;
-2. reports then recompute only the groups the batch touched, reading the
-   state table, and write those groups as a segment of the report table.
-
-The state table is read as the maximum over all segments, and a report as
-the rows of the latest segment holding each group.  Because the maximum
-rule is associative, commutative and idempotent, arrival order and batch
-sizes do not matter and a redelivered row changes nothing.  Segments are
-keyed by batch id and written with overwrite, and Spark's checkpoint records
-which batches committed, so a restart replays an unfinished batch into the
-same segment: nothing is lost or counted twice.  Mark segments are
-partitioned by year, so a batch reads only the years it touched, and every
-stored table is periodically merged into a snapshot.
+Each job reads its source as a file stream and keeps the row in force of every key as a
+streaming aggregate, by the same maximum rule as the batch jobs (latest time, then
+larger value).  The aggregate lives in Spark's state store under the job's checkpoint
+and is read back from there as a table.  The rule does not depend on order, so late
+and redelivered rows are harmless, and the checkpoint records which batches are
+done, so a restart neither loses nor double-counts rows.
+
+Reports are plain Parquet tables partitioned by year.  After a batch, the years that
+it touched are computed again from the marks in force and replace their partitions.  A
+replayed batch starts from the state before it and writes the same partitions again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marklake.functions.expressions import exact_mean, mean_passes, passed
-from marklake.operators import lookups
-from marklake.operators.aggregates import member_totals
+from marklake.functions.expressions import unpack_int, unpack_time
 from marklake.operators.current import marks_in_force
-from marklake.operators.ranking import rank_in_group
 from marklake.plans import reports
 from marklake.schemas import CELL_KEY, CELLS, GRADE_RECORDS, MARK_KEY
 from marklake.session import materialize
@@ -40,81 +29,12 @@ from marklake.sources.cells import latest_cells
 from marklake.sources.store import default_store_root, read_existing
 from marklake.sources.tables import Tables
 
-SEGMENT = "batch_id"
-BUCKET = "student_bucket"
-# Hash buckets of student ids inside each year of the stored mark state.  A
-# batch that touches few students reads only their buckets' partitions.
-STUDENT_BUCKETS = 16
 
-
-def student_bucket(column: str = "student_id") -> F.Column:
-    """Stable hash bucket of a student id."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(STUDENT_BUCKETS)).cast("int")
-
-
-class SegmentedTable:
-    """A table written as one segment per micro-batch, and merged now and then.
-
-    Segments lie in ``<path>/from=<n>/batch_id=<i>``.  Every ``compact_every``
-    batches, ``merge`` reduces them to a snapshot, which is the first segment
-    of the next ``from`` folder; an entry beside the table then makes that
-    folder the live one.  Readers list and open only the live folder, however
-    long the stream has run.  A snapshot interrupted before its entry is
-    ignored, and nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
-                 partition_by: Sequence[str] = (), compact_every: int = 50):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.merge = merge
-        self.partition_by = list(partition_by)
-        self.compact_every = compact_every
-        self._live: int | None = None
-
-    def live_from(self) -> int:
-        """First batch that is not part of the newest snapshot."""
-        if self._live is None:
-            log = read_existing(lambda: self.spark.read.schema("first LONG").json(f"{self.path}_snapshots"))
-            self._live = (log.agg(F.max("first")).first()[0] if log is not None else None) or 0
-        return self._live
-
-    def _write(self, live: int, batch_id: int, df: DataFrame) -> None:
-        if self.partition_by:
-            # One task per partition, but several for a large one.
-            df = df.hint("rebalance", *[F.col(c) for c in self.partition_by])
-        (df.write.mode("overwrite").partitionBy(*self.partition_by)
-         .parquet(f"{self.path}/from={live}/{SEGMENT}={batch_id}"))
-
-    def write(self, batch_id: int, df: DataFrame) -> DataFrame:
-        """Stores the segment of a batch and returns it read back.
-
-        A replayed batch that the newest snapshot covers is not written again;
-        the snapshot stands for it.
-        """
-        live = self.live_from()
-        if batch_id >= live:
-            self._write(live, batch_id, df)
-            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                self._write(batch_id + 1, batch_id, self.merge(self.read()))
-                (self.spark.range(1).select(F.lit(batch_id + 1).cast("long").alias("first"))
-                 .coalesce(1).write.mode("append").json(f"{self.path}_snapshots"))
-                self._live = batch_id + 1
-        return self.spark.read.schema(df.schema).parquet(f"{self.path}/from={live}/{SEGMENT}={batch_id}")
-
-    def read(self) -> DataFrame | None:
-        """The newest snapshot and all later segments; None before the first row."""
-        return read_existing(lambda: self.spark.read.parquet(f"{self.path}/from={self.live_from()}"))
-
-
-def latest_segment_rows(df: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Rows of the latest segment that holds each group.
-
-    The newest segment per group is a small aggregate joined back, so no
-    group is ever sorted as a whole.
-    """
-    newest = df.groupBy(*group).agg(F.max(SEGMENT).alias(SEGMENT))
-    return df.join(newest, [*group, SEGMENT], "left_semi").drop(SEGMENT)
+def _file_stream(spark: SparkSession, schema: T.StructType, source_dir: str, pattern: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
 def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_records.parquet",
@@ -124,221 +44,108 @@ def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_reco
     ``pattern`` names a file or a folder of files under ``source_dir``; files
     added to the folder later arrive with the next run.
     """
-    reader = spark.readStream.schema(GRADE_RECORDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
+    return _file_stream(spark, GRADE_RECORDS, source_dir, pattern, max_files_per_trigger)
 
 
 def cell_stream(spark: SparkSession, source_dir: str, pattern: str = "grade_cells.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw cell writes as a file stream."""
-    reader = spark.readStream.schema(CELLS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
+    return _file_stream(spark, CELLS, source_dir, pattern, max_files_per_trigger)
 
 
-def _bucketed_marks(records: DataFrame) -> DataFrame:
-    """The marks in force among some recordings, with their student bucket."""
-    return marks_in_force(records).withColumn(BUCKET, student_bucket())
+def run_stream(rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Runs a streaming aggregate over all that has arrived; ``handle`` gets the rows that each batch changed."""
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    (writer.foreachBatch(handle) if handle else writer.format("noop")).start().awaitTermination()
+
+
+def stored_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame | None:
+    """Keys of a streaming aggregate with ``value``, its first column, after a batch (by default the last); None before the first."""
+    done = read_existing(lambda: spark.read.text(f"{checkpoint}/commits"))
+    if done is None or done.isEmpty():
+        return None
+    reader = spark.read.format("statestore")
+    state = (reader if batch_id is None else reader.option("batchId", batch_id)).load(checkpoint)
+    return state.select("key.*", F.col(f"value.`{state.schema['value'].dataType.names[0]}`").alias("value"))
 
 
 class MarkStreamJob:
     """Keeps the marks in force, and optionally one report, up to date.
 
-    ``report(job, groups, batch_id)`` returns the report rows of the touched groups,
-    reading the marks in force through ``job.current(groups)``; ``touched``
-    maps a batch of marks to the groups it touches, as columns of the
-    report's group key ``group``.  The stored rows are the latest per group;
-    ``finish`` turns them into the report (for reports kept as per-bucket
-    partial counts it sums the buckets).
-
-    The mark state is partitioned by year and student bucket; groups that
-    carry ``year`` (and ``student_bucket``) let ``current`` read only those
-    partitions.
+    ``report`` computes the report from the marks of whole years; its rows must carry
+    ``year``.  State and report lie under ``root``, which must be shared storage.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str,
-                 report: Callable[[MarkStreamJob, DataFrame, int], DataFrame] | None = None,
-                 touched: Callable[[DataFrame], DataFrame] | None = None,
-                 group: Sequence[str] = (), compact_every: int = 50,
-                 finish: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark = spark
-        self.root = state_root.rstrip("/")
-        self.group = list(group)
-        self.marks = SegmentedTable(spark, f"{self.root}/marks", _bucketed_marks, ["year", BUCKET], compact_every)
-        self.report_table = SegmentedTable(spark, f"{self.root}/report",
-                                           lambda rows: latest_segment_rows(rows, self.group), (), compact_every)
-        self.report = report
-        self.touched = touched
-        self.finish = finish
-
-    def current(self, groups: DataFrame | None = None) -> DataFrame:
-        """The marks in force over every committed segment.
-
-        With ``groups`` (a small DataFrame with ``year`` and optionally
-        ``student_bucket``) only the partitions of those years and buckets are
-        read: a batch touches a handful of years and at most all buckets, so
-        the distinct values are collected and filtered on as literals, which
-        prunes partitions at planning.
-        """
-        stored = self.marks.read()
-        if stored is None:  # no mark has arrived yet
-            stored = self.spark.createDataFrame([], T.StructType([*GRADE_RECORDS.fields, T.StructField(BUCKET, T.IntegerType())]))
-        if groups is not None:
-            cols = ["year", BUCKET] if BUCKET in groups.columns else ["year"]
-            pairs = groups.select(*cols).distinct().collect()
-            stored = stored.where(F.col("year").isin(sorted({r.year for r in pairs})))
-            if BUCKET in cols:
-                stored = stored.where(F.col(BUCKET).isin(sorted({r[BUCKET] for r in pairs})))
-        return marks_in_force(stored.select(*MARK_KEY, "grade_centi", "recorded_at"))
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.marks.write(batch_id, _bucketed_marks(batch))
-        if self.report is not None:
-            self.report_table.write(batch_id, self.report(self, self.touched(arrived).distinct(), batch_id))
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        query = (stream.writeStream.foreachBatch(self.handle)
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+    def __init__(self, spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark, self.root, self.report = spark, root.rstrip("/"), report
+        self.checkpoint, self.report_path = f"{self.root}/_checkpoint", f"{self.root}/report"
+
+    def current(self, batch_id: int | None = None) -> DataFrame:
+        """The marks in force after a batch, by default the last one."""
+        state = stored_state(self.spark, self.checkpoint, batch_id)
+        if state is None:
+            return marks_in_force(self.spark.createDataFrame([], GRADE_RECORDS))
+        return state.select(*MARK_KEY, unpack_int("value").alias("grade_centi"), unpack_time("value").alias("recorded_at"))
+
+    def _handle(self, changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed, "changed-marks")
+        years = [r.year for r in changed.select("year").distinct().collect()]
+        marks = changed
+        if batch_id and years:
+            before = self.current(batch_id - 1).where(F.col("year").isin(years))
+            marks = before.join(changed, MARK_KEY, "left_anti").unionByName(changed)
+        (self.report(materialize(marks, "marks-of-touched-years")).write.partitionBy("year")
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.report_path))
+
+    def run(self, stream: DataFrame) -> None:
+        run_stream(marks_in_force(stream), self.checkpoint, self._handle if self.report else None)
 
     def result(self) -> DataFrame:
+        """The stored report, or the marks in force if the job keeps none."""
         if self.report is None:
             return self.current()
-        if self.report_table.read() is None:  # no batch has arrived yet
-            self.handle(self.spark.createDataFrame([], GRADE_RECORDS), 0)
-        latest = latest_segment_rows(self.report_table.read(), self.group)
-        return self.finish(latest) if self.finish is not None else latest
+        schema = self.report(self.current().limit(0)).schema
+        stored = read_existing(lambda: self.spark.read.schema(schema).parquet(self.report_path))
+        return self.spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
-def _state_root(spark: SparkSession, base_dir: str, name: str) -> str:
-    return f"{default_store_root(spark, base_dir)}/stream-state/{name}"
+def _run(spark: SparkSession, base_dir: str, name: str, report: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    job = MarkStreamJob(spark, _state_root(spark, base_dir, name), report)
+    job.run(mark_stream(spark, base_dir))
+    return job.result()
 
 
-def _run(job: MarkStreamJob, spark: SparkSession, base_dir: str) -> DataFrame:
-    job.run(mark_stream(spark, base_dir), f"{job.root}/_checkpoint")
-    return job.result()
+def _state_root(spark: SparkSession, base_dir: str, name: str) -> str:
+    return f"{default_store_root(spark, base_dir)}/stream-state/{name}"
 
 
 def stream_current_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marks in force maintained from the streamed feed."""
-    job = MarkStreamJob(spark, _state_root(spark, base_dir, "current_grades"))
-    return _run(job, spark, base_dir)
+    return _run(spark, base_dir, "current_grades")
 
 
 def stream_semester_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Term pass rates maintained from the streamed feed.
-
-    The stored rows are per (term, student bucket) counts of students and
-    passing students; a batch recomputes only the (term, bucket) pairs it
-    touched, from those buckets' marks, and the rate sums the buckets.
-    """
-    root = _state_root(spark, base_dir, "semester_pass_rate")
-    term = ["year", "semester", BUCKET]
-
-    def report(job: MarkStreamJob, groups: DataFrame, batch_id: int) -> DataFrame:
-        marks = (job.current(groups).withColumn(BUCKET, student_bucket())
-                 .join(groups, term, "left_semi"))
-        per_student = member_totals(marks, [*term, "student_id"])
-        return (per_student.groupBy(*term)
-                .agg(F.count(F.lit(1)).alias("students"),
-                     F.count_if(mean_passes("total", "marks")).alias("passing")))
-
-    def finish(partials: DataFrame) -> DataFrame:
-        return (partials.groupBy("semester", "year")
-                .agg((F.sum("passing") / F.sum("students")).alias("pass_rate")))
-
-    job = MarkStreamJob(spark, root, report, lambda b: b.select(*term), term, finish=finish)
-    return _run(job, spark, base_dir).select("semester", "year", "pass_rate")
+    """Term pass rates maintained from the streamed feed."""
+    return _run(spark, base_dir, "semester_pass_rate", reports.semester_pass_rate)
 
 
 def stream_course_year_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Course-year pass rates maintained from the streamed feed (static catalog).
-
-    Stored rows are per (year, course, student bucket) counts of matched and
-    passing marks; a batch recomputes the triples it touched and the rate
-    sums the buckets.
-    """
-    root = _state_root(spark, base_dir, "course_year_pass_rate")
+    """Course-year pass rates maintained from the streamed feed (static catalog)."""
     versions = Tables(spark, base_dir).course_versions
-    group = ["year", "course_id", BUCKET]
-
-    def report(job: MarkStreamJob, groups: DataFrame, batch_id: int) -> DataFrame:
-        marks = (job.current(groups).withColumn(BUCKET, student_bucket())
-                 .join(groups, group, "left_semi"))
-        matched = reports.exact_year_matches(marks, versions)
-        return (matched.groupBy(*group, "course_name")
-                .agg(F.count(F.lit(1)).alias("marks"), F.count_if(passed()).alias("passes")))
-
-    def finish(partials: DataFrame) -> DataFrame:
-        return (partials.groupBy("year", "course_id", "course_name")
-                .agg((F.sum("passes") / F.sum("marks")).alias("pass_rate")))
-
-    job = MarkStreamJob(spark, root, report, lambda b: b.select(*group), group, finish=finish)
-    return _run(job, spark, base_dir).select("year", "course_id", "course_name", "pass_rate")
-
-
-def ranking_stream_job(spark: SparkSession, base_dir: str, state_root: str) -> MarkStreamJob:
-    """The stream job behind ``stream_program_student_ranking`` (see there)."""
-    return _ranking_job(spark, base_dir, state_root)
+    return _run(spark, base_dir, "course_year_pass_rate", lambda marks: reports.course_year_pass_rate(marks, versions))
 
 
 def stream_program_student_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Program rankings maintained from the streamed feed.
-
-    A second state table holds each student's yearly total and count, per
-    year and student bucket; a batch refreshes only the (year, bucket) pairs
-    it touched, then re-ranks the (program, year) groups of the students it
-    touched from those yearly means (one row per student and year, not the
-    marks).
-    """
-    job = _ranking_job(spark, base_dir, _state_root(spark, base_dir, "program_student_ranking"))
-    return _run(job, spark, base_dir).select(*reports.RANKING_COLUMNS)
-
-
-def _ranking_job(spark: SparkSession, base_dir: str, root: str) -> MarkStreamJob:
-    programs = lookups.registered_programs(Tables(spark, base_dir).student_programs)
-    means_table = SegmentedTable(spark, f"{root}/means", lambda rows: latest_segment_rows(rows, ["year", BUCKET]),
-                                 ["year", BUCKET])
-
-    def touched(batch: DataFrame) -> DataFrame:
-        return (batch.select("year", BUCKET, "student_id").join(programs, "student_id")
-                .select("program", "year", BUCKET))
-
-    def report(job: MarkStreamJob, groups: DataFrame, batch_id: int) -> DataFrame:
-        pairs = groups.select("year", BUCKET).distinct()
-        marks = (job.current(pairs).withColumn(BUCKET, student_bucket())
-                 .join(pairs, ["year", BUCKET], "left_semi"))
-        fresh = means_table.write(batch_id, member_totals(marks, ["year", BUCKET, "student_id"]))
-        years = sorted({r.year for r in pairs.select("year").distinct().collect()})
-        stored = means_table.read()
-        totals = fresh if stored is None else latest_segment_rows(stored.where(F.col("year").isin(years)), ["year", BUCKET])
-        labelled = (totals.withColumn("avg_grade", exact_mean("total", "marks"))
-                    .join(programs, "student_id")
-                    .join(groups.select("program", "year").distinct(), ["program", "year"],
-                          "left_semi")
-                    .select("program", "year", "student_id", "avg_grade"))
-        labelled = materialize(labelled, "stream-ranking-means")
-        return rank_in_group(labelled, ["program", "year"], "avg_grade", "student_id")
-
-    return MarkStreamJob(spark, root, report, touched, ["program", "year"])
+    """Program rankings maintained from the streamed feed (static student register)."""
+    programs = Tables(spark, base_dir).student_programs
+    return _run(spark, base_dir, "program_student_ranking", lambda marks: reports.program_student_ranking(marks, programs))
 
 
 def stream_grade_cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The in-force version of every raw mark cell, maintained from streamed writes."""
-    root = _state_root(spark, base_dir, "grade_cell_versions")
-    table = SegmentedTable(spark, f"{root}/cells", latest_cells)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, latest_cells(batch))
-
-    query = (cell_stream(spark, base_dir).writeStream.foreachBatch(handle)
-             .option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    stored = table.read()
-    return latest_cells(spark.createDataFrame([], CELLS) if stored is None else stored).select(*CELL_KEY, "value", "written_at")
-
+    checkpoint = f"{_state_root(spark, base_dir, 'grade_cell_versions')}/_checkpoint"
+    run_stream(latest_cells(cell_stream(spark, base_dir)), checkpoint)
+    state = stored_state(spark, checkpoint)
+    if state is None:
+        return latest_cells(spark.createDataFrame([], CELLS))
+    return state.select(*CELL_KEY, "value.value", "value.written_at")

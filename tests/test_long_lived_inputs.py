@@ -6,7 +6,7 @@ import pytest
 
 from marklake.operators.additive import fit_additive
 from marklake.plans import batch, jobs, store_jobs
-from marklake.sources.cells import decode_course_cells, decode_grade_cells
+from marklake.sources.cells import decode_course_cells, decode_course_staff_cells, decode_grade_cells
 from marklake.sources.tables import Tables
 from marklake.streaming import marks as streams
 
@@ -37,6 +37,15 @@ def test_values_that_end_in_a_newline_are_malformed(spark):
     assert decode_course_cells(spark.createDataFrame([("ALG/7983\n", "#", "N", "Algebra", None)], cell))[0].count() == 0
 
 
+def test_course_ids_may_hold_line_breaks(spark):
+    # Made-up ids; only the last field of a key is the inverted year.
+    cell = "row_key string, family string, qualifier string, value string, written_at timestamp"
+    cells = [("AL\nG/7/7983", "#", "N", "Algebra", None), ("\n/7983", "#", "N", "Blank", None), ("AL\nG/7983", "I", "1", "Ada", None)]
+    table = spark.createDataFrame(cells, cell)
+    assert _rows(decode_course_cells(table)[0]) == [("AL\nG/7", 2016, "Algebra"), ("\n", 2016, "Blank")]
+    assert _rows(decode_course_staff_cells(table)[0]) == [("AL\nG", 2016, "1", "Ada")]
+
+
 def test_transcripts_read_the_feed_once(spark, small_dir):
     plan = jobs.student_transcripts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [year") == 1

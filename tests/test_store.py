@@ -12,7 +12,7 @@ from marklake.sources.store import TableStore
 
 
 def table_rows(store, name):
-    return sorted(tuple(r) for r in store.read(name).collect())
+    return sorted((tuple(r) for r in store.read(name).collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +104,21 @@ def test_empty_marks_give_seven_empty_results(spark, small_dir):
     run = StoreRun(spark, folder, tempfile.mkdtemp(prefix="empty-store-"))
     cells = {r.job: r.cells for r in run.run_all().collect()}
     assert set(cells) == set(JOB_ORDER) and set(cells.values()) == {0}
+
+
+def test_second_rerun_of_reports_changes_no_table(spark, small_dir):
+    from marklake.operators.current import marks_in_force
+    from marklake.plans.batch import REPORT_KEYS, _store_reports
+    from marklake.sources.store import UPSERT
+    from marklake.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="rerun-"))
+    # A made-up row of an earlier run, which no later run writes.
+    store.write("semester_pass_rate", spark.createDataFrame([("03", 1999, 0.25)], "semester string, year int, pass_rate double"))
+    seen = []
+    for _ in range(2):
+        written = _store_reports(store, marks_in_force(t.grade_records), t.course_versions, t.course_staff, t.student_programs, UPSERT, "bounded")
+        seen.append({name: table_rows(store, name) for name in REPORT_KEYS} | {"written": written})
+    assert seen[0] == seen[1] and ("03", 1999, 0.25) in seen[1]["semester_pass_rate"]
+    assert written["semester_pass_rate"] == len(seen[1]["semester_pass_rate"]) - 1

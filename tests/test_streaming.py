@@ -6,12 +6,12 @@ import tempfile
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from marklake.operators.current import marks_in_force
 from marklake.plans import reports
 from marklake.sources.tables import scan_table
-from marklake.streaming.marks import MarkStreamJob, SegmentedTable, mark_stream
+from marklake.streaming.marks import MarkStreamJob, mark_stream
 
 from helpers import assert_same_rows
 
@@ -40,93 +40,55 @@ def feed(small_dir):
 
 def run_in_two_sessions(spark, feed, job):
     folder, staging = feed
-    ckpt = f"{job.root}/_checkpoint"
-    job.run(mark_stream(spark, folder, "part-*.parquet", 1), ckpt)
+    job.run(mark_stream(spark, folder, "part-*.parquet", 1))
     for name in sorted(os.listdir(staging)):
         os.replace(os.path.join(staging, name), os.path.join(folder, name))
-    job.run(mark_stream(spark, folder, "part-*.parquet", 1), ckpt)
-    # A third start finds nothing new and changes nothing.
-    job.run(mark_stream(spark, folder, "part-*.parquet", 1), ckpt)
+    # A new job over the same folder, as after a restart; a third start finds nothing new and changes nothing.
+    for _ in range(2):
+        job = MarkStreamJob(spark, job.root, job.report)
+        job.run(mark_stream(spark, folder, "part-*.parquet", 1))
+    return job
 
 
 def test_stream_marks_and_term_rates_after_restart(spark, small_dir, feed):
-    root = tempfile.mkdtemp(prefix="stream-")
-
-    def report(job, terms, batch_id):
-        marks = job.current(terms).join(terms, ["year", "semester"], "left_semi")
-        return reports.semester_pass_rate(marks)
-
-    job = MarkStreamJob(spark, root, report, lambda b: b.select("year", "semester"),
-                        ["semester", "year"], compact_every=4)
-    run_in_two_sessions(spark, feed, job)
+    job = run_in_two_sessions(spark, feed, MarkStreamJob(spark, tempfile.mkdtemp(prefix="stream-"), reports.semester_pass_rate))
     batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
     assert_same_rows(job.current().toPandas().sort_index(axis=1),
                      batch_marks.toPandas().sort_index(axis=1))
-    assert_same_rows(job.result().select("semester", "year", "pass_rate").toPandas(),
-                     reports.semester_pass_rate(batch_marks).toPandas())
-    segments = spark.read.parquet(f"{root}/marks").select("batch_id").distinct().count()
-    assert segments == 6
-
-
-def test_compacted_state_equals_batch_marks(spark, small_dir, tmp_path):
-    folder, _ = split_feed(small_dir, 7, seed=3)
-    root = tempfile.mkdtemp(prefix="stream-compact-")
-    job = MarkStreamJob(spark, root, compact_every=2)
-    job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{root}/_checkpoint")
-    assert job.marks.live_from() == 6
-    # A fresh reader (as after a restart) finds the newest snapshot and opens no older segment.
-    again = MarkStreamJob(spark, root, compact_every=2)
-    opened = again.marks.read().inputFiles()
-    assert opened and all("/from=6/" in path for path in opened)
-    batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
-    assert_same_rows(again.current().toPandas().sort_index(axis=1),
-                     batch_marks.toPandas().sort_index(axis=1))
+    assert_same_rows(job.result().toPandas(), reports.semester_pass_rate(batch_marks).toPandas())
 
 
 def test_streamed_ranking_in_pieces_equals_batch(spark, small_dir):
-    from marklake.streaming.marks import ranking_stream_job
     folder, _ = split_feed(small_dir, 4, seed=9)
-    root = tempfile.mkdtemp(prefix="stream-rank-")
-    job = ranking_stream_job(spark, small_dir, root)
-    job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{root}/_checkpoint")
-    batch_marks = marks_in_force(scan_table(spark, small_dir, "grade_records"))
-    want = reports.program_student_ranking(batch_marks,
-                                           scan_table(spark, small_dir, "student_programs"))
-    assert_same_rows(job.result().select(*reports.RANKING_COLUMNS).toPandas(), want.toPandas())
-
-
-def test_replayed_batch_changes_nothing(spark, small_dir):
-    root = tempfile.mkdtemp(prefix="stream-replay-")
-    job = MarkStreamJob(spark, root)
-    records = scan_table(spark, small_dir, "grade_records")
-    job.handle(records, 0)
-    first = sorted(job.current().collect())
-    job.handle(records, 0)
-    job.handle(records.limit(100), 1)
-    assert sorted(job.current().collect()) == first
-
-
-def test_large_partition_is_written_by_several_tasks(spark):
-    table = SegmentedTable(spark, tempfile.mkdtemp(prefix="segments-"), lambda rows: rows, ["year"])
-    rows = spark.range(200_000, numPartitions=8).select("id", F.xxhash64("id").alias("x"), F.lit(2020).alias("year"))
-    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
-    try:
-        written = table.write(0, rows)
-    finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    assert written.count() == 200_000 and len(written.inputFiles()) > 1
-
-
-def test_reports_survive_snapshots_and_empty_feeds(spark, small_dir):
-    folder, _ = split_feed(small_dir, 4, seed=5)
-    group = ["year", "semester"]
-
-    def report(job, terms, batch_id):
-        return reports.semester_pass_rate(job.current(terms).join(terms, group, "left_semi"))
-
-    job = MarkStreamJob(spark, tempfile.mkdtemp(prefix="stream-report-"), report, lambda b: b.select(*group), group, compact_every=2)
-    assert job.result().count() == 0
-    job.run(mark_stream(spark, folder, "part-*.parquet", 1), f"{job.root}/_checkpoint")
-    want = reports.semester_pass_rate(marks_in_force(scan_table(spark, small_dir, "grade_records")))
-    assert_same_rows(job.result().select("semester", "year", "pass_rate").toPandas(), want.toPandas())
+    programs = scan_table(spark, small_dir, "student_programs")
+    job = MarkStreamJob(spark, tempfile.mkdtemp(prefix="stream-rank-"), lambda marks: reports.program_student_ranking(marks, programs))
+    job.run(mark_stream(spark, folder, "part-*.parquet", 1))
+    want = reports.program_student_ranking(marks_in_force(scan_table(spark, small_dir, "grade_records")), programs)
+    assert_same_rows(job.result().toPandas(), want.toPandas())
+
+
+def test_batch_stopped_in_its_report_is_replayed(spark, small_dir):
+    folder, _ = split_feed(small_dir, 3, seed=5)
+    batches = []
+
+    def report(marks):
+        batches.append(1)
+        if len(batches) == 2:
+            raise RuntimeError("stopped for the test")
+        return reports.semester_pass_rate(marks)
+
+    job = MarkStreamJob(spark, tempfile.mkdtemp(prefix="stream-replay-"), report)
+    with pytest.raises(StreamingQueryException):
+        job.run(mark_stream(spark, folder, "part-*.parquet", 1))
+    job.run(mark_stream(spark, folder, "part-*.parquet", 1))
+    want = marks_in_force(scan_table(spark, small_dir, "grade_records"))
+    assert_same_rows(job.result().toPandas(), reports.semester_pass_rate(want).toPandas())
+    assert_same_rows(job.current().toPandas().sort_index(axis=1), want.toPandas().sort_index(axis=1))
+
+
+def test_reports_of_empty_feeds_are_empty(spark, small_dir, tmp_path):
+    job = MarkStreamJob(spark, str(tmp_path / "state"), reports.semester_pass_rate)
+    assert job.result().count() == job.current().count() == 0
+    scan_table(spark, small_dir, "grade_records").limit(0).write.parquet(str(tmp_path / "grade_records.parquet"))
+    job.run(mark_stream(spark, str(tmp_path)))
+    assert job.result().count() == job.current().count() == 0
