@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 TURN = "<|im_start|>{}\n{}<|im_end|>\n"
 MARKERS = r"<\|im_(start|end)\|>"
+#: What could become a marker once another one inside it is dropped.
+MARKER_START = r"<\|(?=im_)"
 
 
 def _rolling(seed: int, turns: Window):
@@ -41,12 +43,15 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def format_chats(turns: DataFrame) -> DataFrame:
     """One row per maximal conversation: ``conv_id``, ``n_turns`` and its ``text`` with turn markers.
 
-    Marker strings inside a turn are dropped, so that no text can forge a turn.
+    Marker strings inside a role or text are dropped, and what is left of nested ones is
+    broken up, so that no text can forge a turn.  Turns are read whole, however long;
+    an empty table gives no rows, and other columns are not read.
     """
+    turns = turns.select("conv_id", "turn", "role", "text")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turn = F.struct("turn", F.xxhash64(role, F.lit("\n"), text).alias("content"), role.alias("role"), text.alias("text"))
     kept = maximal_conversations(turns)
-    clean = lambda c: F.regexp_replace(c, MARKERS, "")
+    clean = lambda c: F.regexp_replace(F.regexp_replace(c, MARKERS, ""), MARKER_START, "< |")
     shown = lambda t: F.format_string(TURN.replace("{}", "%s"), clean(t["role"]), clean(t["text"]))
     return (turns.join(kept, "conv_id").groupBy("conv_id", "n_turns").agg(F.collect_set(turn).alias("turns"))
             .select("conv_id", F.col("n_turns").cast("long"), F.array_join(F.transform(F.sort_array("turns"), shown), "").alias("text")))

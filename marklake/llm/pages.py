@@ -36,8 +36,7 @@ MARKUP = re.compile(
     r"|<(script|style|textarea|title|noscript|template|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I)
-ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 #: Elements that are never main text, and inline ones that do not end a word.
 ASIDE = {"nav", "aside", "footer", "form", "dialog", "menu", "header"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
@@ -48,6 +47,9 @@ MARKED = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb
           "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "menu", "modal", "nav", "navbar",
           "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "search", "share", "sharing",
           "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+#: Words that say where or how such an element stands, as in "ad-slot" or "related_posts".
+NEUTRAL = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "inner", "item", "left",
+           "links", "list", "main", "module", "posts", "right", "section", "slot", "text", "top", "unit", "widget", "wrap", "wrapper"}
 
 
 def _set_apart(tag: str, attributes: str) -> bool:
@@ -55,8 +57,14 @@ def _set_apart(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
         return False
-    names = " ".join(next(filter(None, m), "") for m in ROLE.findall(attributes)).lower()
-    return bool(HIDDEN.search(attributes)) or not MARKED.isdisjoint(re.split(r"[^a-z]+", names))
+    given = {name.lower(): (a or b or c).lower() for name, a, b, c in ATTRIBUTE.findall(attributes)}
+    return "hidden" in given or any(_marks(name) for key in ("class", "id", "role") for name in given.get(key, "").split())
+
+
+def _marks(name: str) -> bool:
+    """Whether all of a name marks an element: "ad-slot" and "comments" do, "share-price" does not."""
+    words = set(re.findall("[a-z]+", name))
+    return not MARKED.isdisjoint(words) and words <= MARKED | NEUTRAL
 
 
 def page_parts(html: str) -> tuple[str, str]:
@@ -129,17 +137,17 @@ def _parse(n_kept: int):
                 part = batch.slice(first, 500)
                 texts, others = zip(*(page_parts(h or "") for h in part.column(n_kept).to_pylist()))
                 yield pa.RecordBatch.from_arrays([*part.columns[:n_kept], pa.array(texts, pa.string()), pa.array(others, pa.string())],
-                                                 names=[*part.schema.names[:n_kept], "text", "other"])
+                                                 names=[*part.schema.names[:n_kept], "text", "__other"])
     return run
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts: dict[str, set[str]] = {}
+        hosts: dict[str, list[str]] = {}
         for host, other in zip(*(c.to_pylist() for c in batch.columns)):
-            hosts.setdefault(host, set()).add(other)
+            hosts.setdefault(host, []).append(other)
         for host, texts in hosts.items():
-            runs, pages = shared_runs([_hashes(t) for t in sorted(texts)])
+            runs, pages = shared_runs([_hashes(t) for t in texts])
             yield pa.RecordBatch.from_arrays([pa.array([host] * len(runs), pa.string()), pa.array(runs.view(np.int64)), pa.array(pages)],
                                              names=["host", "run", "pages"])
 
@@ -171,19 +179,22 @@ def main_text(pages: DataFrame, keep: list[str], *, url: str = "url", html: str
     """Adds ``text``, the main text of each page, to the columns ``keep``.
 
     Null and empty pages have an empty text.  Pages without a host in their
-    address share one stream.  A column in ``keep`` named ``text`` is replaced.
+    address share one stream.  Repeated rows stay, each with the same text, and how
+    the rows are partitioned changes nothing.  A page is read whole, however long.  A
+    column in ``keep`` named ``text`` is replaced; no other name clashes.
     """
     keep = [c for c in keep if c != "text"]
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     source = pages.select(*keep, F.xxhash64(F.col(url), F.col(html)).alias("__key"), host.alias("__host"), F.col(html).alias("__html"))
     parts = materialize(source.mapInArrow(_parse(len(keep) + 2), T.StructType([
-        *source.schema.fields[:-1], T.StructField("text", T.StringType()), T.StructField("other", T.StringType())])), "page-parts")
-    found = parts.where("text != '' or other = ''").select(*keep, "text")
-    open_pages = parts.where("text = '' and other != ''")
-    shared = (parts.where("other != ''").select("__host", "other").mapInArrow(_count_runs, "host string, run long, pages long")
+        *source.schema.fields[:-1], T.StructField("text", T.StringType()), T.StructField("__other", T.StringType())])), "page-parts")
+    found = parts.where("text != '' or __other = ''").select(*keep, "text")
+    open_pages = parts.where("text = '' and __other != ''")
+    # Equal texts count as one page: a page that is stored twice makes nothing boilerplate.
+    shared = (parts.where("__other != ''").select("__host", "__other").distinct().mapInArrow(_count_runs, "host string, run long, pages long")
               .groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= least_pages))
     shared = materialize(shared.select("host", "run"), "shared-runs")
-    cuts = (open_pages.select("__key", "__host", "other").distinct().mapInArrow(_runs_of, "key long, host string, run long, at long")
+    cuts = (open_pages.select("__key", "__host", "__other").distinct().mapInArrow(_runs_of, "key long, host string, run long, at long")
             .join(shared, ["host", "run"]).groupBy("key").agg(F.collect_list("at").alias("shared")))
-    judged = open_pages.join(cuts, F.col("__key") == F.col("key"), "left").select(*keep, "other", "shared")
+    judged = open_pages.join(cuts, F.col("__key") == F.col("key"), "left").select(*keep, "__other", F.col("shared").alias("__shared"))
     return found.unionByName(judged.mapInArrow(_unique_text, found.schema))
