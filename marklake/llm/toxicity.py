@@ -1,12 +1,13 @@
 """Scores texts for toxicity by how well two compression dictionaries fit them.
 
-One zstandard dictionary is built from words that mark texts labelled toxic,
-another from the words of ordinary texts.  A text is read in windows of one word
-between spaces, written with four bytes a letter so that a match outweighs its own
-cost.  A window that the toxic dictionary compresses to clearly fewer bytes than
-the ordinary one speaks for toxicity.  Thresholds sort these savings into levels,
-and a logistic model fitted on the same labelled texts turns the windows counted
-at each level into odds.  Long texts are counted in overlapping stretches, as any long
+One zstandard dictionary is built from the passages of up to three words that texts
+labelled toxic have far more often than chance allows, another from the words of
+ordinary texts.  A text is read in windows of one to three words, written with four bytes
+a letter so that a match outweighs its own cost.  A window that the toxic dictionary
+compresses to clearly fewer bytes than the ordinary one speaks for toxicity: for an
+insult the ordinary dictionary has no match at all, for a phrase of ordinary words it
+needs several.  Thresholds sort these savings into levels, and a logistic model fitted
+on the same labelled texts turns the windows counted at each level into odds.  Long texts are counted in overlapping stretches, as any long
 text has some such windows by chance.  The score of a text comes from the mean odds of
 its stretches: one toxic part is enough if it is clear, and the more stretches there
 are, the clearer it has to be.
@@ -31,14 +32,16 @@ from marklake.llm.words import text_chunks
 #: Labelled texts that a model is fitted on at most.
 MOST_LABELLED = 6000
 THRESHOLD = 0.3
-#: A word marks toxic texts if this share of them has it, and so many times the share of the ordinary ones.
-LEAST_SHARE, LEAST_RATIO = 0.015, 5
-ORDINARY_WORDS = 4000
+#: Words of a passage or window at most.
+PASSAGE = 3
+#: A passage marks toxic texts if so many of them have it, and by chance fewer than this number of passages would.
+LEAST_TEXTS, BY_CHANCE = 3, 1.0
+#: Share of the ordinary texts that must have a word for the ordinary dictionary.
+LEAST_SHARE = 0.005
 #: Savings in bytes at which a window reaches the next level.
 LEVELS = (3, 5, 7, 9, 11, 13)
 #: Bytes of a window that lies whole in a dictionary.
 ONE_MATCH = 14
-MOST_COUNTED = 3
 #: Words of a stretch at most.
 STRETCH = 200
 REMEMBERED = 400_000
@@ -55,10 +58,11 @@ def _letters(words: list[str]) -> bytes:
 
 @dataclass
 class ToxicityModel:
-    """Contents of both dictionaries and the weights of the levels, the last one constant."""
+    """Contents of both dictionaries, words of toxic phrases, and the weights of the levels, the last one constant."""
 
     toxic: bytes
     ordinary: bytes
+    parts: frozenset[str]
     weights: np.ndarray
 
 
@@ -67,7 +71,8 @@ class WindowLevels:
 
     count = 2 * len(LEVELS) + 1
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
+    def __init__(self, toxic: bytes, ordinary: bytes, parts: frozenset[str]):
+        self.parts = parts
         settings = zstandard.ZstdCompressionParameters(**SEARCH)
         self.toxic, self.ordinary = (self._compressor(d, settings) for d in (toxic, ordinary))
         self.known: dict[str, int] = {}
@@ -78,8 +83,8 @@ class WindowLevels:
         held.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=held, compression_params=settings).compress
 
-    def _level(self, word: str) -> int:
-        window = _letters([word])
+    def _level(self, *words: str) -> int:
+        window = _letters(words)
         size = len(self.toxic(window))
         if size > ONE_MATCH and 3 * size > 2 * len(window):
             return 0
@@ -87,7 +92,7 @@ class WindowLevels:
         return level + len(LEVELS) * (size <= ONE_MATCH) if level else 0
 
     def features(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Windows at each level in each stretch, at most three of each, and its length; then the first stretch of each text."""
+        """Windows at each level in each stretch, and its length, as logarithms; then the first stretch of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [WORD.findall(t.lower()) for t in texts]
@@ -96,6 +101,8 @@ class WindowLevels:
         out = []
         for words in split:
             levels = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            if self.parts:
+                self._read_phrases(words, levels)
             halves = 1 if len(words) <= STRETCH else -(-2 * len(words) // STRETCH)
             marked = np.flatnonzero(levels)
             counts = np.zeros((halves, self.count))
@@ -104,9 +111,19 @@ class WindowLevels:
             out.append(counts if halves == 1 else counts[:-1] + counts[1:])
         first = np.cumsum([0, *map(len, out)])[:-1]
         out = np.concatenate([np.zeros((0, self.count)), *out])
-        out[:, :-1] = np.minimum(out[:, :-1], MOST_COUNTED)
-        out[:, -1] = np.log1p(out[:, -1]) / 8
-        return out, first.astype(np.int64)
+        return np.log1p(out) / ([1] * (self.count - 1) + [8]), first.astype(np.int64)
+
+    def _read_phrases(self, words: list[str], levels: np.ndarray) -> None:
+        """Sets the levels of windows of several words, where all of them occur in toxic phrases."""
+        part = np.fromiter(map(self.parts.__contains__, words), bool, len(words))
+        for at in np.flatnonzero(part[:-1] & part[1:]).tolist():
+            for last in range(at + 2, at + PASSAGE + 1):
+                window = tuple(words[at:last])
+                if window not in self.known:
+                    self.known[window] = self._level(*window)
+                levels[at] = max(levels[at], self.known[window])
+                if not part[last:last + 1].any():
+                    break
 
 
 def _text_scores(features: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -133,24 +150,51 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _passages(text: str, length: int) -> set[tuple[str, ...]]:
+    words = WORD.findall(text.lower())
+    return set(zip(*(words[k:] for k in range(length))))
+
+
+def toxic_passages(texts: list[str], labels: list[int]) -> list[tuple[str, ...]]:
+    """Passages that toxic texts have more often than the ordinary ones let expect, the rarest first.
+
+    The bound on the chance of such an excess takes into account how many passages are
+    tried.  A passage around a shorter one that marks as well is left out.
+    """
+    tried: dict[tuple[str, ...], int] = {(): 0}
+    ordinary: Counter[tuple[str, ...]] = Counter()
+    for n in range(1, PASSAGE + 1):
+        # A passage is as rare as its rarest part, so most need not be counted.
+        toxic = Counter(p for text, label in zip(texts, labels) if label for p in _passages(text, n) if p[1:] in tried and p[:-1] in tried)
+        tried |= {p: k for p, k in toxic.items() if k >= LEAST_TEXTS}
+        ordinary.update(p for text, label in zip(texts, labels) if not label for p in _passages(text, n) if p in tried)
+    del tried[()]
+    share = max(1, labels.count(1)) / max(1, labels.count(0))
+    marks: set[tuple[str, ...]] = set()
+    for p in sorted(tried, key=len):
+        k, expected = tried[p], share * (ordinary[p] + 1)
+        excess = k * np.log(k / expected) - k + expected if k > expected else 0.0
+        inner = {p[a:b] for a in range(len(p)) for b in range(a + 1, len(p) + 1)}
+        if excess > np.log(len(tried) / BY_CHANCE) and marks.isdisjoint(inner):
+            marks.add(p)
+    return sorted(marks, key=lambda p: (tried[p], p))
+
+
 def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Builds both dictionaries and the weights from labelled texts; without any, every score is near zero."""
-    seen = {0: Counter(), 1: Counter()}
-    for text, label in zip(texts, labels):
-        seen[label].update(set(WORD.findall(text.lower())))
-    n = {label: max(1, labels.count(label)) for label in (0, 1)}
-    marks = [(k, w) for w, k in seen[1].items()
-             if k >= max(3, LEAST_SHARE * n[1]) and k / n[1] > LEAST_RATIO * (seen[0][w] + 1) / n[0]]
-    marks = [w for _, w in sorted(marks)]
-    common = sorted(((k, w) for w, k in seen[0].items() if w not in set(marks)), reverse=True)[:ORDINARY_WORDS]
-    toxic, ordinary = _letters(marks), _letters([w for _, w in reversed(common)])
+    marks = toxic_passages(texts, labels)
+    single = {p[0] for p in marks if len(p) == 1}
+    seen = Counter(w for text, label in zip(texts, labels) if not label for w in set(WORD.findall(text.lower())) - single)
+    common = sorted((k, w) for w, k in seen.items() if k >= LEAST_SHARE * labels.count(0))
+    toxic, ordinary = b"".join(map(_letters, marks)), _letters([w for _, w in common])
+    parts = frozenset(w for p in marks if len(p) > 1 for w in p)
     if not marks:
-        return ToxicityModel(toxic, ordinary, np.r_[np.zeros(WindowLevels.count), -10.0])
-    features, first = WindowLevels(toxic, ordinary).features(texts)
+        return ToxicityModel(toxic, ordinary, parts, np.r_[np.zeros(WindowLevels.count), -10.0])
+    features, first = WindowLevels(toxic, ordinary, parts).features(texts)
     # Every stretch of an ordinary text is ordinary; of a toxic one, that with the most marked windows is toxic.
     marked, ends = features[:, :-1].sum(axis=1), np.r_[first[1:], len(features)]
     rows = [np.arange(a, b) if not label else [a + np.argmax(marked[a:b])] for a, b, label in zip(first, ends, labels)]
-    return ToxicityModel(toxic, ordinary, _logistic(features[np.concatenate(rows)], np.repeat(np.array(labels, float), list(map(len, rows)))))
+    return ToxicityModel(toxic, ordinary, parts, _logistic(features[np.concatenate(rows)], np.repeat(np.array(labels, float), list(map(len, rows)))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -168,13 +212,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], *, te
     """Adds ``score`` (0 to 1) for the whole of each text to the columns ``keep``.
 
     A null text counts as empty and scores as one without any sign of toxicity.
-    A column in ``keep`` named ``score`` is replaced.
+    Repeated rows stay, each with the same score.  A column in ``keep`` named
+    ``score`` is replaced; no other name clashes.
     """
     keep = [c for c in keep if c != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = WindowLevels(shared.value.toxic, shared.value.ordinary)
+        levels = WindowLevels(shared.value.toxic, shared.value.ordinary, shared.value.parts)
         for batch in batches:
             column, scores = batch.column(len(keep)), [np.zeros(0)]
             for first, end, _, _ in text_chunks(column):

@@ -256,3 +256,21 @@ def test_toxicity_of_long_texts_rests_on_parts_not_on_chance(spark):
     docs = spark.createDataFrame(list(enumerate(quoting + attacking)), "doc_id long, text string")
     scores = [r.score for r in toxicity.score_toxicity(docs, model, ["doc_id"]).orderBy("doc_id").collect()]
     assert max(scores[:5]) < toxicity.THRESHOLD <= min(scores[5:])
+
+
+def test_toxicity_finds_phrases_of_ordinary_words(spark):
+    draw = random.Random(9)
+    common = ["".join(draw.choices("aeiounrst", k=draw.randint(2, 7))) for _ in range(400)]
+    words = lambda n: draw.choices(common, k=n)
+    # "go away home" is the made-up attack; its words are ordinary ones.
+    attack = lambda: [*words(30), "go", "away", "home", *words(30)]
+    plain = lambda: [*words(15), "home", *words(15), "away", *words(15), "go", *words(15)]
+    texts = [" ".join(attack() if i % 4 == 0 else plain()) for i in range(800)]
+    model = toxicity.fit_toxicity(texts, [int(i % 4 == 0) for i in range(800)])
+    assert {("go", "away"), ("away", "home")} <= set(toxicity.toxic_passages(texts, [int(i % 4 == 0) for i in range(800)]))
+    tested = [" ".join(attack()) for _ in range(40)] + [" ".join(plain()) for _ in range(40)] + ["home " * 20]
+    docs = spark.createDataFrame([*((i, t, "a", 1) for i, t in enumerate(tested)), (0, tested[0], "a", 1)], "doc_id long, text string, score string, parts int")
+    rows = toxicity.score_toxicity(docs, model, ["doc_id", "score", "parts"]).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert len(rows) == 82 and len({r.score for r in rows if r.doc_id == 0}) == 1
+    assert sum(score[i] >= 0.3 for i in range(40)) >= 38 and sum(score[i] >= 0.3 for i in range(40, 81)) <= 2
