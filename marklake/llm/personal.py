@@ -7,14 +7,14 @@ by pattern, which keep their kind, and the other number-like or address-like
 strings.  Neighbours in the text share a potential, and so do distant strings with
 the same digits or letters, each with the next of its like.  Loopy message passing
 spreads the kinds over the document.  All potentials are estimated piece by piece
-on a sample of documents that the patterns have marked.
+from what the patterns find in all documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,11 @@ from marklake.llm.words import text_chunks
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
-#: Documents that the potentials are estimated on at most.
-MOST_SAMPLED = 2000
 #: Share of personal data that the patterns are taken to miss.
 MISSED = 0.02
 #: Strings with fewer digits or letters are not linked to one another.
 LEAST_ALIKE = 7
-ROUNDS = 10
+ROUNDS = 30
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMBERS = re.compile(r"[0-9+][0-9\x20().+-]+")
@@ -113,7 +111,11 @@ def _links(text: str, variables: list[Span]) -> tuple[list[tuple[int, int]], lis
 
 
 def _shape(text: str) -> str:
-    return "@" if "@" in text else re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 5)), text)
+    """Up to 20 digits in up to 6 groups, and the marks among them: a bounded number of shapes."""
+    if "@" in text:
+        return "@"
+    groups = re.findall("[0-9]+", text)
+    return f"{min(20, sum(map(len, groups)))}/{min(6, len(groups))}{''.join(c for c in '+ ().-' if c in text)}"
 
 
 @dataclass
@@ -128,7 +130,7 @@ class KindField:
     def added(self, text: str, spans: list[Span], numbers: list[tuple[int, int]]) -> list[Span]:
         """Strings that the field gives a kind although no pattern does."""
         variables = _variables(text, spans, numbers)
-        if not spans or len(variables) == len(spans):
+        if len(variables) == len(spans):
             return []
         chain, skip = _links(text, variables)
         own = np.stack([np.where(np.arange(NONE + 1) == k, 0.0, -50.0) if k != NONE
@@ -137,6 +139,9 @@ class KindField:
         return [(a, int(np.argmax(w)), b) for (a, k, b), w in zip(variables, belief) if k == NONE and np.argmax(w) != NONE]
 
     def _spread(self, own: np.ndarray, chain: list, skip: list) -> np.ndarray:
+        """Log beliefs after loopy message passing, up to a constant for each string."""
+        if not chain:
+            return own
         edges = np.array([*chain, *skip])
         pair = np.concatenate([np.repeat(self.chain[None], len(chain), 0), np.repeat(self.skip[None], len(skip), 0)])
         source, target = np.r_[edges[:, 0], edges[:, 1]], np.r_[edges[:, 1], edges[:, 0]]
@@ -176,44 +181,62 @@ def _agreement(pairs: Counter) -> np.ndarray:
     return out
 
 
-def fit_field(texts: list[str]) -> KindField:
-    """Estimates the potentials from what the patterns find in ``texts``."""
-    shapes: dict[str, np.ndarray] = {}
-    chain, skip = Counter(), Counter()
+def count_kinds(texts: Iterable[str]) -> Counter:
+    """How often each shape has each kind (``own``), and each two kinds are neighbours (``chain``) or alike (``skip``)."""
+    counts: Counter = Counter()
     for text in texts:
         variables = _variables(text, *pattern_spans(text))
-        kinds = [k for _, k, _ in variables]
-        for a, k, b in variables:
-            shapes.setdefault(_shape(text[a:b]), np.full(NONE + 1, 0.5))[k] += 1
-        for pairs, links in zip((chain, skip), _links(text, variables)):
-            pairs.update((kinds[i], kinds[j]) for i, j in links)
+        counts.update(("own", _shape(text[a:b]), k, k) for a, k, b in variables)
+        for part, links in zip(("chain", "skip"), _links(text, variables)):
+            counts.update((part, "", variables[i][1], variables[j][1]) for i, j in links)
+    return counts
+
+
+def field_from(counts: Counter) -> KindField:
+    """Estimates the potentials from the counts of :func:`count_kinds`."""
+    shapes: dict[str, np.ndarray] = {}
+    pairs = {"chain": Counter(), "skip": Counter()}
+    for (part, shape, i, j), k in counts.items():
+        if part == "own":
+            shapes.setdefault(shape, np.full(NONE + 1, 0.5))[i] += k
+        else:
+            pairs[part][i, j] += k
 
     def missed(counts: np.ndarray) -> np.ndarray:
         share = MISSED * counts / counts.sum()
         share[NONE] = 1 - share[:NONE].sum()
         return np.log(share)
 
-    return KindField({s: missed(c) for s, c in shapes.items()}, missed(np.ones(NONE + 1)), _ratio(chain), _agreement(skip))
+    return KindField({s: missed(c) for s, c in shapes.items()}, missed(np.ones(NONE + 1)), _ratio(pairs["chain"]), _agreement(pairs["skip"]))
 
 
-def _sample(texts: DataFrame, most: int) -> list[str]:
-    """At most ``most`` different texts, those whose hashes fall into a share of all hashes."""
-    share = min(1.0, most / max(1, texts.count()))
-    mark = F.xxhash64("t")
-    chosen = texts.where(F.shiftrightunsigned(mark, 11) < int(share * (1 << 53))).groupBy(mark.alias("mark")).agg(F.first("t").alias("t"))
-    return [r[0] for r in chosen.where("t is not null").orderBy("mark").limit(most).select("t").collect()]
+def fit_field(docs: DataFrame, text: str = "text") -> KindField:
+    """The field of all documents; tasks send sums, of which there are no more than shapes and pairs of kinds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for first, end, _, _ in text_chunks(batch.column(0)):
+                counts += count_kinds(t or "" for t in batch.column(0).slice(first, end - first).to_pylist())
+        part, shape, i, j = zip(*counts) if counts else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array(shape, pa.string()), pa.array(i, pa.int32()), pa.array(j, pa.int32()),
+                                          pa.array(counts.values(), pa.int64())], names=["part", "shape", "i", "j", "k"])
+
+    sums = docs.select(F.col(text)).mapInArrow(run, "part string, shape string, i int, j int, k long").groupBy("part", "shape", "i", "j").agg(F.sum("k"))
+    return field_from(Counter({tuple(r)[:4]: r[4] for r in sums.collect()}))
 
 
-def find_personal_data(docs: DataFrame, keep: list[str], *, text: str = "text", most_sampled: int = MOST_SAMPLED) -> DataFrame:
+def find_personal_data(docs: DataFrame, keep: list[str], *, text: str = "text") -> DataFrame:
     """Adds ``found`` and ``redacted`` to the columns ``keep``.
 
     ``found`` lists the spans by start: ``kind``, ``start``, ``end`` (code points,
     end exclusive) and ``plain``, true if a pattern found it.  ``redacted`` is the
     text with each span replaced by its kind in angle brackets; spans that overlap
-    become one.  A null text has no spans and stays null.
+    become one.  A null text has no spans and stays null.  Texts are read whole, however
+    long.  Columns in ``keep`` named like a result are replaced; no other name clashes.
     """
     keep = [c for c in keep if c not in ("found", "redacted")]
-    field = docs.sparkSession.sparkContext.broadcast(fit_field(_sample(docs.select(F.col(text).alias("t")), most_sampled)))
+    field = docs.sparkSession.sparkContext.broadcast(fit_field(docs, text))
     item = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

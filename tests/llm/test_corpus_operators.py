@@ -1,5 +1,6 @@
 """Corpus operators against plain versions on small made-up texts, with odd rows among them."""
 
+import itertools
 import os
 import random
 import re
@@ -131,7 +132,7 @@ def test_personal_data_and_what_the_document_gives_away(spark, docs, none):
     assert [(f.kind, text[f.start:f.end]) for f in first.found if f.plain] == [
         ("email", "a.b@mail.example.org"), ("phone", "+1 (743) 555-3824"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111")]
     assert second.found == [] and second.redacted is None and "<email> or <phone>" in first.redacted
-    model = personal.fit_field(["call +1 (743) 555-3824 or +1 (743) 555-3824 now"] * 50)
+    model = personal.field_from(personal.count_kinds(["call +1 (743) 555-3824 or +1 (743) 555-3824 now"] * 50))
     text = "call +1 (743) 555-3824, that is 743-555-3824, order 12345678901"
     assert [text[a:b] for a, _, b in model.added(text, *personal.pattern_spans(text))] == ["743-555-3824"]
     assert personal.personal_data_report(docs).count() == docs.count()
@@ -274,3 +275,42 @@ def test_toxicity_finds_phrases_of_ordinary_words(spark):
     score = {r.doc_id: r.score for r in rows}
     assert len(rows) == 82 and len({r.score for r in rows if r.doc_id == 0}) == 1
     assert sum(score[i] >= 0.3 for i in range(40)) >= 38 and sum(score[i] >= 0.3 for i in range(40, 81)) <= 2
+
+
+def plain_beliefs(field, own, chain, skip):
+    """Log marginals of every string by enumeration of all labellings."""
+    kinds = range(own.shape[1])
+    total = np.full(own.shape, -np.inf)
+    for labels in itertools.product(kinds, repeat=len(own)):
+        weight = sum(own[i, k] for i, k in enumerate(labels))
+        weight += sum(field.chain[labels[i], labels[j]] for i, j in chain) + sum(field.skip[labels[i], labels[j]] for i, j in skip)
+        for i, k in enumerate(labels):
+            total[i, k] = np.logaddexp(total[i, k], weight)
+    return total - total.max(axis=1, keepdims=True)
+
+
+def test_message_passing_equals_enumeration_on_small_texts():
+    draw = np.random.default_rng(4)
+    for _ in range(20):
+        n = int(draw.integers(2, 6))
+        square = lambda: (m := draw.normal(0, 1, (personal.NONE + 1,) * 2)) + m.T
+        field = personal.KindField({}, np.zeros(5), square(), np.diag([2.0] * 5) - 1)
+        own, chain = draw.normal(0, 2, (n, personal.NONE + 1)), [(i, i + 1) for i in range(n - 1)]
+        belief = field._spread(own, chain, [])
+        assert np.allclose(belief - belief.max(axis=1, keepdims=True), plain_beliefs(field, own, chain, []), atol=0.05)
+    # Made-up numbers; the link between the two writings closes a loop.
+    model = personal.field_from(personal.count_kinds(["call +1 (743) 555-3824 or +1 (743) 555-3824 now"] * 50))
+    text = "+1 (743) 555-3824, order 12345678901, that is 743-555-3824"
+    variables = personal._variables(text, *personal.pattern_spans(text))
+    links = personal._links(text, variables)
+    own = np.stack([np.where(np.arange(5) == k, 0.0, -50.0) if k != personal.NONE else model.unknown for _, k, _ in variables])
+    assert links[1] == [(0, 2)]
+    assert model._spread(own, *links).argmax(axis=1).tolist() == plain_beliefs(model, own, *links).argmax(axis=1).tolist()
+
+
+def test_personal_data_deep_in_long_texts_and_beside_clashing_names(spark):
+    # Addresses are made up for the test.
+    text = "word " * 300_000 + "a@mail.example.org"
+    table = spark.createDataFrame([(1, text, "x", 2), (1, text, "x", 2)], "doc_id long, text string, found string, kind int")
+    for row in personal.find_personal_data(table, ["doc_id", "found", "kind"]).collect():
+        assert row.kind == 2 and [(f.kind, f.start, f.end) for f in row.found] == [("email", 1_500_000, 1_500_018)]
