@@ -10,6 +10,8 @@ hash of the id and the seed fixes.  Reruns agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -105,20 +107,27 @@ def _source_fitter(seed: int):
 
 
 def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[int, ...] = WEIGHTS, most_rounds: int = MOST_ROUNDS, seed: int = 0) -> DataFrame:
+                weights: tuple[int, ...] = WEIGHTS, most_rounds: int = MOST_ROUNDS, seed: int = 0,
+                keep: Sequence[str] = ()) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns one row per row of ``docs``: the id, ``size`` (words between white
     space; a null or empty text has none), ``source_size``, ``target`` of its
-    source and ``taken``, a multiple of ``size`` of at most ``most_rounds`` times.
+    source, ``taken`` and ``times``: the mix takes the whole document so many times,
+    at most ``most_rounds``.  The columns ``keep`` follow; their names must not clash.
     Null sources form one source.  Of repeated rows each counts as a document.
 
     The sources are taken to be few enough for one task to order their names;
     all that grows with the documents is dealt by source, length and slice.
     """
     order = F.xxhash64(F.lit(seed), F.col(doc_id))
+    row = F.lit(0).cast("long")
+    if keep:  # these columns stay out of the counting and come back by row
+        row = F.col("__row")
+        docs = materialize(docs.select(*dict.fromkeys([doc_id, text, source, *keep])).withColumn("__row", F.monotonically_increasing_id()),
+                           "mixture-rows")
     sized = materialize(docs.select(
-        F.col(doc_id).alias("__id"), F.col(source).alias("source"), order.alias("__order"),
+        F.col(doc_id).alias("__id"), F.col(source).alias("source"), order.alias("__order"), row.alias("__row"),
         F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
     ).withColumn("__slice", F.pmod(F.col("__order"), F.lit(SLICES))), "mixture-sizes")
     slices = materialize(sized.groupBy("source", "size", "__slice").agg(F.count("*").alias("n")), "mixture-counts")
@@ -140,7 +149,11 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     ranked = sized.withColumn("__rank", F.row_number().over(
         Window.partitionBy("source", "size", "__slice").orderBy("__order", "__id")))
     fitted = ranked.join(quota, same(ranked, quota, "source", "size", "__slice"), "left").select(
-        "__id", ranked["source"], ranked["size"],
+        "__id", "__row", ranked["source"], ranked["size"],
         F.coalesce(F.col("rounds") + (F.col("__rank") <= F.col("__quota")).cast("int"), F.lit(0)).alias("__times"))
-    return fitted.join(sources, same(fitted, sources, "source"), "left").select(
-        F.col("__id").alias(doc_id), "size", "source_size", "target", (F.col("size") * F.col("__times")).alias("taken"))
+    mixed = fitted.join(sources, same(fitted, sources, "source"), "left").select(
+        "__row", F.col("__id").alias(doc_id), "size", "source_size", "target", (F.col("size") * F.col("__times")).alias("taken"),
+        F.col("__times").cast("int").alias("times"))
+    if keep:
+        mixed = mixed.join(docs.select("__row", *(c for c in keep if c != doc_id)), "__row")
+    return mixed.drop("__row")

@@ -259,9 +259,9 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], *, text: str = "t
     cuts = (packed.where("range < 0").select("batch", "keys", "windows", "starts", "places").groupBy("batch")
             .cogroup(answers.groupBy("batch"))
             .applyInPandas(_place(length), "key long, cut_from array<long>, cut_to array<long>"))
-    cuts = materialize(cuts.dropDuplicates(["key"]), "passages")
+    cuts = materialize(cuts.dropDuplicates(["key"]), "passages").toDF("__found", "__from", "__to")
     source = docs.select(*keep, F.col(text).alias("__text"), own_key.alias("__key"))
-    joined = source.join(cuts, source["__key"] == cuts["key"], "left").select(*keep, "__text", "cut_from", "cut_to")
+    joined = source.join(cuts, source["__key"] == cuts["__found"], "left").select(*keep, "__text", "__from", "__to")
     return joined.mapInArrow(_cut, T.StructType([
         *joined.schema.fields[:-3], T.StructField("n_words", T.LongType(), False),
         T.StructField("n_removed", T.LongType(), False), T.StructField("kept_text", T.StringType(), False)]))
