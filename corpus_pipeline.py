@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept and returns documents
 again: toxic texts go, one document of each group of near duplicates stays, texts
 contaminated by benchmark passages go, personal data is masked, and the last stage
-says how often the mix of sources takes each document.
+keeps the documents that the mix of sources takes, with how often it takes them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from marklake.llm.mixture import mix_sources
 from marklake.llm.personal import find_personal_data
 from marklake.llm.simhash import near_duplicates
 from marklake.llm.toxicity import toxicity_scores
-from marklake.session import materialize
+from marklake.session import materialize, materialize_last, tables_written
 from marklake.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,9 +29,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group; documents without an id stay."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.select(COLUMNS).join(others, "doc_id", "left_anti").select(COLUMNS)
+    """Keeps one row of each group, that with the smallest id; repeated rows and rows without an id are rows like others."""
+    rows = materialize(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, doc_id="row").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +50,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Words that the weighted mix of sources takes of each document; those it leaves out have none."""
-    return mix_sources(docs)
+    """The documents that the weighted mix of sources takes, with ``times``, how often, and the sizes behind it."""
+    return mix_sources(docs, keep=COLUMNS).where("times > 0").select(*COLUMNS, "size", "source_size", "target", "taken", "times")
 
 
 STAGES = [
@@ -61,8 +64,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents table, writing what each one keeps."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Applies all stages to the documents table, writing what each one keeps.
+
+    What a stage has read and written on the way is removed once its result is stored.
+    """
+    docs, since = spark.read.parquet(table_path(sf_dir, "documents")), tables_written()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_last(stage(spark, docs, sf_dir), name, since)
     return docs

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_WORK: dict[str, str] = {}
+_WRITTEN: list[str] = []
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -79,4 +80,26 @@ def materialize(df, label: str):
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path)
+
+
+def materialize_last(df, label: str, since: int):
+    """Like :func:`materialize`, and then removes the tables that it wrote after the first ``since``.
+
+    For a long job whose result no longer needs its intermediate tables; take
+    ``since`` from :func:`tables_written` before the job begins.
+    """
+    done = materialize(df, label)
+    session = df.sparkSession
+    jvm, conf = session._jvm, session._jsc.hadoopConfiguration()
+    for path in _WRITTEN[since:-1]:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(conf).delete(place, True)
+    del _WRITTEN[since:-1]
+    return done
+
+
+def tables_written() -> int:
+    """Number of intermediate tables of this process that still exist."""
+    return len(_WRITTEN)
