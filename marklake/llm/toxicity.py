@@ -58,11 +58,11 @@ def _letters(words: list[str]) -> bytes:
 
 @dataclass
 class ToxicityModel:
-    """Contents of both dictionaries, words of toxic phrases, and the weights of the levels, the last one constant."""
+    """Contents of both dictionaries, neighbours in toxic phrases, and the weights of the levels, the last one constant."""
 
     toxic: bytes
     ordinary: bytes
-    parts: frozenset[str]
+    pairs: frozenset[tuple[str, str]]
     weights: np.ndarray
 
 
@@ -71,8 +71,8 @@ class WindowLevels:
 
     count = 2 * len(LEVELS) + 1
 
-    def __init__(self, toxic: bytes, ordinary: bytes, parts: frozenset[str]):
-        self.parts = parts
+    def __init__(self, toxic: bytes, ordinary: bytes, pairs: frozenset[tuple[str, str]]):
+        self.pairs = pairs
         settings = zstandard.ZstdCompressionParameters(**SEARCH)
         self.toxic, self.ordinary = (self._compressor(d, settings) for d in (toxic, ordinary))
         self.known: dict[str, int] = {}
@@ -101,7 +101,7 @@ class WindowLevels:
         out = []
         for words in split:
             levels = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            if self.parts:
+            if self.pairs:
                 self._read_phrases(words, levels)
             halves = 1 if len(words) <= STRETCH else -(-2 * len(words) // STRETCH)
             marked = np.flatnonzero(levels)
@@ -114,15 +114,15 @@ class WindowLevels:
         return np.log1p(out) / ([1] * (self.count - 1) + [8]), first.astype(np.int64)
 
     def _read_phrases(self, words: list[str], levels: np.ndarray) -> None:
-        """Sets the levels of windows of several words, where all of them occur in toxic phrases."""
-        part = np.fromiter(map(self.parts.__contains__, words), bool, len(words))
-        for at in np.flatnonzero(part[:-1] & part[1:]).tolist():
+        """Sets the levels of windows of several words, where neighbours stand side by side in a toxic phrase too."""
+        paired = np.fromiter(map(self.pairs.__contains__, zip(words, words[1:])), bool, max(0, len(words) - 1))
+        for at in np.flatnonzero(paired).tolist():
             for last in range(at + 2, at + PASSAGE + 1):
                 window = tuple(words[at:last])
                 if window not in self.known:
                     self.known[window] = self._level(*window)
                 levels[at] = max(levels[at], self.known[window])
-                if not part[last:last + 1].any():
+                if not paired[last - 1:last].any():
                     break
 
 
@@ -187,14 +187,14 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     seen = Counter(w for text, label in zip(texts, labels) if not label for w in set(WORD.findall(text.lower())) - single)
     common = sorted((k, w) for w, k in seen.items() if k >= LEAST_SHARE * labels.count(0))
     toxic, ordinary = b"".join(map(_letters, marks)), _letters([w for _, w in common])
-    parts = frozenset(w for p in marks if len(p) > 1 for w in p)
+    pairs = frozenset(pair for p in marks for pair in zip(p, p[1:]))
     if not marks:
-        return ToxicityModel(toxic, ordinary, parts, np.r_[np.zeros(WindowLevels.count), -10.0])
-    features, first = WindowLevels(toxic, ordinary, parts).features(texts)
+        return ToxicityModel(toxic, ordinary, pairs, np.r_[np.zeros(WindowLevels.count), -10.0])
+    features, first = WindowLevels(toxic, ordinary, pairs).features(texts)
     # Every stretch of an ordinary text is ordinary; of a toxic one, that with the most marked windows is toxic.
     marked, ends = features[:, :-1].sum(axis=1), np.r_[first[1:], len(features)]
     rows = [np.arange(a, b) if not label else [a + np.argmax(marked[a:b])] for a, b, label in zip(first, ends, labels)]
-    return ToxicityModel(toxic, ordinary, parts, _logistic(features[np.concatenate(rows)], np.repeat(np.array(labels, float), list(map(len, rows)))))
+    return ToxicityModel(toxic, ordinary, pairs, _logistic(features[np.concatenate(rows)], np.repeat(np.array(labels, float), list(map(len, rows)))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -219,7 +219,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], *, te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = WindowLevels(shared.value.toxic, shared.value.ordinary, shared.value.parts)
+        levels = WindowLevels(shared.value.toxic, shared.value.ordinary, shared.value.pairs)
         for batch in batches:
             column, scores = batch.column(len(keep)), [np.zeros(0)]
             for first, end, _, _ in text_chunks(column):
