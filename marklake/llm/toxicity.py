@@ -16,6 +16,7 @@ are, the clearer it has to be.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -88,7 +89,7 @@ class WindowLevels:
         size = len(self.toxic(window))
         if size > ONE_MATCH and 3 * size > 2 * len(window):
             return 0
-        level = int(np.searchsorted(LEVELS, len(self.ordinary(window)) - size, side="right"))
+        level = bisect_right(LEVELS, len(self.ordinary(window)) - size)
         return level + len(LEVELS) * (size <= ONE_MATCH) if level else 0
 
     def features(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
