@@ -17,6 +17,9 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
 
+#: Letters that are hashed together.
+LETTERS_AT_ONCE = 1 << 17
+
 #: Odd multipliers of the polynomial hashes of words in a window.
 WORD_BASES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)
 
@@ -56,13 +59,20 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word: the sum of a random-looking value for each letter in its place."""
-        size = self.end - self.start
-        ends = np.cumsum(size)
-        within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size, size)
-        total = np.zeros(len(within) + 1, np.uint64)
-        letter = self.data[within + np.repeat(self.start, size)]
-        np.cumsum(mixed((within << 8).astype(np.uint64) + letter + np.uint64(1)), out=total[1:])
-        return mixed(total[ends] - total[ends - size])
+        ends = np.cumsum(self.end - self.start)
+        out = np.empty(len(ends), np.uint64)
+        first = 0
+        while first < len(ends):  # some words at a time, which keeps the arrays of letters small
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + LETTERS_AT_ONCE)))
+            start, size = self.start[first:last], self.end[first:last] - self.start[first:last]
+            upto = np.cumsum(size)
+            within = np.arange(upto[-1]) - np.repeat(upto - size, size)
+            letter = self.data[within + np.repeat(start, size)]
+            total = np.zeros(len(within) + 1, np.uint64)
+            np.cumsum(mixed((within << 8).view(np.uint64) + letter + np.uint64(1)), out=total[1:])
+            out[first:last] = mixed(total[upto] - total[upto - size])
+            first = last
+        return out
 
 
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
