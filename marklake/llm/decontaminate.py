@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marklake.llm.words import PLAIN, Words, find_words, mixed, ragged, text_chunks, whole_windows
+from marklake.session import materialize
 
 WINDOW = 13
 BLOCK_BYTES = 16 << 20
@@ -179,14 +180,15 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, keep: list[str],
                         F.expr(empty.format("bigint")).alias("hit_to"),
                         F.expr(empty.format("string")).alias("items"))
     carried = T.StructType([*kept, T.StructField("__text", T.StringType()), *FOUND])
-    blocks = list(map(spark.sparkContext.broadcast,
-                      _pattern_blocks(benchmark, item, item_text, window, block_bytes)))
-    blocks = blocks or [spark.sparkContext.broadcast(PatternBlock([(None, "")], window))]
-    for k, block in enumerate(blocks):
-        last = k == len(blocks) - 1
-        state = state.mapInArrow(_searcher(block, len(kept), last),
-                                 T.StructType([*kept, *FOUND]) if last else carried)
-    return state
+    blocks = _pattern_blocks(benchmark, item, item_text, window, block_bytes)
+    block = next(blocks, None) or PatternBlock([(None, "")], window)
+    while following := next(blocks, None):
+        # What is found so far is stored, so that no worker ever holds more than one block.
+        sent = spark.sparkContext.broadcast(block)
+        state = materialize(state.mapInArrow(_searcher(sent, len(kept), False), carried), "benchmark-words")
+        sent.destroy()
+        block = following
+    return state.mapInArrow(_searcher(spark.sparkContext.broadcast(block), len(kept), True), T.StructType([*kept, *FOUND]))
 
 
 def _searcher(block, n_kept: int, last: bool):
