@@ -9,12 +9,60 @@ planner may split the edges of a hub, and a lost executor costs one step at most
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklake.session import materialize
 
 
+#: Links that a task holds at once when it thins them out.
+LINKS_AT_ONCE = 1 << 20
+
+
+def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Smallest position reachable from each of ``n`` positions by the links (a, b)."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def thin_out(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Joins the same nodes by fewer links: of those that a task holds at once, each node keeps one, to a node of its group.
+
+    ``links`` has two columns of one type, without nulls.
+    """
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= at_once:
+                yield hung(held)
+                held = []
+        if held:
+            yield hung(held)
+
+    def hung(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        nodes = pa.concat_arrays([b.column(k) for k in (0, 1) for b in held]).dictionary_encode()
+        at = nodes.indices.to_numpy()
+        root = forest(at[:len(at) // 2], at[len(at) // 2:], len(nodes.dictionary))
+        moved = np.flatnonzero(root != np.arange(len(root)))
+        return pa.RecordBatch.from_arrays([nodes.dictionary.take(pa.array(root[moved])), nodes.dictionary.take(pa.array(moved))],
+                                          names=held[0].schema.names)
+
+    return links.mapInArrow(thin, links.schema)
+
+
 def _hang_on_smallest(edges: DataFrame) -> DataFrame:
     """Edges (node, near) with the smallest of the node and all that is near it."""
     least = materialize(edges.groupBy("node").agg(F.min("near").alias("least")), "star-least")

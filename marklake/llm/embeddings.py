@@ -9,7 +9,9 @@ it has met any vector at the least cosine.  Vectors for which that is not yet li
 enough go through further passes among themselves, or are all compared with one
 another once that costs less.  Pairs that reach the wanted cosine are united over all
 passes.  A group can have more members than a window, so links are counted in a last
-step that compares the members of each group with one another, in tiles of bounded size.
+step.  Members so close to the middle of a large group that any two of them must be
+linked are counted without comparing them; the others are compared with all members, in
+tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marklake.llm.components import connected_components
+from marklake.llm.components import connected_components, forest
 from marklake.session import materialize
 
 LEAST_COSINE = 0.9
@@ -82,20 +86,6 @@ def _project(first_pass: int, passes: int, seed: int):
     return run
 
 
-def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Smallest position reachable from each of ``n`` positions by the links (a, b)."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _stay_together(vectors: np.ndarray, nth: np.ndarray, cosine: float, seed: int) -> np.ndarray:
     """Chance that a vector at ``cosine`` in a random direction shares the first 0, 1, 2, ... bits of each key.
 
@@ -146,7 +136,7 @@ def _compare_neighbours(cosine: float, window: int, seed: int):
                 alike = _alike(vectors[new:], vectors, lengths[new:], lengths, cosine) & (nth[new:, None] == nth)
                 a, b = np.nonzero(alike)
                 near = (b < a + new) & (a + new - b <= window)
-                root = _forest(a[near] + new, b[near], len(joined))
+                root = forest(a[near] + new, b[near], len(joined))
                 hung = np.flatnonzero(root != np.arange(len(joined)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[root[hung]]), pa.array(ids[hung]), pa.nulls(len(hung), pa.float64())], names=names)
                 seen.append((ids[new:], nth[new:], block["key"].to_numpy(), _stay_together(vectors[new:], nth[new:], cosine, seed)))
@@ -184,7 +174,7 @@ def _find_links(cosine: float):
         left = np.flatnonzero(tile == rows["one"][0].as_py())
         right = np.flatnonzero(tile == rows["other"][0].as_py())
         a, b = np.nonzero(_alike(vectors[left], vectors[right], lengths[left], lengths[right], cosine))
-        root = _forest(left[a], right[b], len(ids))
+        root = forest(left[a], right[b], len(ids))
         hung = np.flatnonzero(root != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[root[hung]]), pa.array(ids[hung])], names=["a", "b"])
     return find
@@ -207,10 +197,59 @@ def _each_meeting(handle):
     return run
 
 
+def _sum_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums the unit vectors of each component in a batch."""
+    for batch in batches:
+        component, at = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+        widths = np.array(batch.column(1).value_lengths(), np.int64)
+        sums, width = np.zeros((len(component), widths.max(initial=0))), np.zeros(len(component), np.int64)
+        np.add.at(sums, at, _vectors(batch.column(1))[0])
+        width[at] = widths
+        yield pa.RecordBatch.from_arrays([pa.array(component), pa.array([s[:w] for s, w in zip(sums, width)], pa.list_(pa.float64()))],
+                                         names=["component", "direction"])
+
+
+def _mark_inner(cosine: float):
+    """Marks members within half the angle of a link from the middle of their group: any two of them are linked."""
+    least = math.sqrt((1 + cosine) / 2) + 1e-9
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (vectors, _), (middles, _) = _vectors(batch.column(3)), _vectors(batch.column(4))
+            inner = (vectors * middles).sum(axis=1) >= least
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(inner)], names=["component", "id", "copies", "inner"])
+    return run
+
+
+def _members(vectors: DataFrame, groups: DataFrame, cosine: float, tile: int) -> DataFrame:
+    """Members of all groups with the tiles they are dealt to and the number of tiles these meet.
+
+    ``sure`` counts the links that need no comparison, copies of the member itself aside.
+    The first tiles of a group hold its outer members and meet all others; the tiles of
+    inner members meet only these.
+    """
+    grouped = vectors.join(groups, vectors["id"] == groups["node"]).select("component", "id", "copies", "vector")
+    large = materialize(groups.groupBy("component").count().where(F.col("count") > tile).select("component"), "large-groups")
+    middles = materialize(
+        grouped.select("component", "vector").join(large, "component").mapInArrow(_sum_directions, "component long, direction array<double>")
+        .groupBy("component").agg(vector_to_array(Summarizer.sum(array_to_vector("direction"))).alias("middle")), "group-middles")
+    marked = grouped.join(middles, "component").select("component", "id", "copies", "vector", "middle")
+    inner = materialize(marked.mapInArrow(_mark_inner(cosine), "component long, id long, copies long, inner boolean").where("inner"), "inner-members")
+    counts = materialize(groups.groupBy("component").agg(F.count("*").alias("all")).join(
+        inner.groupBy("component").agg(F.count("*").alias("n_inner"), F.sum("copies").alias("inner_copies")), "component", "left")
+        .select("component", F.ceil((F.col("all") - F.coalesce("n_inner", F.lit(0))) / tile).alias("outer_tiles"),
+                F.ceil(F.coalesce("n_inner", F.lit(0)) / tile).alias("inner_tiles"), "inner_copies"), "group-tiles")
+    own = F.when(F.col("inner"), F.col("inner_tiles")).otherwise(F.col("outer_tiles"))
+    return (grouped.join(inner.select("id", "inner"), "id", "left").join(counts, "component")
+            .withColumn("tile", F.pmod(F.xxhash64("id"), own) + F.when(F.col("inner"), F.col("outer_tiles")).otherwise(0))
+            .withColumn("meets", F.col("outer_tiles") + F.when(F.col("inner"), 0).otherwise(F.col("inner_tiles")))
+            .withColumn("sure", F.when(F.col("inner"), F.col("inner_copies") - F.col("copies")).otherwise(0)))
+
+
 def _meetings(members: DataFrame) -> DataFrame:
-    """Brings every two of the ``tiles`` of each component together; members are dealt to tiles by a hash of the id."""
-    met = (members.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
-           .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    """Brings each ``tile`` of a component together with the first ``meets`` tiles of it."""
+    met = (members.where("meets > 0")
+           .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("meets") - 1)))
            .select("component", F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("other"),
                    "tile", "id", "copies", "vector"))
     return met.repartition("component", "one", "other").sortWithinPartitions("component", "one", "other")
@@ -243,7 +282,8 @@ def _links(vectors: DataFrame, cosine: float, window: int, recall: float, tile:
         count, needed = left.agg(F.count("*"), F.coalesce(F.percentile_approx(more, 0.5), F.lit(0))).first()
     if count:
         tiles = max(math.ceil(count / tile), min(16, math.ceil(count / window)))
-        crowd = left.withColumn("component", F.lit(0).cast("long")).withColumn("tiles", F.lit(tiles).cast("long"))
+        crowd = (left.withColumn("component", F.lit(0).cast("long")).withColumn("meets", F.lit(tiles).cast("long"))
+                 .withColumn("tile", F.pmod(F.xxhash64("id"), "meets")))
         found.append(_meetings(crowd).mapInArrow(_each_meeting(_find_links(cosine)), "a long, b long"))
     return reduce(DataFrame.unionByName, found) if found else vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))
 
@@ -267,9 +307,9 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", vector:
         F.min(vec_id).cast("long").alias("id"), F.count("*").alias("copies"), F.first(values).alias("vector")), "vectors")
     links = _links(vectors, cosine, window, recall, tile, seed)
     groups = materialize(connected_components(links, "a", "b"), "vector-groups")
-    sizes = materialize(groups.groupBy("component").agg(F.ceil(F.count("*") / tile).alias("tiles")), "vector-group-sizes")
-    members = vectors.join(groups, vectors["id"] == groups["node"]).join(sizes, "component")
+    members = _members(vectors, groups, cosine, tile)
     counted = (_meetings(members).mapInArrow(_each_meeting(_count_links(cosine)), "id long, links long")
+               .unionByName(members.where("sure > 0").select("id", F.col("sure").alias("links")))
                .groupBy("id").agg(F.sum("links").alias("links")))
     known = materialize(vectors.drop("vector").join(groups, vectors["id"] == groups["node"], "left").drop("node")
                         .join(counted, "id", "left"), "vector-links")

@@ -5,8 +5,11 @@ their eight bytes in common, each in its place.  The fingerprints are therefore
 posted in an inverted index under bytes with their positions.  Single bytes make
 long lists, so a posting holds four of them: the positions whose numbers xor to
 zero form 14 such sets, and every five positions contain exactly one of them.
+A list that is still long is split once more, by each of the four bytes that its key
+leaves open: two close fingerprints share at least one of these as well.
 For two fingerprints that meet in a posting the shared bytes are tallied, pairs
 below the guaranteed minimum are dropped, and the bits of the others compared.
+Only as many links leave a task as join its fingerprints into the same groups.
 """
 
 from __future__ import annotations
@@ -21,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from marklake.llm.components import connected_components
+from marklake.llm.components import connected_components, thin_out
 from marklake.llm.words import SPACED, find_words, ragged, text_chunks
 from marklake.session import materialize
 
 SHINGLE = 3
 MOST_BITS = 3
 SEED = 42
+#: Fingerprints in a list from which on it is split by a fifth byte.
+LONG_LIST = 1000
 POSTED = [p for p in combinations(range(8), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
 
 
@@ -67,19 +72,27 @@ def _byte(bits: Column, position: int) -> Column:
     return F.shiftrightunsigned(bits, 8 * position).bitwiseAND(255)
 
 
-def _postings(prints: DataFrame, prefix: str) -> DataFrame:
+def _postings(prints: DataFrame, long_list: int) -> DataFrame:
+    """Rows (``key``, ``bits``, ``id``): the fingerprints of each list of the index."""
     keys = [F.lit(k << 32).bitwiseOR(sum((F.shiftleft(_byte(F.col("bits"), p), 8 * i) for i, p in enumerate(places)),
                                          F.lit(0).cast("long")))
             for k, places in enumerate(POSTED)]
-    return prints.select(F.explode(F.array(*keys)).alias(f"{prefix}_key"),
-                         F.col("bits").alias(f"{prefix}_bits"), F.col("id").alias(f"{prefix}_id"))
+    posted = prints.select(F.explode(F.array(*keys)).alias("key"), "bits", "id")
+    long = materialize(posted.groupBy("key").count().where(F.col("count") >= long_list).select(F.col("key").alias("long")), "long-lists")
+    left_open = F.array(*(F.array(*(F.lit(p) for p in range(8) if p not in places)) for places in POSTED))
+    finer = F.transform(F.get(left_open, F.shiftright("key", 32).cast("int")), lambda p: (
+        F.col("key") + (p + 1) * F.lit(1 << 36)
+        + F.call_function("shiftrightunsigned", F.col("bits"), 8 * p).bitwiseAND(255) * F.lit(1 << 40)))
+    return (posted.join(long, F.col("key") == F.col("long"), "left")
+            .select(F.explode(F.when(F.col("long").isNull(), F.array("key")).otherwise(finer)).alias("key"), "bits", "id"))
 
 
-def close_prints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+def close_prints(prints: DataFrame, most_bits: int = MOST_BITS, long_list: int = LONG_LIST) -> DataFrame:
     """Pairs (``a_id``, ``b_id``) of distinct fingerprints at most ``most_bits`` apart; pairs may repeat."""
     if not 0 <= most_bits <= 3:
         raise ValueError("the index guarantees pairs up to 3 bits apart")
-    a, b = _postings(prints, "a"), _postings(prints, "b")
+    postings = _postings(prints, long_list)
+    a, b = (postings.toDF(*(f"{side}_{c}" for c in postings.columns)) for side in "ab")
     unlike = F.col("a_bits").bitwiseXOR(F.col("b_bits"))
     shared = sum(((_byte(unlike, p) == 0).cast("int") for p in range(8)), F.lit(0))
     return a.join(b, (F.col("a_key") == F.col("b_key")) & (F.col("a_bits") < F.col("b_bits"))
@@ -99,7 +112,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     """
     marked = materialize(with_fingerprints(docs, doc_id, text, shingle), "fingerprints")
     prints = materialize(marked.groupBy("bits").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    components = connected_components(close_prints(prints.where("id is not null"), most_bits), "a_id", "b_id")
+    components = connected_components(thin_out(close_prints(prints.where("id is not null"), most_bits)), "a_id", "b_id")
     groups = materialize(prints.join(components, prints["id"] == components["node"], "left")
                          .select("bits", F.coalesce("component", "id").alias("component_id")), "fingerprint-groups")
     return marked.join(groups, "bits").select(
