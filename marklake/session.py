@@ -84,6 +84,12 @@ def materialize(df, label: str):
     return spark.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote in this run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def materialize_last(df, label: str, since: int):
     """Like :func:`materialize`, and then removes the tables that it wrote after the first ``since``.
 
@@ -91,11 +97,8 @@ def materialize_last(df, label: str, since: int):
     ``since`` from :func:`tables_written` before the job begins.
     """
     done = materialize(df, label)
-    session = df.sparkSession
-    jvm, conf = session._jvm, session._jsc.hadoopConfiguration()
     for path in _WRITTEN[since:-1]:
-        place = jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(conf).delete(place, True)
+        remove_folder(df.sparkSession, path)
     del _WRITTEN[since:-1]
     return done
 

@@ -92,3 +92,22 @@ def test_reports_of_empty_feeds_are_empty(spark, small_dir, tmp_path):
     scan_table(spark, small_dir, "grade_records").limit(0).write.parquet(str(tmp_path / "grade_records.parquet"))
     job.run(mark_stream(spark, str(tmp_path)))
     assert job.result().count() == job.current().count() == 0
+
+
+def test_batches_keep_no_rows_in_worker_memory_and_touch_only_their_years(spark, small_dir, tmp_path):
+    job = MarkStreamJob(spark, str(tmp_path / "state"), reports.semester_pass_rate)
+    feed = tmp_path / "feed"
+    records = scan_table(spark, small_dir, "grade_records")
+    records.write.parquet(str(feed / "all"))
+    job.run(mark_stream(spark, str(feed), "*"))
+    before = set(job.current().inputFiles())
+    year = records.agg({"year": "max"}).first()[0]
+    records.where(f"year = {year}").write.parquet(str(feed / "later"))
+    job = MarkStreamJob(spark, job.root, job.report)
+    job.run(mark_stream(spark, str(feed), "*"))
+    assert {f.split("part=")[1][:4] for f in before ^ set(job.current().inputFiles())} == {str(year)}
+    # Rows in force are a stored table, not state that every worker must hold.
+    assert not os.path.exists(f"{job.checkpoint}/state")
+    want = marks_in_force(records)
+    assert_same_rows(job.current().toPandas().sort_index(axis=1), want.toPandas().sort_index(axis=1))
+    assert_same_rows(job.result().toPandas(), reports.semester_pass_rate(want).toPandas())
