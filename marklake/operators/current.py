@@ -4,9 +4,11 @@ A key (year, semester, student_id, course_id) can be recorded several
 times: corrections, redeliveries and late rows.  The mark in force is the
 latest recording, and among recordings at the same instant the larger
 mark.  That rule is a maximum over (recorded_at, grade_centi), so it is a
-single hash aggregate with map-side combining (over a packed decimal, see
-``functions.expressions.pack_time_int``): redeliveries collapse before the
-shuffle and input order never matters.
+hash aggregate (over a packed decimal, see ``functions.expressions.pack_time_int``)
+and input order never matters.  Few keys are recorded twice, so combining rows
+before the shuffle would fill memory with nearly every row and save nothing:
+the recordings are dealt by student instead.  All marks of a student then stay
+together, which spares later sums per student most of their own shuffle.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def marks_in_force(records: DataFrame, cutoff: dt.datetime | str | None = None)
     reproduces the marks as they stood then.
     """
     latest = F.max(pack_time_int("recorded_at", "grade_centi")).alias("_m")
-    return (_with_marks(records, cutoff)
+    return (_with_marks(records, cutoff).select(*MARK_KEY, "recorded_at", "grade_centi").repartition("student_id")
             .groupBy(*MARK_KEY).agg(latest)
             .select(*MARK_KEY, unpack_int("_m").alias("grade_centi"),
                     unpack_time("_m").alias("recorded_at")))

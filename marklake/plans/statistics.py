@@ -204,9 +204,10 @@ def pass_risk_model(spark: SparkSession, base_dir: str,
     from marklake.operators.risk import fit_and_score, mark_features
     t = Tables(spark, base_dir)
     # Features read the marks several times; write them once.
-    marks = materialize(_marks(spark, base_dir), "risk-marks")
+    marks = materialize(_marks(spark, base_dir).drop("recorded_at"), "risk-marks")
     known = lookups.course_name_asof(marks, t.course_versions)
-    features = mark_features(marks, t.student_programs, known)
+    # Training passes over the features many times; without a copy each pass would join them again.
+    features = materialize(mark_features(marks, t.student_programs, known), "risk-features")
     return fit_and_score(features, first_scored_year)
 
 
