@@ -85,7 +85,7 @@ def rerun_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     _store_reports(store, materialize(marks, "marks"), cells.decode_course_cells(t.course_cells)[0],
                    cells.decode_course_staff_cells(t.course_cells)[0], cells.decode_student_cells(t.student_cells),
                    OVERWRITE, reports.BOUNDED)
-    written = _store_reports(store, materialize(marks_in_force(t.grade_records), "marks"), t.course_versions,
+    written = _store_reports(store, materialize(marks_in_force(t.grade_records).drop("recorded_at"), "marks"), t.course_versions,
                              t.course_staff, t.student_programs, UPSERT, reports.BOUNDED)
     stored = {name: store.read(name).count() for name in REPORTS}
     return spark.createDataFrame([(name, written[name], stored[name] - written[name], stored[name]) for name in REPORTS],
