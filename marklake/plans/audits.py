@@ -59,10 +59,12 @@ def report_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
                 qualifier = F.col("student_id")
             value = F.col(FIGURES.get(report, "pass_rate")).cast("double")
             part = rows.select(F.lit(report).alias("report"), row_key.alias("row_key"), qualifier.alias("qualifier"),
-                               *[(value if c == run else F.lit(None).cast("double")).alias(c) for c in ("old_value", "new_value")])
+                               F.lit(run == "old_value").alias("published"), value.alias("value"))
             figures = part if figures is None else figures.unionByName(part)
-    return (figures.groupBy("report", "row_key", "qualifier")
-            .agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+    # A figure has one row a run, so there is nothing to combine before the shuffle.
+    return (figures.repartition("row_key", "qualifier").groupBy("report", "row_key", "qualifier")
+            .agg(F.max(F.when(F.col("published"), F.col("value"))).alias("old_value"),
+                 F.max(F.when(~F.col("published"), F.col("value"))).alias("new_value"))
             .where("old_value != new_value"))
 
 
