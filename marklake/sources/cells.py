@@ -38,10 +38,12 @@ def latest_cells(cells: DataFrame, key: Sequence[str] = CELL_KEY) -> DataFrame:
     """The version in force of each cell: the latest ``written_at``.
 
     Versions sharing a ``written_at`` are copies of each other; the larger
-    value is taken so the result never depends on input order.
+    value is taken so the result never depends on input order.  Cells are dealt
+    by row key first, so that they are sorted once, after the shuffle, and not
+    before it as well.
     """
     latest = F.max(F.struct("written_at", "value")).alias("_v")
-    return (cells.groupBy(*key).agg(latest)
+    return (cells.select(*key, "written_at", "value").repartition(key[0]).groupBy(*key).agg(latest)
             .select(*key, F.col("_v.value").alias("value"),
                     F.col("_v.written_at").alias("written_at")))
 
