@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marklake.operators import current
 from marklake.plans import encode, jobs, reports
 from marklake.plans.reports import BOUNDED
-from marklake.schemas import CELL_KEY
+from marklake.schemas import CELL_KEY, MARK_KEY
 from marklake.session import materialize, scratch_path
 from marklake.sources.store import OVERWRITE, TableStore, default_store_root, read_existing
 from marklake.sources import cells as cellops
@@ -94,7 +94,8 @@ def typed_reports(spark: SparkSession, base_dir: str, marks: DataFrame | None =
     two other reports are built on them.
     """
     t = Tables(spark, base_dir)
-    marks = materialize(current.marks_in_force(t.grade_records) if marks is None else marks, "marks-in-force")
+    marks = current.marks_in_force(t.grade_records) if marks is None else marks
+    marks = materialize(marks.select(*MARK_KEY, "grade_centi"), "marks-in-force")
     transcripts = materialize(reports.student_transcripts(marks, t.course_versions, BOUNDED),
                               "transcripts")
     rates = materialize(reports.course_year_pass_rate(marks, t.course_versions), "course-year")
