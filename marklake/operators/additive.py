@@ -55,10 +55,11 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
     by_student = Window.partitionBy("student_id")
     # Marks with their student's count and mean, hash-partitioned and sorted
     # by student: every per-student step below runs without a shuffle.
-    # Without an explicit count, adaptive execution sizes the partitions.
-    by_key = ((marks.select("student_id", "course_id", g).repartition(partitions, "student_id"))
-              if partitions else marks.select("student_id", "course_id", g).repartition("student_id"))
-    m = (by_key.sortWithinPartitions("student_id")
+    # Marks in force are dealt by student already; other marks are by the window.
+    by_key = marks.select("student_id", "course_id", g)
+    if partitions:
+        by_key = by_key.repartition(partitions, "student_id")
+    m = (by_key
          .withColumn("inv_n", F.lit(1.0) / F.count(F.lit(1)).over(by_student))
          .withColumn("gbar", F.avg("g").over(by_student))
          .persist())
