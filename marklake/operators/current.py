@@ -3,12 +3,15 @@
 A key (year, semester, student_id, course_id) can be recorded several
 times: corrections, redeliveries and late rows.  The mark in force is the
 latest recording, and among recordings at the same instant the larger
-mark.  That rule is a maximum over (recorded_at, grade_centi), so it is a
-hash aggregate (over a packed decimal, see ``functions.expressions.pack_time_int``)
-and input order never matters.  Few keys are recorded twice, so combining rows
+mark.  That rule is a maximum over (recorded_at, grade_centi), so input order
+never matters.  Few keys are recorded twice, so combining rows
 before the shuffle would fill memory with nearly every row and save nothing:
 the recordings are dealt by student instead.  All marks of a student then stay
 together, which spares later sums per student most of their own shuffle.
+Each task sorts its share by key once and takes the maxima in passing.  A hash
+table would hold nearly every row as well, in several times the memory.  The
+marks come out in the order of their keys, so tables partitioned by year need
+no further sort and their columns compress better.
 """
 
 from __future__ import annotations
@@ -37,11 +40,11 @@ def marks_in_force(records: DataFrame, cutoff: dt.datetime | str | None = None)
     a mark.  With ``cutoff`` only recordings at or before it count, which
     reproduces the marks as they stood then.
     """
-    latest = F.max(pack_time_int("recorded_at", "grade_centi")).alias("_m")
+    # A recording without a time never counts as the latest one.
+    latest = F.max(F.when(F.col("recorded_at").isNotNull(), F.struct("recorded_at", "grade_centi"))).alias("_m")
     return (_with_marks(records, cutoff).select(*MARK_KEY, "recorded_at", "grade_centi").repartition("student_id")
             .groupBy(*MARK_KEY).agg(latest)
-            .select(*MARK_KEY, unpack_int("_m").alias("grade_centi"),
-                    unpack_time("_m").alias("recorded_at")))
+            .select(*MARK_KEY, "_m.grade_centi", "_m.recorded_at"))
 
 
 def mark_keys(records: DataFrame, columns: list[str],

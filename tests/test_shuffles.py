@@ -26,3 +26,8 @@ def test_risk_model_trains_on_stored_features(spark, small_dir, monkeypatch):
 
 def test_cells_are_sorted_once(spark, small_dir):
     assert plan(latest_cells(scan_table(spark, small_dir, "grade_cells"))).count("Sort [") == 1
+
+
+def test_marks_in_force_are_sorted_once_and_fill_no_hash_table(spark, small_dir):
+    text = plan(marks_in_force(scan_table(spark, small_dir, "grade_records")))
+    assert text.count("Sort [") == 1 and "HashAggregate" not in text
