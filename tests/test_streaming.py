@@ -111,3 +111,14 @@ def test_batches_keep_no_rows_in_worker_memory_and_touch_only_their_years(spark,
     want = marks_in_force(records)
     assert_same_rows(job.current().toPandas().sort_index(axis=1), want.toPandas().sort_index(axis=1))
     assert_same_rows(job.result().toPandas(), reports.semester_pass_rate(want).toPandas())
+
+
+def test_stored_marks_lie_in_key_order(spark, small_dir, tmp_path):
+    job = MarkStreamJob(spark, str(tmp_path / "state"))
+    job.run(mark_stream(spark, small_dir))
+    files = list((tmp_path / "state" / "marks" / "rows").rglob("*.parquet"))
+    assert files
+    for path in files:
+        stored = pq.ParquetFile(path).read(["semester", "student_id", "course_id"]).to_pylist()
+        keys = [tuple(row.values()) for row in stored]
+        assert keys == sorted(keys)
