@@ -122,3 +122,14 @@ def test_second_rerun_of_reports_changes_no_table(spark, small_dir):
         seen.append({name: table_rows(store, name) for name in REPORT_KEYS} | {"written": written})
     assert seen[0] == seen[1] and ("03", 1999, 0.25) in seen[1]["semester_pass_rate"]
     assert written["semester_pass_rate"] == len(seen[1]["semester_pass_rate"]) - 1
+
+
+def test_reports_read_marks_stored_in_key_order(spark, small_dir, tmp_path):
+    import pyarrow.parquet as pq
+    from marklake.plans.batch import run_all_reports
+    run_all_reports(spark, small_dir, str(tmp_path))
+    files = list((tmp_path / "current_grades").rglob("*.parquet"))
+    assert files
+    for path in files:
+        keys = [tuple(row.values()) for row in pq.ParquetFile(path).read(["year", "semester", "student_id", "course_id"]).to_pylist()]
+        assert keys == sorted(keys)
