@@ -11,13 +11,17 @@ positive-definite system over courses only:
 
     (n_c + 1) d_c - sum_{marks m of c} D_s(m) / n_s(m) = sum_{marks m of c} (g_m - G_s / n_s)
 
-solved with Jacobi-preconditioned conjugate gradients.  Each product with
-the matrix is two aggregations over the marks (per student, then per
-course).  The marks are hash-partitioned by student and persisted once,
-so the per-student steps never shuffle them again and each iteration
-shuffles only per-course partial sums.  Course vectors are small tables,
-written to the work folder every iteration to keep lineage short; only
-scalars (dot products and moments) reach the driver.
+solved with Jacobi-preconditioned conjugate gradients.  The matrix has one
+entry for every two courses that share a student:
+
+    w[c, c'] = sum over students s of n_sc n_sc' / n_s
+
+with ``n_sc`` marks of student s in course c.  It is summed from the marks once
+and stored, so an iteration reads the pairs of courses and never the marks.
+The marks are hash-partitioned by student and persisted, so no step per student
+shuffles them again.  Course vectors are small tables, written to the work
+folder every iteration to keep lineage short; only scalars (dot products and
+moments) reach the driver.
 """
 
 from __future__ import annotations
@@ -33,6 +37,25 @@ def _sums(df: DataFrame, **exprs: F.Column) -> dict[str, float]:
     return {k: float(row[k] or 0.0) for k in exprs}
 
 
+def shared_students(m: DataFrame) -> DataFrame:
+    """(course_id, other, weight): the matrix entries of every two courses that share a student.
+
+    ``m`` holds the marks with ``inv_n``, one over their student's number of marks.
+    """
+    taken = (m.where(F.col("course_id").isNotNull()).groupBy("student_id", "course_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.first("inv_n").alias("inv_n")))
+    students = taken.groupBy("student_id").agg(F.first("inv_n").alias("inv_n"),
+                                               F.sort_array(F.collect_list(F.struct("course_id", "n"))).alias("courses"))
+    # The matrix is symmetric: each course meets itself and the later ones of its student.
+    pairs = (students.select("inv_n", "courses", F.posexplode("courses").alias("_at", "a"))
+             .select("inv_n", "a", F.explode(F.slice("courses", F.col("_at") + 1, F.size("courses"))).alias("b"))
+             .groupBy(F.col("a.course_id").alias("a"), F.col("b.course_id").alias("b"))
+             .agg(F.sum(F.col("a.n") * F.col("b.n") * F.col("inv_n")).alias("weight")))
+    ab, ba = (F.struct(F.col(x).alias("course_id"), F.col(y).alias("other")) for x, y in ("ab", "ba"))
+    both = F.when(F.col("a") == F.col("b"), F.array(ab)).otherwise(F.array(ab, ba))
+    return pairs.select(F.explode(both).alias("_pair"), "weight").select("_pair.*", "weight")
+
+
 def fit_abilities(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
                   partitions: int | None = None) -> DataFrame:
     """One row per student: ``student_id``, ``ability``, ``marks``."""
@@ -63,10 +86,8 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
          .withColumn("inv_n", F.lit(1.0) / F.count(F.lit(1)).over(by_student))
          .withColumn("gbar", F.avg("g").over(by_student))
          .persist())
-    pair = (m.groupBy("student_id", "course_id")
-            .agg(F.count(F.lit(1)).alias("n_sc"), F.first("inv_n").alias("inv_n")))
-    self_weight = pair.groupBy("course_id").agg(
-        F.sum(F.col("n_sc") * F.col("n_sc") * F.col("inv_n")).alias("_self"))
+    shared = materialize(shared_students(m), "shared-students")
+    self_weight = shared.where(F.col("course_id") == F.col("other")).select("course_id", F.col("weight").alias("_self"))
     courses = (m.groupBy("course_id")
                .agg(F.count(F.lit(1)).alias("n_c"), F.sum(F.col("g") - F.col("gbar")).alias("b"))
                .join(self_weight, "course_id")
@@ -77,9 +98,7 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
     def spread(vec: DataFrame) -> DataFrame:
         """(course_id, _t) with _t = sum over marks of the course of D_s / n_s,
         where D_s sums ``_v`` over the student's marks."""
-        per_mark = (m.join(vec, "course_id")
-                    .withColumn("_D", F.sum("_v").over(by_student)))
-        return per_mark.groupBy("course_id").agg(F.sum(F.col("_D") * F.col("inv_n")).alias("_t"))
+        return shared.join(vec, "other").groupBy("course_id").agg(F.sum(F.col("weight") * F.col("_v")).alias("_t"))
 
     # x = 0, r = b, z = r / diag, p = z
     v = courses.select("course_id", "n_c", "diag", F.lit(0.0).alias("x"),
@@ -89,7 +108,7 @@ def fit_additive(marks: DataFrame, tol: float = 1e-9, max_iter: int = 500,
     for _ in range(max_iter):
         if b_norm == 0.0 or rr ** 0.5 <= tol * b_norm:
             break
-        t = spread(v.select("course_id", F.col("p").alias("_v")))
+        t = spread(v.select(F.col("course_id").alias("other"), F.col("p").alias("_v")))
         w = (v.join(t, "course_id", "left")
              .withColumn("q", (F.col("n_c") + 1) * F.col("p") - F.coalesce("_t", F.lit(0.0)))
              .drop("_t"))

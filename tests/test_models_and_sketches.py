@@ -4,6 +4,7 @@ additive model against a dense solve, the risk model against a majority guess.""
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marklake.plans import jobs, statistics
@@ -71,3 +72,13 @@ def test_risk_model_beats_majority_guess(spark, medium_dir):
     majority = max(scored.passed.mean(), 1 - scored.passed.mean())
     assert accuracy > majority + 0.05
     assert scored.pass_probability.between(0, 1).all()
+
+
+def test_courses_meet_once_for_all_iterations(spark):
+    from marklake.operators.additive import shared_students
+    marks = [("s1", "A", 1 / 3), ("s1", "A", 1 / 3), ("s1", "B", 1 / 3), ("s2", "B", 0.5), ("s2", None, 0.5), (None, "A", 0.5), (None, "C", 0.5)]
+    got = {(r.course_id, r.other): r.weight for r in
+           shared_students(spark.createDataFrame(marks, "student_id string, course_id string, inv_n double")).collect()}
+    want = {("A", "A"): 4 / 3 + 0.5, ("A", "B"): 2 / 3, ("B", "A"): 2 / 3, ("B", "B"): 1 / 3 + 0.5,
+            ("A", "C"): 0.5, ("C", "A"): 0.5, ("C", "C"): 0.5}
+    assert got == pytest.approx(want)
