@@ -33,18 +33,25 @@ def _with_marks(records: DataFrame, cutoff: dt.datetime | str | None) -> DataFra
     return rows
 
 
-def marks_in_force(records: DataFrame, cutoff: dt.datetime | str | None = None) -> DataFrame:
+def marks_in_force(records: DataFrame, cutoff: dt.datetime | str | None = None,
+                   earlier: dt.datetime | str | None = None) -> DataFrame:
     """One row per mark key: the latest recording, the larger mark on a tie.
 
     Rows without a mark are ignored, so a later empty recording never erases
     a mark.  With ``cutoff`` only recordings at or before it count, which
-    reproduces the marks as they stood then.
+    reproduces the marks as they stood then.  With ``earlier`` each row also has
+    ``earlier_grade``, the key's mark as it stood at that time or null if it had
+    none, so that two states of the marks cost one pass over the feed.
     """
+    recording = F.struct("recorded_at", "grade_centi")
     # A recording without a time never counts as the latest one.
-    latest = F.max(F.when(F.col("recorded_at").isNotNull(), F.struct("recorded_at", "grade_centi"))).alias("_m")
+    states = [F.max(F.when(F.col("recorded_at").isNotNull(), recording)).alias("_m")]
+    columns = [*MARK_KEY, "_m.grade_centi", "_m.recorded_at"]
+    if earlier is not None:
+        states.append(F.max(F.when(F.col("recorded_at") <= F.lit(earlier).cast("timestamp"), recording)).alias("_e"))
+        columns.append(F.col("_e.grade_centi").alias("earlier_grade"))
     return (_with_marks(records, cutoff).select(*MARK_KEY, "recorded_at", "grade_centi").repartition("student_id")
-            .groupBy(*MARK_KEY).agg(latest)
-            .select(*MARK_KEY, "_m.grade_centi", "_m.recorded_at"))
+            .groupBy(*MARK_KEY).agg(*states).select(*columns))
 
 
 def mark_keys(records: DataFrame, columns: list[str],

@@ -48,12 +48,16 @@ def report_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Figures of the reports as published at the cutoff that later marks and corrections changed.
 
     A figure is named by report, row key and qualifier of its store cell; in rankings it
-    is a student's position.  Both runs meet in one aggregate, so no figure is joined.
+    is a student's position.  One pass over the feed gives the marks of both runs, and
+    both meet in one aggregate, so no figure is joined.
     """
-    records = Tables(spark, base_dir).grade_records
+    present = materialize(marks_in_force(Tables(spark, base_dir).grade_records, earlier=jobs.AS_OF_CUTOFF)
+                          .drop("recorded_at"), "marks-in-force")
+    published = materialize(present.where("earlier_grade is not null")
+                            .select(*MARK_KEY, F.col("earlier_grade").alias("grade_centi")), "published-marks")
     figures = None
-    for run, cutoff in (("old_value", jobs.AS_OF_CUTOFF), ("new_value", None)):
-        for report, rows in cell_jobs.typed_reports(spark, base_dir, marks_in_force(records, cutoff)).items():
+    for run, marks in (("old_value", published), ("new_value", present)):
+        for report, rows in cell_jobs.typed_reports(spark, base_dir, marks).items():
             row_key, qualifier = cell_key(report)
             if report == "program_student_ranking":
                 qualifier = F.col("student_id")

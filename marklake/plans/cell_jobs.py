@@ -87,28 +87,31 @@ def merge_records_into_grade_store(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def typed_reports(spark: SparkSession, base_dir: str, marks: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven reports over one written copy of ``marks``, by default the marks in force.
+    """The seven reports over ``marks``, a stored table; by default the marks in force, written first.
 
-    All seven read the marks, so they are computed once and written to the
-    work folder; transcripts and course-year rates are written too because
-    two other reports are built on them.
+    The marks are read three times: for the transcripts and for the totals per
+    student and term and per course and year, which give the other reports.
+    These three and the course-year rates are written to the work folder because
+    more than one report is built on each.
     """
     t = Tables(spark, base_dir)
-    marks = current.marks_in_force(t.grade_records) if marks is None else marks
-    marks = materialize(marks.select(*MARK_KEY, "grade_centi"), "marks-in-force")
+    if marks is None:
+        marks = materialize(current.marks_in_force(t.grade_records).select(*MARK_KEY, "grade_centi"), "marks-in-force")
     transcripts = materialize(reports.student_transcripts(marks, t.course_versions, BOUNDED),
                               "transcripts")
-    rates = materialize(reports.course_year_pass_rate(marks, t.course_versions), "course-year")
+    terms = materialize(reports.student_terms(marks), "student-terms")
+    years = materialize(reports.course_years(marks), "course-years")
+    rates = materialize(reports.course_year_pass_rate(years, t.course_versions, summed=True), "course-year")
     return {
         "student_transcripts": transcripts,
-        "semester_pass_rate": reports.semester_pass_rate(marks),
-        "course_pass_rate": reports.course_pass_rate(marks, t.course_versions),
+        "semester_pass_rate": reports.semester_pass_rate(terms, summed=True),
+        "course_pass_rate": reports.course_pass_rate(years, t.course_versions, summed=True),
         "course_year_pass_rate": rates,
         "program_course_averages": reports.program_course_averages(transcripts,
                                                                    t.student_programs),
         "instructor_pass_rates": reports.instructor_pass_rates(rates, t.course_staff, BOUNDED),
-        "program_student_ranking": reports.program_student_ranking(marks, t.student_programs,
-                                                                   BOUNDED),
+        "program_student_ranking": reports.program_student_ranking(terms, t.student_programs,
+                                                                   BOUNDED, summed=True),
     }
 
 

@@ -8,6 +8,10 @@ programs follow one of two rules, chosen with ``lookup``:
   as-of staff, exact student programs;
 * ``"ceiling"`` reproduces the legacy store's forward seek, which can borrow
   the next course's name or staff or the next student's program.
+
+Jobs that need several reports store ``student_terms`` and ``course_years``
+once and pass them, with ``summed``, in place of the marks; the marks
+themselves are then read once for each of the two and not for every report.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from marklake.functions.expressions import PASS_MARK
 from marklake.operators import lookups
 from marklake.operators.aggregates import (grouped_mean, grouped_pass_rate, member_pass_rate,
-                                           member_totals)
+                                           member_totals, pass_totals)
 from marklake.operators.ranking import rank_in_group
 from marklake.operators.reshape import fan_out
 from marklake.functions.expressions import exact_mean
@@ -57,9 +61,19 @@ def student_transcripts(marks: DataFrame, course_versions: DataFrame,
     return marks.join(names, ["course_id", "year"]).select(*TRANSCRIPT_COLUMNS)
 
 
-def semester_pass_rate(marks: DataFrame) -> DataFrame:
+def student_terms(marks: DataFrame) -> DataFrame:
+    """Totals of each student's marks per term: all that semester rates and rankings need."""
+    return member_totals(marks, ["year", "semester", "student_id"])
+
+
+def course_years(marks: DataFrame) -> DataFrame:
+    """Marks and passing marks per course and year: all that both course rates need."""
+    return pass_totals(marks, ["year", "course_id"])
+
+
+def semester_pass_rate(marks: DataFrame, summed: bool = False) -> DataFrame:
     """Share of students per term whose mean mark reaches the pass mark."""
-    return (member_pass_rate(marks, ["semester", "year"], "student_id")
+    return (member_pass_rate(marks, ["semester", "year"], "student_id", summed=summed)
             .select("semester", "year", "pass_rate"))
 
 
@@ -70,18 +84,18 @@ def exact_year_matches(marks: DataFrame, course_versions: DataFrame) -> DataFram
     return marks.join(names, ["course_id", "year"])
 
 
-def course_pass_rate(marks: DataFrame, course_versions: DataFrame) -> DataFrame:
+def course_pass_rate(marks: DataFrame, course_versions: DataFrame, summed: bool = False) -> DataFrame:
     """Share of passing marks per course and name over all years; marks match
     the version of exactly their year."""
     matched = exact_year_matches(marks, course_versions)
-    return grouped_pass_rate(matched, ["course_id", "course_name"]).select(
+    return grouped_pass_rate(matched, ["course_id", "course_name"], summed=summed).select(
         "course_id", "course_name", "pass_rate")
 
 
-def course_year_pass_rate(marks: DataFrame, course_versions: DataFrame) -> DataFrame:
+def course_year_pass_rate(marks: DataFrame, course_versions: DataFrame, summed: bool = False) -> DataFrame:
     """Share of passing marks per course and year, both semesters pooled."""
     matched = exact_year_matches(marks, course_versions)
-    return grouped_pass_rate(matched, ["year", "course_id", "course_name"]).select(
+    return grouped_pass_rate(matched, ["year", "course_id", "course_name"], summed=summed).select(
         "year", "course_id", "course_name", "pass_rate")
 
 
@@ -116,15 +130,15 @@ def instructor_pass_rates(course_year_rates: DataFrame, course_staff: DataFrame,
             .select("instructor", "course_id", "year", "course_name", "pass_rate"))
 
 
-def student_year_means(marks: DataFrame) -> DataFrame:
+def student_year_means(marks: DataFrame, summed: bool = False) -> DataFrame:
     """Integer total, count and exact mean of each student's marks per year."""
-    return (member_totals(marks, ["year", "student_id"])
+    return (member_totals(marks, ["year", "student_id"], summed=summed)
             .withColumn("avg_grade", exact_mean("total", "marks")))
 
 
 def program_student_ranking(marks: DataFrame, student_programs: DataFrame,
                             lookup: str = BOUNDED, limit: int | None = None,
-                            probes: DataFrame | None = None) -> DataFrame:
+                            probes: DataFrame | None = None, summed: bool = False) -> DataFrame:
     """Students ranked from 0 within each program and year by their mean over
     all marks of the year; equal means by ascending student_id.
 
@@ -135,7 +149,7 @@ def program_student_ranking(marks: DataFrame, student_programs: DataFrame,
     ``marks``.
     """
     _check_lookup(lookup)
-    means = student_year_means(marks)
+    means = student_year_means(marks, summed)
     if lookup == BOUNDED:
         programs = lookups.registered_programs(student_programs)
     else:
@@ -151,5 +165,6 @@ def program_student_ranking(marks: DataFrame, student_programs: DataFrame,
 __all__ = [
     "BOUNDED", "CEILING", "PASS_MARK", "student_transcripts", "semester_pass_rate",
     "course_pass_rate", "course_year_pass_rate", "program_course_averages",
-    "instructor_pass_rates", "program_student_ranking", "student_year_means",
+    "instructor_pass_rates", "program_student_ranking", "student_year_means", "student_terms",
+    "course_years",
 ]

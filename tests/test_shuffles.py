@@ -1,9 +1,12 @@
 """Plans that shuffle, sort or join large tables no more often than they need to."""
 
+import pytest
+
 from marklake.operators import risk
 from marklake.operators.aggregates import member_totals
 from marklake.operators.current import marks_in_force
-from marklake.plans import statistics
+from marklake.plans import audits, cell_jobs, reports, statistics
+from marklake.session import materialize
 from marklake.sources.cells import latest_cells
 from marklake.sources.tables import scan_table
 
@@ -31,3 +34,28 @@ def test_cells_are_sorted_once(spark, small_dir):
 def test_marks_in_force_are_sorted_once_and_fill_no_hash_table(spark, small_dir):
     text = plan(marks_in_force(scan_table(spark, small_dir, "grade_records")))
     assert text.count("Sort [") == 1 and "HashAggregate" not in text
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """Counts the tables written and results returned that read a given input or stored table."""
+    tables = []
+
+    def write(df, label):
+        tables.append(df)
+        return materialize(df, label)
+
+    for module in (audits, cell_jobs, reports):
+        monkeypatch.setattr(module, "materialize", write)
+    return lambda name, *results: sum(any(f"/{name}" in file for file in df.inputFiles()) for df in [*tables, *results])
+
+
+def test_restatements_read_the_feed_once_for_both_runs(spark, small_dir, reads):
+    result = audits.report_restatements(spark, small_dir)
+    assert reads("grade_records.parquet", result) == 1
+
+
+def test_reports_share_the_totals_of_the_marks(spark, small_dir, reads):
+    results = cell_jobs.typed_reports(spark, small_dir).values()
+    # Transcripts, totals per student and term, totals per course and year.
+    assert reads("marks-in-force-", *results) == 3

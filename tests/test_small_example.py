@@ -160,3 +160,30 @@ def test_empty_marks_give_empty_reports(spark, inputs):
                                          staff).count() == 0
     assert reports.program_student_ranking(marks, students).columns == reports.RANKING_COLUMNS
     assert F is not None
+
+
+def test_reports_of_shared_totals_equal_those_of_the_marks(spark, inputs):
+    _, students, courses, _ = inputs
+    # Null keys, a key whose only mark has no time (so its mark is null), and repeated rows.
+    recs = [(*g, T0) for g in GRADES] + [(*GRADES[0], T0), (None, "01", sid(1), "ALG", 300, T0), (2017, None, sid(2), "DB", 700, T0),
+                                         (2017, "01", None, "DB", 1300, T0), (2017, "01", sid(1), None, 100, T0),
+                                         (2018, "02", sid(4), "ALG", 900, None)]
+    marks = marks_in_force(spark.createDataFrame(recs, GRADE_RECORDS))
+    terms, years = reports.student_terms(marks), reports.course_years(marks)
+    for report, totals, table in [(reports.semester_pass_rate, terms, []), (reports.course_pass_rate, years, [courses]),
+                                  (reports.course_year_pass_rate, years, [courses]),
+                                  (reports.program_student_ranking, terms, [students])]:
+        assert collect(report(totals, *table, summed=True)) == collect(report(marks, *table)) != []
+
+
+def test_earlier_marks_equal_those_at_the_cutoff(spark):
+    late, key = T0 + dt.timedelta(days=1), ["year", "semester", "student_id", "course_id"]
+    # Corrected, tied, emptied, untimed, repeated and late recordings, and a null key.
+    recs = [(2018, "01", sid(n), "ALG", grade, at) for n, grade, at in [
+        (1, 500, T0), (1, 700, late), (2, 500, T0), (2, 600, T0), (3, 800, T0), (3, None, T0), (3, None, late), (4, 900, None),
+        (5, 900, None), (5, 400, T0), (6, 300, late), (7, 100, T0), (7, 100, T0)]] + [(None, "01", sid(8), None, 200, T0)]
+    feed = spark.createDataFrame(recs, GRADE_RECORDS)
+    both = marks_in_force(feed, earlier=T0)
+    assert collect(both.drop("earlier_grade")) == collect(marks_in_force(feed))
+    assert collect(both.where("earlier_grade is not null").select(*key, "earlier_grade")) == collect(
+        marks_in_force(feed, T0).select(*key, "grade_centi"))
