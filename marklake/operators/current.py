grade_corrections_audit shuffles the mark feed once

Symptom: grade_corrections_audit sent every recording over the network three times to find the few marks that were corrected.
Evidence: with 5.9 million recordings it wrote 593 MB of shuffle for 0.08 GB of input. The plan had three exchanges and three sorts: for the distinct recordings, for the distinct marks of a key and for the key itself.
Fix: recordings are dealt by mark key first, and one sort serves all figures of a key. A key counts as corrected if its lowest and highest mark differ, so distinct marks are no longer counted. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 540 s, shuffle 6.17 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 4186 -> 2108 s, shuffle 37.59 -> 9.82 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.58 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 868 -> 522 s, shuffle 5.60 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -89,15 +89,16 @@ def corrected_marks(records: DataFrame) -> DataFrame:
     ``recordings`` counts distinct (recorded_at, grade_centi) pairs; the first
     mark is the earliest recording (smaller mark on a tie) and the final mark
     is the one in force.
+
+    The recordings are dealt by mark key, so that one shuffle and one sort serve
+    both the distinct pairs and the first and last mark of each key.
     """
-    pairs = _with_marks(records, None).select(*MARK_KEY, "recorded_at", "grade_centi").distinct()
-    first = F.min(F.struct("recorded_at", "grade_centi"))
-    last = F.max(F.struct("recorded_at", "grade_centi"))
-    return (pairs.groupBy(*MARK_KEY)
-            .agg(F.count(F.lit(1)).alias("recordings"),
-                 F.count_distinct("grade_centi").alias("_marks"),
-                 first.alias("_first"), last.alias("_last"))
-            .where(F.col("_marks") >= 2)
+    return (_with_marks(records, None).select(*MARK_KEY, "recorded_at", "grade_centi").repartition(*MARK_KEY)
+            .select(*MARK_KEY, F.struct("recorded_at", "grade_centi").alias("_recording")).groupBy(*MARK_KEY)
+            .agg(F.count_distinct("_recording").alias("recordings"),
+                 F.min("_recording.grade_centi").alias("_lowest"), F.max("_recording.grade_centi").alias("_highest"),
+                 F.min("_recording").alias("_first"), F.max("_recording").alias("_last"))
+            .where("_lowest != _highest")
             .select(*MARK_KEY, "recordings",
                     F.col("_first.grade_centi").alias("first_grade"),
                     F.col("_last.grade_centi").alias("final_grade"),

@@ -4,7 +4,7 @@ import pytest
 
 from marklake.operators import risk
 from marklake.operators.aggregates import member_totals
-from marklake.operators.current import marks_in_force
+from marklake.operators.current import corrected_marks, marks_in_force
 from marklake.plans import audits, cell_jobs, reports, statistics
 from marklake.session import materialize
 from marklake.sources.cells import latest_cells
@@ -36,6 +36,11 @@ def test_marks_in_force_are_sorted_once_and_fill_no_hash_table(spark, small_dir)
     assert text.count("Sort [") == 1 and "HashAggregate" not in text
 
 
+def test_corrected_marks_are_shuffled_and_sorted_once(spark, small_dir):
+    text = plan(corrected_marks(scan_table(spark, small_dir, "grade_records")))
+    assert text.count("Exchange ") == text.count("Sort [") == 1 and "HashAggregate" not in text
+
+
 @pytest.fixture
 def reads(monkeypatch):
     """Counts the tables written and results returned that read a given input or stored table."""

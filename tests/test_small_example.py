@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marklake.operators.current import marks_in_force
+from marklake.operators.current import corrected_marks, marks_in_force
 from marklake.plans import reports, views
 from marklake.schemas import COURSE_STAFF, COURSE_VERSIONS, GRADE_RECORDS, STUDENT_PROGRAMS
 
@@ -187,3 +187,17 @@ def test_earlier_marks_equal_those_at_the_cutoff(spark):
     assert collect(both.drop("earlier_grade")) == collect(marks_in_force(feed))
     assert collect(both.where("earlier_grade is not null").select(*key, "earlier_grade")) == collect(
         marks_in_force(feed, T0).select(*key, "grade_centi"))
+
+
+def test_corrected_marks_of_odd_recordings(spark):
+    late = T0 + dt.timedelta(days=1)
+    recs = [(2018, "01", sid(n), course, grade, at) for n, course, grade, at in [
+        (1, "ALG", 500, T0), (1, "ALG", 700, late), (1, "ALG", 700, late),      # corrected, then sent again
+        (2, "ALG", 600, T0), (2, "ALG", 500, T0),                              # two marks at one instant
+        (3, "ALG", 800, T0), (3, "ALG", 800, late),                            # the same mark again
+        (4, "ALG", 800, T0), (4, "ALG", None, late),                           # an empty recording
+        (5, "ALG", 400, None), (5, "ALG", 300, T0),                            # a recording without a time
+        (6, None, 100, T0), (6, None, 200, late), (6, None, 100, late + dt.timedelta(days=1))]]  # no course, changed back
+    assert collect(corrected_marks(spark.createDataFrame(recs, GRADE_RECORDS)).drop("year", "semester")) == s([
+        (sid(1), "ALG", 2, 500, 700, T0, late), (sid(2), "ALG", 2, 500, 600, T0, T0), (sid(5), "ALG", 2, 400, 300, None, T0),
+        (sid(6), None, 3, 100, 100, T0, late + dt.timedelta(days=1))])
