@@ -52,8 +52,9 @@ def member_totals(df: DataFrame, keys: Sequence[str], grade: str = "grade_centi"
 def member_pass_rate(df: DataFrame, keys: Sequence[str], member: str,
                      grade: str = "grade_centi", summed: bool = False) -> DataFrame:
     """Two levels: each member passes when their mean reaches the pass mark,
-    then the share of passing members per group."""
-    per_member = member_totals(df, [*keys, member], grade, summed)
+    then the share of passing members per group.  With ``summed`` the input has
+    one row of totals per member and group, which needs no grouping by member."""
+    per_member = df if summed else member_totals(df, [*keys, member], grade)
     return (per_member.groupBy(*keys)
             .agg((F.count_if(mean_passes("total", "marks")) / F.count(F.lit(1)))
                  .alias("pass_rate")))

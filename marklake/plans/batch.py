@@ -1,7 +1,9 @@
 """All seven reports in one run, each stored as its own table.
 
-The marks in force are computed once and written first; every report then
-reads that table instead of re-scanning and re-deduplicating the feed.
+The marks in force are computed once and written first; the reports then
+read that table instead of re-scanning and re-deduplicating the feed.  It is
+read three times: for the transcripts and for the totals per student and term
+and per course and year, which give the rates and the ranking.
 Transcripts feed the program averages and course-year rates feed the
 instructor rates, both read back from their stored tables.  Reports are
 written in order, so a failure stops the run with the earlier tables in
@@ -52,12 +54,14 @@ def _store_reports(store: TableStore, marks: DataFrame, versions: DataFrame, sta
         return stored
 
     transcripts = write("student_transcripts", reports.student_transcripts(marks, versions, lookup))
-    write("semester_pass_rate", reports.semester_pass_rate(marks))
-    write("course_pass_rate", reports.course_pass_rate(marks, versions))
-    rates = write("course_year_pass_rate", reports.course_year_pass_rate(marks, versions))
+    terms = materialize(reports.student_terms(marks), "student-terms")
+    years = materialize(reports.course_years(marks), "course-years")
+    write("semester_pass_rate", reports.semester_pass_rate(terms, summed=True))
+    write("course_pass_rate", reports.course_pass_rate(years, versions, summed=True))
+    rates = write("course_year_pass_rate", reports.course_year_pass_rate(years, versions, summed=True))
     write("program_course_averages", reports.program_course_averages(transcripts, programs))
     write("instructor_pass_rates", reports.instructor_pass_rates(rates, staff, lookup))
-    write("program_student_ranking", reports.program_student_ranking(marks, programs, lookup))
+    write("program_student_ranking", reports.program_student_ranking(terms, programs, lookup, summed=True))
     return written
 
 
@@ -82,8 +86,11 @@ def rerun_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     store = TableStore(spark, scratch_path(spark, "reruns"))
     marks = cells.decode_grade_cells(t.grade_cells, share=True)[0]
-    _store_reports(store, materialize(marks, "marks"), cells.decode_course_cells(t.course_cells)[0],
-                   cells.decode_course_staff_cells(t.course_cells)[0], cells.decode_student_cells(t.student_cells),
+    # Course versions and programs serve several reports, so they are decoded once.
+    _store_reports(store, materialize(marks, "marks"),
+                   materialize(cells.decode_course_cells(t.course_cells)[0], "course-versions"),
+                   cells.decode_course_staff_cells(t.course_cells)[0],
+                   materialize(cells.decode_student_cells(t.student_cells), "student-programs"),
                    OVERWRITE, reports.BOUNDED)
     written = _store_reports(store, materialize(marks_in_force(t.grade_records).drop("recorded_at"), "marks"), t.course_versions,
                              t.course_staff, t.student_programs, UPSERT, reports.BOUNDED)

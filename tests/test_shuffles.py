@@ -5,9 +5,10 @@ import pytest
 from marklake.operators import risk
 from marklake.operators.aggregates import member_totals
 from marklake.operators.current import corrected_marks, marks_in_force
-from marklake.plans import audits, cell_jobs, reports, statistics
+from marklake.plans import audits, batch, cell_jobs, reports, statistics
 from marklake.session import materialize
 from marklake.sources.cells import latest_cells
+from marklake.sources.store import TableStore
 from marklake.sources.tables import scan_table
 
 
@@ -50,7 +51,7 @@ def reads(monkeypatch):
         tables.append(df)
         return materialize(df, label)
 
-    for module in (audits, cell_jobs, reports):
+    for module in (audits, batch, cell_jobs, reports):
         monkeypatch.setattr(module, "materialize", write)
     return lambda name, *results: sum(any(f"/{name}" in file for file in df.inputFiles()) for df in [*tables, *results])
 
@@ -64,3 +65,18 @@ def test_reports_share_the_totals_of_the_marks(spark, small_dir, reads):
     results = cell_jobs.typed_reports(spark, small_dir).values()
     # Transcripts, totals per student and term, totals per course and year.
     assert reads("marks-in-force-", *results) == 3
+
+
+def test_rerun_shares_the_totals_of_the_marks(spark, small_dir, reads, monkeypatch):
+    stored, write = [], TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df, *more: stored.append(df) or write(self, name, df, *more))
+    batch.rerun_all_reports(spark, small_dir)
+    # Three reads in each of the two runs; the reports of the second are written before they are merged.
+    assert reads("marks-", *stored) == 6
+    assert reads("course_cells.parquet", *stored) == 2  # course versions, staff
+    assert reads("student_cells.parquet", *stored) == 1
+
+
+def test_semester_rates_group_stored_totals_once(spark, small_dir):
+    terms = materialize(reports.student_terms(marks_in_force(scan_table(spark, small_dir, "grade_records"))), "student-terms")
+    assert plan(reports.semester_pass_rate(terms, summed=True)).count("Exchange ") == 1
